@@ -85,4 +85,5 @@ def customer_history(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 def customer_as_of_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each complaint the customer's details and segment as they were when it was made."""
-    return with_customer_then(read_complaints(spark, data_dir), read_customer_rows(spark, data_dir))
+    complaints = read_complaints(spark, data_dir, through="request_date")
+    return with_customer_then(complaints, read_customer_rows(spark, data_dir))

@@ -17,6 +17,8 @@ type Reader = Callable[[str], Column]
 _TIME_PATTERN = (
     r"^((?!0000)\d{4}-\d\d-\d\d(?:\z|[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))(?:Z|[+-]\d\d:\d\d)?\z"
 )
+# Most values are `YYYY-MM-DD HH:MM:SS`, which is quicker to recognize and needs no cutting.
+_PLAIN_TIME_PATTERN = r"^[1-9]\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 _EPOCH_PATTERN = r"^\d+\z"
 _NUMBER_PATTERN = r"^[+-]?\d+(?:\.\d+)?\z"
 
@@ -60,4 +62,6 @@ def is_unreadable(text: str, reader: Reader) -> Column:
 
 
 def _time(text: str) -> str:
-    return f"try_cast(regexp_extract({text}, r'{_TIME_PATTERN}', 1) AS TIMESTAMP_NTZ)"
+    checked = f"regexp_extract({text}, r'{_TIME_PATTERN}', 1)"
+    is_plain = f"{text} RLIKE r'{_PLAIN_TIME_PATTERN}'"
+    return f"try_cast(IF({is_plain}, {text}, {checked}) AS TIMESTAMP_NTZ)"

@@ -1,11 +1,14 @@
 """Tidy names, categories and object keys."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII white space and punctuation end a word. The apostrophe does not, and `initcap` already
 # knows the plain space.
-_WORD_BREAK = r"([\s\p{Punct}&&[^\x27 ]])"
+_WORD_BREAKS = [mark for mark in string.whitespace + string.punctuation if mark not in "' "]
+_WORD_BREAK = "([" + "".join(rf"\x{ord(mark):02x}" for mark in _WORD_BREAKS) + "])"
 
 
 def proper_case(text: str) -> Column:
@@ -15,7 +18,8 @@ def proper_case(text: str) -> Column:
     taken out again afterwards. Nothing is trimmed.
     """
     spaced = f"regexp_replace({text}, r'{_WORD_BREAK}', '$1 ')"
-    return F.expr(f"regexp_replace(initcap({spaced}), r'{_WORD_BREAK} ', '$1')")
+    closed_up = f"regexp_replace(initcap({spaced}), r'{_WORD_BREAK} ', '$1')"
+    return F.expr(f"IF({text} RLIKE r'{_WORD_BREAK}', {closed_up}, initcap({text}))")
 
 
 def folded(text: str) -> Column:

@@ -14,10 +14,15 @@ SCORE_BINS = 10_000
 def fit_probability(
     examples: DataFrame, featurizer: Transformer, penalty: float
 ) -> PipelineModel | None:
-    """Fit a logistic regression on the featurizer's output; None without both outcomes."""
+    """Fit a logistic regression on the featurizer's output; None without both outcomes.
+
+    Each example stands for as many as its `weight` says.
+    """
     if not examples.selectExpr("min(outcome) < max(outcome)").first()[0]:
         return None
-    regression = LogisticRegression(labelCol="outcome", regParam=penalty, maxIter=50, tol=1e-5)
+    regression = LogisticRegression(
+        labelCol="outcome", weightCol="weight", regParam=penalty, maxIter=50, tol=1e-5
+    )
     return PipelineModel([featurizer, regression.fit(featurizer.transform(examples))])
 
 

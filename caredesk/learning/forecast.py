@@ -62,4 +62,5 @@ def complaint_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM
 ) -> DataFrame:
     """Forecast two weeks of daily complaints per channel, and set that beside what happened."""
-    return forecast(daily_counts(read_complaints(spark, data_dir), "channel"), first_day)
+    complaints = read_complaints(spark, data_dir, through="request_date")
+    return forecast(daily_counts(complaints, "channel"), first_day)

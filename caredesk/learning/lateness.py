@@ -43,14 +43,15 @@ def arrival_features(complaints: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def train_lateness(warehouse: Warehouse, examples: DataFrame) -> PipelineModel | None:
-    """Fit and store the model."""
+    """Fit and store the model. Equal examples are merged first, so the fit hardly grows."""
+    merged = examples.groupBy(*FEATURES, "outcome").agg(F.expr("count(1) AS weight"))
     hasher = FeatureHasher(
         inputCols=list(FEATURES),
         categoricalCols=list(FEATURES),
         numFeatures=HASH_BUCKETS,
         outputCol="features",
     )
-    model = fit_probability(examples, hasher, penalty=0.02)
+    model = fit_probability(merged, hasher, penalty=0.02)
     if model:
         model = save_model(warehouse, MODEL, model)
     return model

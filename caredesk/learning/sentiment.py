@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caredesk.feeds import SOCIAL
 from caredesk.learning.posts import current_posts, phrases
 from caredesk.learning.store import report_quality, save_model
-from caredesk.sources.tables import read_table
+from caredesk.sources.tables import read_feed, read_table
 from caredesk.storage.scratch import materialized
 from caredesk.storage.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def label_posts(model: PipelineModel | None, posts: DataFrame) -> DataFrame:
 
 def post_sentiment(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Learn sentiment from the labelled social posts and give every post one."""
-    social_rows = read_table(spark, data_dir, SOCIAL.raw_table)
+    social_rows = read_feed(spark, data_dir, SOCIAL)
     posts = materialized(current_posts(social_rows).select("complaint_id", "text"))
     labels = read_table(spark, data_dir, "sentiment_labels")
     model = train_sentiment(Warehouse.at(spark, warehouse), posts, labels)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caredesk.feeds import SOCIAL
 from caredesk.learning.posts import current_posts, phrases
-from caredesk.sources.tables import read_table
+from caredesk.sources.tables import read_feed
 from caredesk.storage.scratch import materialized
 
 MAX_WORDS = 4
@@ -102,5 +102,5 @@ def weekly_volume(usage: DataFrame, themes: DataFrame) -> DataFrame:
 
 def post_theme_discovery(spark: SparkSession, data_dir: str, themes: int = 30) -> DataFrame:
     """Discover the themes that recur in social posts, and follow their volume by week."""
-    usage = materialized(phrase_usage(current_posts(read_table(spark, data_dir, SOCIAL.raw_table))))
+    usage = materialized(phrase_usage(current_posts(read_feed(spark, data_dir, SOCIAL))))
     return weekly_volume(usage, find_themes(usage, themes))

@@ -15,7 +15,7 @@ from caredesk.feeds import AGENTS, CALLS, CUSTOMERS, SOCIAL, WEB_FORMS, Feed
 from caredesk.functions.parsing import Reader, read_date, read_number, read_stamp, read_time
 from caredesk.functions.text import proper_case
 from caredesk.functions.times import epoch_micros
-from caredesk.sources.tables import FeedRows, read_table
+from caredesk.sources.tables import FeedRows, read_feed
 from caredesk.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -263,5 +263,5 @@ def _curate_and_flag(rows: DataFrame, model: Model) -> DataFrame:
 def _build_from_folder(
     spark: SparkSession, data_dir: str, warehouse: str | None, feed: Feed
 ) -> DataFrame:
-    rows = read_table(spark, data_dir, feed.raw_table)
+    rows = read_feed(spark, data_dir, feed)
     return build_curated(Warehouse.at(spark, warehouse), feed, rows).rows

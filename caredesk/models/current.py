@@ -20,7 +20,7 @@ from caredesk.functions.text import folded, proper_case
 from caredesk.functions.times import hours_crossed
 from caredesk.models.curated import MODEL_OF
 from caredesk.operators.versions import greatest_per_key
-from caredesk.sources.tables import FeedRows, read_feeds, read_table
+from caredesk.sources.tables import FeedRows, read_feeds, read_feed
 
 COMPLAINT_KEY = ("complaint_id", "channel")
 COMPLAINT_VALUES = (
@@ -37,8 +37,7 @@ CHANNEL_BIT = "CASE channel {} END".format(
     " ".join(f"WHEN '{channel}' THEN {1 << at}" for at, channel in enumerate(CHANNELS))
 )
 
-# The stored columns in their order. The parsed times only ride along, since they follow from the
-# text before them. Columns further right could not change any value that is kept.
+# What decides between the versions of a complaint, in order, and the times parsed from it.
 _COMPLAINT_RANKING = (
     "loaded_at",
     "record_id",
@@ -48,9 +47,8 @@ _COMPLAINT_RANKING = (
     "request_text",
     "resolution_text",
     "resolution_status",
-    "request_date",
-    "resolution_date",
 )
+_TEXT_OF = {"request_date": "request_text", "resolution_date": "resolution_text"}
 
 
 def deliveries(feeds: FeedRows) -> DataFrame:
@@ -63,20 +61,26 @@ def deliveries(feeds: FeedRows) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, channels)
 
 
-def current_complaints(delivered: DataFrame, *over_versions: Column) -> DataFrame:
+def current_complaints(
+    delivered: DataFrame, *over_versions: Column, through: str = "resolution_status"
+) -> DataFrame:
     """The current delivery of each complaint, plus any aggregates over all its deliveries.
 
     Adds what most reports need: the folded `category`, `resolved` and `resolution_hours`.
+
+    Args:
+        through: The last value needed: `request_date`, `resolution_date` or `resolution_status`.
+            Values to its right cannot change those to its left, so they stay out of the shuffle.
     """
+    stored = _COMPLAINT_RANKING[: _COMPLAINT_RANKING.index(_TEXT_OF.get(through, through)) + 1]
+    times = [time for time, text in _TEXT_OF.items() if text in stored]
     identified = delivered.where("complaint_id IS NOT NULL")
-    current = greatest_per_key(identified, COMPLAINT_KEY, _COMPLAINT_RANKING, *over_versions)
-    return current.withColumns(
-        {
-            "category": folded("complaint_category"),
-            "resolved": F.expr("resolution_date IS NOT NULL"),
-            "resolution_hours": hours_crossed("request_date", "resolution_date"),
-        }
-    )
+    current = greatest_per_key(identified, COMPLAINT_KEY, [*stored, *times], *over_versions)
+    derived = {"category": folded("complaint_category")}
+    if "resolution_date" in times:
+        derived["resolved"] = F.expr("resolution_date IS NOT NULL")
+        derived["resolution_hours"] = hours_crossed("request_date", "resolution_date")
+    return current.withColumns(derived)
 
 
 def current_rows(rows: DataFrame, feed: Feed, through: str | None = None) -> DataFrame:
@@ -119,19 +123,22 @@ def read_deliveries(
 
 
 def read_complaints(
-    spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = COMPLAINT_FEEDS
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Iterable[Feed] = COMPLAINT_FEEDS,
+    through: str = "resolution_date",
 ) -> DataFrame:
     """The current complaints of a data folder."""
-    return current_complaints(read_deliveries(spark, data_dir, feeds))
+    return current_complaints(read_deliveries(spark, data_dir, feeds), through=through)
 
 
 def read_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CUSTOMERS.raw_table)
+    return read_feed(spark, data_dir, CUSTOMERS)
 
 
 def read_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current agents of a data folder."""
-    return current_agents(read_table(spark, data_dir, AGENTS.raw_table))
+    return current_agents(read_feed(spark, data_dir, AGENTS))
 
 
 def _channel(feed: Feed, rows: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from caredesk.feeds import AGENTS, COMPLAINT_FEEDS, CUSTOMERS, WEB_FORMS, Feed
 from caredesk.functions.segments import segment_columns
 from caredesk.functions.text import proper_case
 from caredesk.functions.times import hours_crossed, midnight
-from caredesk.models.curated import curate_all
+from caredesk.models.curated import curate, curate_all
 from caredesk.operators.lookup import lookup
-from caredesk.sources.tables import FeedRows, read_feeds
+from caredesk.sources.tables import FeedRows, read_feed, read_feeds
 from caredesk.storage.warehouse import Warehouse, sql_text
 
 LAYER = "gold"
@@ -154,7 +154,7 @@ def define_open_complaints(warehouse: Warehouse, channel: str) -> str:
 
 def dim_agents(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the agent dimension from the loaded roster."""
-    agents = curate_all(read_feeds(spark, data_dir, [AGENTS]))[AGENTS]
+    agents = curate(read_feed(spark, data_dir, AGENTS), AGENTS)
     return Warehouse.at(spark, warehouse).replace(LAYER, "dim_agents", agent_dimension(agents))
 
 
@@ -162,7 +162,7 @@ def dim_customers(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Build the customer dimension, with age, tenure and segments as of a date."""
-    customers = curate_all(read_feeds(spark, data_dir, [CUSTOMERS]))[CUSTOMERS]
+    customers = curate(read_feed(spark, data_dir, CUSTOMERS), CUSTOMERS)
     dimension = customer_dimension(customers, as_of)
     return Warehouse.at(spark, warehouse).replace(LAYER, "dim_customers", dimension)
 

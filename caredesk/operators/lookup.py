@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1000
+SAMPLE_SHARE = 0.01
+MIN_SAMPLED_ROWS = 10
 
 
 def lookup(
@@ -20,10 +22,9 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot_keys(rows, key, min_share=0.25 / tasks))
+    is_hot = F.col(key).isin(hot_keys(rows, key))
     # More salts than tasks, because two salts can hash to the same task.
-    salts = 4 * tasks
+    salts = 4 * _shuffle_tasks(rows)
     row_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
@@ -33,18 +34,28 @@ def lookup(
     )
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of the rows, which takes no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """Whether the size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that would each fill a quarter of an average shuffle task or more.
+
+    They come from a sketch of fixed size over a sample. That only steers how work is spread: a
+    key that is wrongly listed or missed changes no result.
+    """
+    sample = rows.select(key).sample(SAMPLE_SHARE, seed=0)
+    top, total = sample.selectExpr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS})", "count(1)").first()
+    least = max(MIN_SAMPLED_ROWS, total / (4 * _shuffle_tasks(rows)))
+    return [item for item, count in top if item is not None and count >= least]
 
 
-def hot_keys(rows: DataFrame, key: str, min_share: float) -> list:
-    """The keys that hold at least a share of the rows, from a sketch of fixed size."""
-    top, total = rows.agg(
-        F.expr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS})"), F.expr("count(1)")
-    ).first()
-    return [
-        item for item, count in top or [] if item is not None and count >= min_share * total
-    ]
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,29 +1,24 @@
-"""The raw layer: every record ever loaded, as one schemaless document, only ever appended to.
-
-A raw row holds the document as the variant `data`, and where it came from: the staged file and
-row, and which `landing` of which `source_object` that file was. Text that is no JSON object
-loads as a document without keys and is kept in `unparsed`.
-"""
+"""Load the raw tables: append each landed or staged file exactly once, feed by feed."""
 
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredesk.feeds import ALL_FEEDS, Feed
-from caredesk.functions.documents import parse_variant_object, variant_text
+from caredesk.functions.documents import parse_variant_object
 from caredesk.operators.lookup import lookup
 from caredesk.plans.ingest import landing_tables
 from caredesk.session import concurrently, local_frame
+from caredesk.sources.parquet_stage import ParquetStage
+from caredesk.sources.raw import raw_table
 from caredesk.sources.stage import belongs_to
 from caredesk.sources.tables import read_table
 from caredesk.storage.table import Commit, Table
 from caredesk.storage.warehouse import Warehouse
 
-LAYER = "raw"
-RAW_SCHEMA = """
-    stage_path string, row_no bigint, landing string, source_object string,
-    data variant, unparsed string"""
+FILES_PER_WRITE = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,23 +29,6 @@ class Loaded:
     rows: int = 0
 
 
-def raw_table(warehouse: Warehouse, feed: Feed) -> Table:
-    return warehouse.table(LAYER, feed.raw_table, RAW_SCHEMA)
-
-
-def read_raw(warehouse: Warehouse, feed: Feed, latest_only: bool = False) -> DataFrame:
-    """A raw table with one text column per source key and stamp.
-
-    With `latest_only`, each source object contributes only the rows of its newest landing.
-    """
-    rows = raw_table(warehouse, feed).read()
-    if latest_only:
-        newest = rows.groupBy("source_object").agg(F.expr("max(landing) AS newest"))
-        rows = lookup(rows, newest, "source_object", ["row_no"], "inner").where("landing = newest")
-    keys = feed.document_keys
-    return rows.select(*(variant_text("data", key) for key in keys.values())).toDF(*keys)
-
-
 def load_landings(warehouse: Warehouse, feed: Feed) -> int:
     """Append each of a feed's landings that is not in its raw table yet; return the rows added.
 
@@ -67,24 +45,47 @@ def load_landings(warehouse: Warehouse, feed: Feed) -> int:
     return added
 
 
+def load_stage(warehouse: Warehouse, stage: DataFrame) -> dict[Feed, Loaded]:
+    """Append the staged documents of files that were never loaded. Each feed commits on its own."""
+
+    def load(feed: Feed) -> Loaded:
+        fresh = _not_yet_loaded(warehouse, feed, stage.where(belongs_to([feed])), "row_no")
+        if fresh.isEmpty():
+            return Loaded()
+        rows = raw_table(warehouse, feed).append(pack_staged(fresh, feed)).row_count
+        return Loaded(_note_loaded_files(warehouse, feed), rows)
+
+    return concurrently(warehouse.spark, load, ALL_FEEDS)
+
+
+def load_parquet_stage(warehouse: Warehouse, stage: ParquetStage) -> dict[Feed, Loaded]:
+    """Append the Parquet files of a stage that were never loaded. The others are not opened."""
+
+    def load(feed: Feed) -> Loaded:
+        fresh = _not_yet_loaded(warehouse, feed, stage.files(feed), "stage_path")
+        rows = 0
+        for files in batched(fresh.toLocalIterator(), FILES_PER_WRITE):
+            documents = stage.read([file.stage_path for file in files])
+            packed = _with_origin(documents).withColumn("unparsed", F.expr("STRING(NULL)"))
+            rows += raw_table(warehouse, feed).append(packed).row_count
+        return Loaded(_note_loaded_files(warehouse, feed), rows)
+
+    return concurrently(warehouse.spark, load, ALL_FEEDS)
+
+
 def pack_staged(stage: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's staged rows in the shape of a raw table."""
+    """A feed's staged documents in the shape of a raw table."""
     parsed = stage.where(belongs_to([feed])).withColumn("document", parse_variant_object("data"))
-    return parsed.selectExpr(
-        "stage_path",
-        "row_no",
-        "split_part(stage_path, '/', 2) AS landing",
-        "substr(stage_path, length(substring_index(stage_path, '/', 2)) + 2) AS source_object",
-        "coalesce(document, parse_json('{}')) AS data",
-        "IF(document IS NULL, data, NULL) AS unparsed",
+    return _with_origin(
+        parsed.selectExpr(
+            "stage_path",
+            "row_no",
+            "coalesce(document, parse_json('{}')) AS data",
+            "IF(document IS NULL, data, NULL) AS unparsed",
+        )
     )
 
 
-def load_stage(warehouse: Warehouse, stage: DataFrame) -> dict[Feed, Loaded]:
-    """Append the staged files that were never loaded before. Each feed commits on its own."""
-    return concurrently(warehouse.spark, lambda feed: _load_feed(warehouse, stage, feed), ALL_FEEDS)
-
-
 def load_raw_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the stage into the five raw tables, and load it again to show that nothing repeats."""
     target = Warehouse.at(spark, warehouse)
@@ -99,21 +100,30 @@ def load_raw_tables(spark: SparkSession, data_dir: str, warehouse: str | None =
     )
 
 
-def _load_feed(warehouse: Warehouse, stage: DataFrame, feed: Feed) -> Loaded:
-    raw = raw_table(warehouse, feed)
-    # The list of loaded files is taken from the raw table itself, so the two cannot disagree.
-    loaded_files = warehouse.table("control", f"loaded_{feed.name}", "stage_path string")
+def _loaded_files(warehouse: Warehouse, feed: Feed) -> Table:
+    return warehouse.table("control", f"loaded_{feed.name}", "stage_path string")
 
-    def note_loaded_files() -> int:
-        return loaded_files.catch_up([raw], lambda rows: rows.select("stage_path").distinct())
 
-    note_loaded_files()
-    staged = stage.where(belongs_to([feed]))
-    fresh = lookup(staged, loaded_files.read(), "stage_path", ["row_no"], "left_anti")
-    if fresh.isEmpty():
-        return Loaded()
-    rows = raw.append(pack_staged(fresh, feed)).row_count
-    return Loaded(note_loaded_files(), rows)
+def _note_loaded_files(warehouse: Warehouse, feed: Feed) -> int:
+    """Extend the list of loaded files from the raw table itself, so the two cannot disagree."""
+    return _loaded_files(warehouse, feed).catch_up(
+        [raw_table(warehouse, feed)], lambda rows: rows.select("stage_path").distinct()
+    )
+
+
+def _not_yet_loaded(warehouse: Warehouse, feed: Feed, rows: DataFrame, spread_by: str) -> DataFrame:
+    _note_loaded_files(warehouse, feed)
+    loaded = _loaded_files(warehouse, feed).read()
+    return lookup(rows, loaded, "stage_path", [spread_by], "left_anti")
+
+
+def _with_origin(documents: DataFrame) -> DataFrame:
+    """Take the landing and the source object from a path `<feed>/<landing>/<object>`."""
+    return documents.selectExpr(
+        "*",
+        "split_part(stage_path, '/', 2) AS landing",
+        "substr(stage_path, length(substring_index(stage_path, '/', 2)) + 2) AS source_object",
+    )
 
 
 def _pack_landing(entries: DataFrame, feed: Feed, day: str, commit: Commit) -> DataFrame:
@@ -127,5 +137,5 @@ def _pack_landing(entries: DataFrame, feed: Feed, day: str, commit: Commit) -> D
         f"'{day}/{commit.number:08d}' AS landing",
         "source_object",
         f"to_variant_object(map_concat({fields}, map({stamps}))) AS data",
-        "CAST(NULL AS STRING) AS unparsed",
+        "STRING(NULL) AS unparsed",
     )

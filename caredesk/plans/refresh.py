@@ -28,6 +28,7 @@ from caredesk.plans.rebuild import (
     skipped,
 )
 from caredesk.session import concurrently
+from caredesk.sources import raw
 from caredesk.sources.bucket import Bucket
 from caredesk.sources.database import Database
 from caredesk.storage.warehouse import Warehouse
@@ -77,22 +78,22 @@ def refresh(
     def load_raw(feed: Feed) -> TableStatus:
         before_step(f"load {feed.name}")
         load.load_landings(warehouse, feed)
-        row_count = load.raw_table(warehouse, feed).read().count()
-        return TableStatus(load.LAYER, feed.raw_table, BUILT, row_count)
+        row_count = raw.raw_table(warehouse, feed).read().count()
+        return TableStatus(raw.LAYER, feed.raw_table, BUILT, row_count)
 
     try:
         landings = concurrently(spark, land, ALL_FEEDS)
     except ingest.RosterError as error:
         log.error("Nothing was loaded, because the agent sheet cannot be used: %s", error)
         return RunReport(
-            skipped(load.LAYER, (feed.raw_table for feed in ALL_FEEDS))
+            skipped(raw.LAYER, (feed.raw_table for feed in ALL_FEEDS))
             + skipped(curated.LAYER, CURATED_TABLES)
             + skipped(gold.LAYER, GOLD_TABLES)
         )
     raw_tables = concurrently(spark, load_raw, ALL_FEEDS)
 
     before_step("rebuild")
-    feeds = {feed: load.read_raw(warehouse, feed, latest_only) for feed in ALL_FEEDS}
+    feeds = {feed: raw.read_raw(warehouse, feed, latest_only) for feed in ALL_FEEDS}
     models = rebuild(warehouse, feeds, as_of=as_utc(run_time).date())
     rejected = functools.reduce(DataFrame.union, map(ingest.Landing.rejected, landings.values()))
     return RunReport([*raw_tables.values(), *models.tables], rejected)

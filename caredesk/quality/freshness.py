@@ -31,8 +31,9 @@ def delivery_calendar(delivered: DataFrame) -> DataFrame:
 
 def arrival_lags(delivered: DataFrame) -> DataFrame:
     """Per channel, the distribution of days from a complaint's request to its first load."""
+    arrival = F.expr("min(loaded_at) AS arrived_at")
     lags = (
-        current_complaints(delivered, F.expr("min(loaded_at) AS arrived_at"))
+        current_complaints(delivered, arrival, through="request_date")
         .groupBy("channel", F.expr("BIGINT(datediff(arrived_at, request_date)) AS lag_days"))
         .agg(F.expr("count(1) AS complaints"))
         .where("lag_days IS NOT NULL")

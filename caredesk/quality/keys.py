@@ -70,7 +70,7 @@ def orphans(feeds: FeedRows) -> DataFrame:
     known = customers.union(feeds[AGENTS].select(F.lit("agent"), agent_id)).distinct()
     spellings = customers.select("reference_kind", folded("id").alias("spelling")).distinct()
     missing = (
-        current_complaints(deliveries(feeds))
+        current_complaints(deliveries(feeds), through="request_date")
         .selectExpr(
             "stack(2, 'customer', customer_id, 'agent', STRING(agent_id)) AS (reference_kind, id)",
             "channel",

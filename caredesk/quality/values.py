@@ -104,7 +104,7 @@ def lenient_date_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the stated status contradicts the resolution time that reports rely on."""
-    return status_conflicts(read_complaints(spark, data_dir))
+    return status_conflicts(read_complaints(spark, data_dir, through="resolution_status"))
 
 
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,7 +181,7 @@ def agent_review_sample(
 
 def agent_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the agents on whom returning complaints finally land, through chains of handoffs."""
-    return handoff_rank(read_complaints(spark, data_dir))
+    return handoff_rank(read_complaints(spark, data_dir, through="request_date"))
 
 
 def agent_adjusted_speed(spark: SparkSession, data_dir: str) -> DataFrame:

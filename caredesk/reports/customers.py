@@ -139,9 +139,11 @@ def segment_complaint_rates(spark: SparkSession, data_dir: str, as_of: date = AS
 
 def top_complainants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each month's ten customers with the most complaints, for account outreach."""
-    return monthly_top(read_complaints(spark, data_dir), read_customer_rows(spark, data_dir))
+    complaints = read_complaints(spark, data_dir, through="request_date")
+    return monthly_top(complaints, read_customer_rows(spark, data_dir))
 
 
 def signup_cohort_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each signup month how many of its customers complain in each month of tenure."""
-    return cohorts(read_complaints(spark, data_dir), read_customer_rows(spark, data_dir))
+    complaints = read_complaints(spark, data_dir, through="request_date")
+    return cohorts(complaints, read_customer_rows(spark, data_dir))

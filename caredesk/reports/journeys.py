@@ -127,7 +127,7 @@ def complaint_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which channel customers turn to next, and how soon, after each channel."""
-    return transitions(read_complaints(spark, data_dir))
+    return transitions(read_complaints(spark, data_dir, through="request_date"))
 
 
 def calls_during_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from caredesk.functions.text import folded
 from caredesk.functions.times import month_start
 from caredesk.models.current import current_rows, read_complaints
 from caredesk.operators.calendar import fill_calendar
-from caredesk.sources.tables import read_table
+from caredesk.sources.tables import read_feed
 from caredesk.storage.scratch import checkpointed
 
 BASELINE_WEEKS = 4
@@ -103,7 +103,7 @@ def platform_status(social_rows: DataFrame) -> DataFrame:
 
 def daily_complaint_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow complaint volume per channel from day to day, quiet days included."""
-    return trend(read_complaints(spark, data_dir))
+    return trend(read_complaints(spark, data_dir, through="request_date"))
 
 
 def complaint_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +113,9 @@ def complaint_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a category jumps far above its usual level for that weekday."""
-    return spikes(read_complaints(spark, data_dir))
+    return spikes(read_complaints(spark, data_dir, through="request_date"))
 
 
 def social_platform_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare social platforms by complaint volume and by the status of their complaints."""
-    return platform_status(read_table(spark, data_dir, SOCIAL.raw_table))
+    return platform_status(read_feed(spark, data_dir, SOCIAL))

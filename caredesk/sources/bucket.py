@@ -2,17 +2,19 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredesk.functions.times import epoch_micros
+from caredesk.operators.lookup import estimated_bytes
 from caredesk.session import local_frame
 from caredesk.storage.files import Location, literal_path
 
 OBJECT_SCHEMA = "object_key string, modified_at timestamp, size_bytes bigint, body string"
+BYTES_PER_TASK = 32 * 1024 * 1024
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
@@ -25,14 +27,23 @@ class Objects:
         whole: One row per object, with its content as `body`.
         lines: Where the store can read an object in parts, gives one row per `line`, in order,
             along with the `block` of the object that it was read from.
+        total_bytes: Comes with `lines`, and is at least the size of all objects together.
     """
 
     whole: DataFrame
     lines: Callable[[], DataFrame] | None = None
+    total_bytes: int = 0
 
     def select(self, choose: Callable[[DataFrame], DataFrame]) -> "Objects":
         """Keep the objects that a filter on the three describing columns chooses."""
-        return Objects(choose(self.whole), self.lines and (lambda: choose(self.lines())))
+        lines = self.lines and (lambda: choose(self.lines()))
+        return Objects(choose(self.whole), lines, self.total_bytes)
+
+    def can_split_any_above(self, size_bytes: int) -> bool:
+        """Whether some object is larger than the size and can be read in parts."""
+        if self.lines is None or self.total_bytes <= size_bytes:
+            return False
+        return not self.whole.where(F.col("size_bytes") > size_bytes).isEmpty()
 
 
 class Bucket(ABC):
@@ -59,7 +70,10 @@ class FolderBucket(Bucket):
         if not Location(self._spark, folder).exists():
             return Objects(local_frame(self._spark, [], OBJECT_SCHEMA))
         files = self._scan(folder, "binaryFile")
-        filled = self._described(files, "CAST(content AS STRING) AS body")
+        total_bytes = estimated_bytes(files)
+        # Spark would start a task for every few dozen files, however tiny they are.
+        tasks = self._spark.sparkContext.defaultParallelism + total_bytes // BYTES_PER_TASK
+        filled = self._described(files, "CAST(content AS STRING) AS body").coalesce(tasks)
         return Objects(
             whole=filled.unionByName(self._zero_byte_objects(files, filled)),
             lines=lambda: self._described(
@@ -67,8 +81,15 @@ class FolderBucket(Bucket):
                 "_metadata.file_block_start AS block",
                 "value AS line",
             ),
+            total_bytes=total_bytes,
         )
 
+    def read(self, keys: Iterable[str], file_format: str, key_as: str) -> DataFrame:
+        """Read some objects with one of Spark's readers, adding their key as the last column."""
+        paths = [literal_path(f"{self._root}/{key}") for key in keys]
+        rows = self._spark.read.load(paths, file_format)
+        return rows.selectExpr("*", f"{self._key('_metadata.file_path')} AS {key_as}")
+
     def _scan(self, folder: str, file_format: str, **options: str) -> DataFrame:
         return self._spark.read.load(
             literal_path(folder), file_format, recursiveFileLookup="true", **options

@@ -61,13 +61,12 @@ def read_csv(
     objects: Objects, dialect: Dialect = EXPORT, split_above: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:
     """Read the objects into entries, matching fields to the header of their own file."""
-    is_large = F.col("size_bytes") > split_above
-    if objects.lines is None or objects.whole.where(is_large).isEmpty():
-        records = _parse_whole(objects.whole)
+    if objects.can_split_any_above(split_above):
+        is_large = F.col("size_bytes") > split_above
+        small = _parse_whole(objects.whole.where(~is_large))
+        records = small.unionByName(_parse_in_blocks(objects.lines().where(is_large)))
     else:
-        records = _parse_whole(objects.whole.where(~is_large)).unionByName(
-            _parse_in_blocks(objects.lines().where(is_large))
-        )
+        records = _parse_whole(objects.whole)
     return as_entries(records.withColumn("record", _keyed_fields(dialect)))
 
 

@@ -5,7 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from caredesk.feeds import ALL_FEEDS, Feed
-from caredesk.storage.files import literal_path
+from caredesk.sources import raw
+from caredesk.storage.files import Location, literal_path
+from caredesk.storage.warehouse import Warehouse
 
 type FeedRows = dict[Feed, DataFrame]
 
@@ -50,10 +52,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = ALL_FEEDS) -> FeedRows:
-    """Every row that has been loaded for each of the feeds."""
+    """Every row that has been loaded for each of the feeds.
+
+    The root of a warehouse may stand for the data folder, and its raw tables are then read.
+    """
+    if Location(spark, f"{data_dir}/{raw.LAYER}").exists():
+        warehouse = Warehouse(spark, data_dir)
+        return {feed: raw.read_raw(warehouse, feed) for feed in feeds}
     return {feed: read_table(spark, data_dir, feed.raw_table) for feed in feeds}
 
 
+def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return read_feeds(spark, data_dir, [feed])[feed]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -49,9 +49,13 @@ def start_open_cases(
     """Keep the list of complaints whose current version has no resolution time.
 
     The state holds each complaint's current version, so an older one that arrives late changes
-    nothing. A batch writes only the complaints that it touches.
+    nothing. A batch writes only those complaints it touches that can be on the list.
     """
-    cases = current_complaints(delivered, F.expr("count(resolution_date) > 0 AS was_resolved"))
+    cases = current_complaints(
+        delivered,
+        F.expr("bool_or(resolution_date IS NOT NULL) AS was_resolved"),
+        F.expr("bool_or(resolution_date IS NULL) AS was_open"),
+    ).where("was_open")
     table = open_cases_table(warehouse)
 
     def write(batch: DataFrame, label: str) -> None:

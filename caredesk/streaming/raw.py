@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caredesk.feeds import ALL_FEEDS
-from caredesk.plans.load import pack_staged, raw_table
+from caredesk.plans.load import pack_staged
 from caredesk.session import concurrently
+from caredesk.sources.raw import raw_table
 from caredesk.storage.warehouse import Warehouse
 from caredesk.streaming.runner import start_stream
 
