@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from caredesk.feeds import CUSTOMERS
 from caredesk.functions.segments import segment_columns
-from caredesk.models.curated import MODEL_OF
-from caredesk.models.current import read_complaints, read_customer_rows, with_customer_dates
-from caredesk.operators.timeline import Timeline
+from caredesk.models.current import (
+    load_time,
+    read_complaints,
+    read_customer_rows,
+    with_customer_dates,
+)
+from caredesk.operators.timeline import CountBefore, FirstAfter, LastBefore, Timeline
 from caredesk.operators.versions import greatest_per_key
 from caredesk.storage.warehouse import Warehouse
 
 
 def loaded_states(customer_rows: DataFrame) -> DataFrame:
     """One row per customer and `loaded_at`; of rows loaded together, the greatest counts."""
-    loaded_at = MODEL_OF[CUSTOMERS].field("load_timestamp").value_in(customer_rows)
+    loaded_at = load_time(customer_rows, CUSTOMERS)
     rows = customer_rows.where("customer_id IS NOT NULL").withColumn("loaded_at", loaded_at)
     key, *values = CUSTOMERS.source_keys
     return greatest_per_key(rows, [key, "loaded_at"], values)
@@ -29,15 +33,15 @@ def versions(customer_rows: DataFrame) -> DataFrame:
     states = loaded_states(customer_rows).selectExpr(
         "customer_id", "loaded_at", "struct(name, email, address) AS details"
     )
-    openings = timeline.with_previous(states, "before", "details").where("NOT (before <=> details)")
+    compared = timeline.scan(states, before=LastBefore("details"))
     periods = timeline.scan(
-        openings.drop("before"),
-        first_after={"valid_to": "loaded_at"},
-        count_so_far={"version_no": "loaded_at"},
+        compared.where("NOT (before <=> details)").drop("before"),
+        valid_to=FirstAfter("loaded_at"),
+        earlier_versions=CountBefore("loaded_at"),
     )
     return periods.selectExpr(
         "customer_id",
-        "version_no",
+        "earlier_versions + 1 AS version_no",
         "details.*",
         "loaded_at AS valid_from",
         "valid_to",
@@ -60,7 +64,7 @@ def with_customer_then(complaints: DataFrame, customer_rows: DataFrame) -> DataF
     timeline = Timeline(["customer_id"], "at", ["complaint_id"])
     events = requests.unionByName(loads, allowMissingColumns=True)
     matched = (
-        timeline.scan(events, last_before={"known": "state"})
+        timeline.scan(events, known=LastBefore("state"))
         .where("complaint_id IS NOT NULL")
         .withColumn("known", F.expr("IF(at IS NULL, NULL, known)"))
     )

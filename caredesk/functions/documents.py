@@ -7,21 +7,26 @@ FIELD_MAP = "map<string,string>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spark respells some numbers when it reads them as text: 1.50 becomes 1.5 and 1e3 becomes 1000.0.
-# Group 2 is such a number as the value of a key. Group 1 is all that lies between it and the
-# match before, taken string by string so that digits inside a string are never touched.
+# Spark respells some numbers when it reads them as text: 1.50 becomes 1.5 and 1e3 becomes 1000.0,
+# while integers and short fractions without trailing zeros stay as they are. Group 2 is a number
+# at risk that is the value of a key. Group 1 is all that lies between it and the match before,
+# taken string by string so that digits inside a string are never touched.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_RESPELLED = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-0)(?=\s*+[,}])"
-_UP_TO_RESPELLED = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_RESPELLED}))*+:\s*+)({_RESPELLED})'
+_VALUE_END = r"(?=\s*+[,}])"
+_SHORT_FRACTION = r"-?[1-9]\d{0,6}\.(?:0|\d{0,6}[1-9])"
+_NON_INTEGER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-0)"
+_AT_RISK = f"(?!{_SHORT_FRACTION}{_VALUE_END}){_NON_INTEGER}{_VALUE_END}"
+_UP_TO_NUMBER_AT_RISK = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_AT_RISK}))*+:\s*+)({_AT_RISK})'
 
 
 def parse_document(text: str, shape: str = FIELD_MAP) -> Column:
     """Parse exactly one JSON document of the given shape. Anything else gives null.
 
     Where the shape asks for a string, a JSON string gives its text, a number its digits as
-    written, and any other value its JSON text.
+    written, and any other value its JSON text. Inside such a nested value, a number at risk keeps
+    its digits by turning into a string.
     """
-    exact = F.regexp_replace(F.expr(text), _UP_TO_RESPELLED, '$1"$2"')
+    exact = F.regexp_replace(F.expr(text), _UP_TO_NUMBER_AT_RISK, '$1"$2"')
     # `from_json` ignores whatever follows the first document. Inside an envelope, a second
     # document or trailing text is a syntax error, and `whole` is never reached.
     envelope = F.from_json(

@@ -61,7 +61,9 @@ def churn_features(complaints: DataFrame, customer_rows: DataFrame, as_of: date)
     )
 
 
-def train_churn(warehouse: Warehouse, features: DataFrame, labels: DataFrame) -> PipelineModel | None:
+def train_churn(
+    warehouse: Warehouse, features: DataFrame, labels: DataFrame
+) -> PipelineModel | None:
     """Fit on the labels that are not held out, store the model, and judge it on the others."""
     outcomes = labels.selectExpr("customer_id", "holdout", "DOUBLE(churned = 1) AS outcome")
     examples = features.join(outcomes, "customer_id").withColumn("weight", F.lit(1.0))

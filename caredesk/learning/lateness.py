@@ -73,6 +73,7 @@ def late_resolution_risk(
     complaints = read_complaints(spark, data_dir, WRITTEN_FEEDS)
     features = materialized(arrival_features(complaints, read_agents(spark, data_dir)))
     is_past = F.col("request_date") < time_literal(score_from)
-    scored = score_lateness(train_lateness(target, features.where(is_past)), features.where(~is_past))
+    model = train_lateness(target, features.where(is_past))
+    scored = score_lateness(model, features.where(~is_past))
     report_quality(target, MODEL, judge_probabilities(scored, "late_probability"))
     return scored.select("channel", "complaint_id", "late_probability")

@@ -51,6 +51,11 @@ _COMPLAINT_RANKING = (
 _TEXT_OF = {"request_date": "request_text", "resolution_date": "resolution_text"}
 
 
+def load_time(rows: DataFrame, feed: Feed) -> Column:
+    """When each of a feed's rows was loaded; null if that cannot be read."""
+    return _typed(rows, feed, "load_timestamp")
+
+
 def deliveries(feeds: FeedRows) -> DataFrame:
     """Every loaded complaint row in one shape, whether the feeds are tables or streams.
 
@@ -91,9 +96,7 @@ def current_rows(rows: DataFrame, feed: Feed, through: str | None = None) -> Dat
     key, *columns = feed.source_keys
     if through:
         columns = columns[: columns.index(through) + 1]
-    typed = rows.withColumns(
-        {key: _typed(rows, feed, key), "loaded_at": _typed(rows, feed, "load_timestamp")}
-    )
+    typed = rows.withColumns({key: _typed(rows, feed, key), "loaded_at": load_time(rows, feed)})
     identified = typed.where(f"{key} IS NOT NULL")
     return greatest_per_key(identified, [key], ["loaded_at", *columns]).drop("loaded_at")
 
@@ -157,7 +160,7 @@ def _channel(feed: Feed, rows: DataFrame) -> DataFrame:
         "request_text": request,
         "resolution_text": resolution,
         "source": feed.lineage,
-        "loaded_at": _typed(rows, feed, "load_timestamp"),
+        "loaded_at": load_time(rows, feed),
     }
     values = (F.expr(value) if isinstance(value, str) else value for value in columns.values())
     return rows.select(*values).toDF(*columns)

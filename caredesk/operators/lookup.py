@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caredesk.session import shuffle_tasks
+
 MAX_HOT_KEYS = 1000
 SAMPLE_SHARE = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -24,7 +26,7 @@ def lookup(
         return rows.join(F.broadcast(dimension), key, how)
     is_hot = F.col(key).isin(hot_keys(rows, key))
     # More salts than tasks, because two salts can hash to the same task.
-    salts = 4 * _shuffle_tasks(rows)
+    salts = 4 * shuffle_tasks(rows.sparkSession)
     row_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
@@ -53,9 +55,5 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """
     sample = rows.select(key).sample(SAMPLE_SHARE, seed=0)
     top, total = sample.selectExpr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS})", "count(1)").first()
-    least = max(MIN_SAMPLED_ROWS, total / (4 * _shuffle_tasks(rows)))
+    least = max(MIN_SAMPLED_ROWS, total / (4 * shuffle_tasks(rows.sparkSession)))
     return [item for item, count in top if item is not None and count >= least]
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,10 +7,10 @@ these stretches for each choice of two pieces, and only texts that share a hash
 pair is missed, and the number of hashes does not grow with the length of a text.
 """
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caredesk.operators.lookup import lookup
 
@@ -35,8 +35,9 @@ def near_texts(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFram
     )
     shorter = _signatures(texts, "a", growths=[0], moves=[0])
     longer = _signatures(texts, "b", growths=range(MAX_EDITS + 1), moves=[-1, 0, 1])
+    # Spark's size estimate overlooks that each text became many rows, so rule out a broadcast.
     return (
-        longer.join(shorter, ["signature", "block"])
+        longer.join(shorter.hint("merge"), ["signature", "block"])
         .where("size_a < size_b OR (size_a = size_b AND text_a < text_b)")
         .selectExpr(
             "block", "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
@@ -46,7 +47,9 @@ def near_texts(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFram
     )
 
 
-def _signatures(texts: DataFrame, side: str, growths, moves) -> DataFrame:
+def _signatures(
+    texts: DataFrame, side: str, growths: Sequence[int], moves: Sequence[int]
+) -> DataFrame:
     """Hash the undamaged stretches, supposing the text is `growth` longer than its partner."""
     many, few = (_damage_patterns(pieces, growths, moves) for pieces in (MANY_PIECES, FEW_PIECES))
 
@@ -72,7 +75,7 @@ def _signatures(texts: DataFrame, side: str, growths, moves) -> DataFrame:
     )
 
 
-def _damage_patterns(pieces: int, growths, moves) -> str:
+def _damage_patterns(pieces: int, growths: Sequence[int], moves: Sequence[int]) -> str:
     """An array literal of the ways in which two edits can fall on two of the pieces.
 
     Neighbouring pieces have nothing between them, and stand also for two edits in one piece.

@@ -1,135 +1,175 @@
 """Window functions over each key's rows in time order, without giving a key to one task.
 
-A business account can hold a third of all complaints. So each key's timeline is cut into time
-slices, which are worked through independently. The last row of every slice then acts as its
-envoy: only envoys meet in one task per key, where they learn what lies outside their slice.
-The results equal those of a plain window, whatever the slice width.
+A business account can hold a third of all complaints, and an outage can put them into one hour.
+So timelines are cut into slices at a fixed number of sampled rows. A key gets cuts in proportion
+to its size, wherever its rows lie, and most keys get none. Windows run inside each slice, and a
+small table tells the slices of a cut key what lies before and after them. The results equal those
+of a plain window, wherever the cuts fall.
 """
 
+import json
+from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from caredesk.functions.times import slot_number
+from caredesk.functions.times import epoch_micros
+from caredesk.session import shuffle_tasks
+from caredesk.storage.scratch import scratch_table
 
-SLICE_SETTING = "spark.caredesk.timeline.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 3600
+CUTS_PER_TASK = 16
+MIN_CUTS_PER_KEY = 3
 
-_FIRST_UNTIMED_SLICE = 2**62
-_UNTIMED_SLICES = 4096
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+@dataclass(frozen=True)
+class Measure(ABC):
+    """Something that a row learns from the non-null `value`s of its key's other rows.
+
+    The methods give SQL text.
+    """
+
+    value: str
+
+    @abstractmethod
+    def over_rows(self, window: str) -> str:
+        """The measure as far as the rows of a window can tell."""
+
+    @abstractmethod
+    def summary(self) -> str:
+        """An aggregate of what a slice has to tell the other slices."""
+
+    def over_slices(self, summary: str, window: str) -> str:
+        """What a slice learns from the summaries of the others."""
+        return replace(self, value=summary).over_rows(window)
+
+    def combined(self, inside: str, outside: str) -> str:
+        """The measure, from what is known inside and outside a row's slice."""
+        return f"coalesce({inside}, {outside})"
+
+
+class LastBefore(Measure):
+    """The nearest value on an earlier row, as in `lag` or an as-of join."""
+
+    def over_rows(self, window: str) -> str:
+        return f"last({self.value}) IGNORE NULLS OVER ({window} {_EARLIER_ROWS})"
+
+    def summary(self) -> str:
+        return f"max_by({self.value}, _position) FILTER (WHERE {self.value} IS NOT NULL)"
+
+
+class FirstAfter(Measure):
+    """The nearest value on a later row, as in `lead`."""
+
+    def over_rows(self, window: str) -> str:
+        return f"lead({self.value}) IGNORE NULLS OVER ({window})"
+
+    def summary(self) -> str:
+        return f"min_by({self.value}, _position) FILTER (WHERE {self.value} IS NOT NULL)"
+
+
+class CountBefore(Measure):
+    """The number of values on earlier rows."""
+
+    def over_rows(self, window: str) -> str:
+        return f"count({self.value}) OVER ({window} {_EARLIER_ROWS})"
+
+    def summary(self) -> str:
+        return f"count({self.value})"
+
+    def over_slices(self, summary: str, window: str) -> str:
+        return f"sum({summary}) OVER ({window} {_EARLIER_ROWS})"
+
+    def combined(self, inside: str, outside: str) -> str:
+        return f"{inside} + coalesce({outside}, 0)"
 
 
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key, ordered by `time` and then by the `tie_break` columns.
 
-    Rows without a time come after all others, in no particular order.
+    Rows without a time come last. Rows that tie in everything stay in one slice.
     """
 
     keys: Sequence[str]
     time: str
     tie_break: Sequence[str] = ()
 
-    def with_next(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the value of the next row, like `lead`."""
-        return self._with_neighbour(rows, name, value, "ASC")
-
-    def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the value of the previous row, like `lag`."""
-        return self._with_neighbour(rows, name, value, "DESC")
-
-    def scan(
-        self,
-        rows: DataFrame,
-        last_before: Mapping[str, str] | None = None,
-        first_after: Mapping[str, str] | None = None,
-        count_so_far: Mapping[str, str] | None = None,
-    ) -> DataFrame:
-        """Add running measures, each given as a new column's name and the column it follows.
-
-        Args:
-            last_before: The nearest non-null value on an earlier row, as in an as-of join.
-            first_after: The nearest non-null value on a later row.
-            count_so_far: The number of non-null values up to and including the row.
-        """
-        inside, across = self._inside_slice("ASC"), self._across_slices("ASC")
-        # Per measure: its value within the slice, the summary that the envoy takes along, what
-        # the envoy learns from the other envoys, and how that joins the value within the slice.
-        steps = {}
-        for name, value in (last_before or {}).items():
-            steps[name] = (
-                f"last({value}) IGNORE NULLS OVER ({inside} {_BEFORE_HERE})",
-                f"last({value}) IGNORE NULLS OVER ({inside} {_UP_TO_HERE})",
-                f"last(_summary_{name}) IGNORE NULLS OVER ({across} {_BEFORE_HERE})",
-                f"coalesce({name}, _outside_{name})",
-            )
-        for name, value in (first_after or {}).items():
-            steps[name] = (
-                f"lead({value}) IGNORE NULLS OVER ({inside})",
-                f"first({value}) IGNORE NULLS OVER ({inside} {_UP_TO_HERE})",
-                f"lead(_summary_{name}) IGNORE NULLS OVER ({across})",
-                f"coalesce({name}, _outside_{name})",
-            )
-        for name, value in (count_so_far or {}).items():
-            steps[name] = (
-                f"count({value}) OVER ({inside} {_UP_TO_HERE})",
-                f"count({value}) OVER ({inside} {_UP_TO_HERE})",
-                f"sum(_summary_{name}) OVER ({across} {_BEFORE_HERE})",
-                f"{name} + coalesce(_outside_{name}, 0)",
-            )
-
-        kept = [f"`{column}`" for column in rows.columns]
-        slice_key = f"PARTITION BY {', '.join(self.keys)}, _slice"
-        within = self._sliced(rows).selectExpr(
-            "*",
-            f"lead(false, 1, true) OVER ({inside}) AS _envoy",
-            *(f"{step[0]} AS {name}" for name, step in steps.items()),
-            *(f"{step[1]} AS _summary_{name}" for name, step in steps.items()),
+    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add one column per measure."""
+        # The rows are read three times: for the cuts, the surroundings and the result.
+        table = scratch_table(rows.sparkSession, "timeline")
+        written = table.draft(rows)
+        stored = table.read_writes([written]).withColumn("_position", self._position())
+        cuts = _sample_cuts(stored, written.row_count)
+        sliced = stored.withColumn("_slice", _slice_number(stored, cuts))
+
+        order = ", ".join([f"{self.time} NULLS LAST", *self.tie_break])
+        in_slice = f"PARTITION BY {', '.join(self.keys)}, _slice ORDER BY {order}"
+        measured = sliced.selectExpr(
+            *rows.columns,
+            self._slice_id(),
+            *(f"{measure.over_rows(in_slice)} AS {name}" for name, measure in measures.items()),
         )
-        informed = within.selectExpr(
-            *kept,
-            "_slice",
-            *steps,
-            *(f"IF(_envoy, {step[2]}, NULL) AS _news_{name}" for name, step in steps.items()),
+        if not cuts:
+            return measured.drop("_slice_id")
+        # The surroundings hold at most two rows per cut, however large the input is.
+        surroundings = F.broadcast(self._surroundings(sliced.where(_is_cut(cuts)), measures))
+        return measured.join(surroundings, "_slice_id", "left").selectExpr(
+            *rows.columns,
+            *(f"{m.combined(name, f'_outside_{name}')} AS {name}" for name, m in measures.items()),
         )
-        returned = informed.selectExpr(
-            "*",
-            *(
-                f"first(_news_{name}) IGNORE NULLS OVER ({slice_key}) AS _outside_{name}"
-                for name in steps
-            ),
+
+    def _surroundings(self, sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        """For each slice, what every measure finds in the other slices of its key."""
+        summaries = sliced.groupBy(*self.keys, "_slice").agg(
+            *(F.expr(f"{measure.summary()} AS {name}") for name, measure in measures.items())
+        )
+        in_key = f"PARTITION BY {', '.join(self.keys)} ORDER BY _slice"
+        return summaries.selectExpr(
+            self._slice_id(),
+            *(f"{m.over_slices(name, in_key)} AS _outside_{name}" for name, m in measures.items()),
         )
-        return returned.selectExpr(*kept, *(f"{step[3]} AS {name}" for name, step in steps.items()))
-
-    def _with_neighbour(self, rows: DataFrame, name: str, value: str, direction: str) -> DataFrame:
-        inside, across = self._inside_slice(direction), self._across_slices(direction)
-        within = self._sliced(rows).selectExpr(
-            "*",
-            f"lead(false, 1, true) OVER ({inside}) AS _envoy",
-            f"lead({value}) OVER ({inside}) AS _neighbour",
-            f"first({value}) OVER ({inside} {_UP_TO_HERE}) AS _opening",
+
+    def _slice_id(self) -> str:
+        return f"struct({', '.join(self.keys)}, _slice) AS _slice_id"
+
+    def _position(self) -> Column:
+        """A value that orders the rows of each key just as its timeline does."""
+        return F.struct(
+            F.xxhash64(*self.keys).alias("key_hash"),
+            F.isnull(self.time).alias("is_untimed"),
+            epoch_micros(self.time).alias("micros"),
+            *self.tie_break,
         )
-        neighbour = f"IF(_envoy, lead(_opening) OVER ({across}), _neighbour) AS {name}"
-        return within.selectExpr(*(f"`{column}`" for column in rows.columns), neighbour)
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        seconds = rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS))
-        timed = slot_number(self.time, timedelta(seconds=float(seconds)))
-        spread = f"pmod(hash({', '.join([self.time, *self.tie_break])}), {_UNTIMED_SLICES})"
-        untimed = F.expr(f"{_FIRST_UNTIMED_SLICE} + {spread}")
-        return rows.withColumn("_slice", F.coalesce(timed, untimed))
-
-    def _inside_slice(self, direction: str) -> str:
-        order = ", ".join(f"{column} {direction}" for column in (self.time, *self.tie_break))
-        return f"PARTITION BY {', '.join(self.keys)}, _slice ORDER BY {order}"
-
-    def _across_slices(self, direction: str) -> str:
-        """Envoys share one window per key, while all other rows stay with their slice."""
-        partition = f"{', '.join(self.keys)}, IF(_envoy, NULL, _slice)"
-        return f"PARTITION BY {partition} ORDER BY _slice {direction}"
+
+
+def _sample_cuts(rows: DataFrame, row_count: int) -> list[dict]:
+    """The positions of a few rows per shuffle task, leaving out keys too small to need a cut."""
+    wanted = CUTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    sample = rows.sample(wanted / max(wanted, row_count), seed=0).select(F.to_json("_position"))
+    positions = [json.loads(position) for (position,) in sample.collect()]
+    hits = Counter(position["key_hash"] for position in positions)
+    return [position for position in positions if hits[position["key_hash"]] >= MIN_CUTS_PER_KEY]
+
+
+def _is_cut(cuts: list[dict]) -> Column:
+    return F.col("_position.key_hash").isin(list({cut["key_hash"] for cut in cuts}))
+
+
+def _slice_number(rows: DataFrame, cuts: list[dict]) -> Column:
+    """For a row of a cut key, how many cuts lie at or before it, found by binary search."""
+    shape = ArrayType(rows.schema["_position"].dataType)
+    in_order = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), shape))
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))] or [1]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_behind = F.try_element_at(in_order, passed + stride) <= F.col("_position")
+        return F.when(is_behind, passed + stride).otherwise(passed)
+
+    return F.when(_is_cut(cuts), F.aggregate(F.lit(strides), F.lit(0), advance))

@@ -64,7 +64,7 @@ def split_by_load_time(delivered: DataFrame, starts: Sequence[datetime]) -> list
     batches = []
     for start in starts:
         is_later = F.col("loaded_at") >= time_literal(start)
-        batches.append(delivered.where(F.isnull("loaded_at") | ~is_later))
+        batches.append(delivered.where(~F.coalesce(is_later, F.lit(False))))
         delivered = delivered.where(is_later)
     return [*batches, delivered]
 

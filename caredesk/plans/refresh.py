@@ -93,7 +93,7 @@ def refresh(
     raw_tables = concurrently(spark, load_raw, ALL_FEEDS)
 
     before_step("rebuild")
-    feeds = {feed: raw.read_raw(warehouse, feed, latest_only) for feed in ALL_FEEDS}
+    feeds = concurrently(spark, lambda feed: raw.read_raw(warehouse, feed, latest_only), ALL_FEEDS)
     models = rebuild(warehouse, feeds, as_of=as_utc(run_time).date())
     rejected = functools.reduce(DataFrame.union, map(ingest.Landing.rejected, landings.values()))
     return RunReport([*raw_tables.values(), *models.tables], rejected)

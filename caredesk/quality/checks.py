@@ -2,10 +2,13 @@
 
 import functools
 import logging
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import repeat
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredesk.defaults import AS_OF
@@ -29,6 +32,10 @@ class Checks:
     not_null: Sequence[str] = ()
     unique: Sequence[str] = ()
 
+    def names(self) -> list[tuple[str, str]]:
+        """The column and the name of each check."""
+        return [*zip(self.not_null, repeat("not_null")), *zip(self.unique, repeat("unique"))]
+
 
 CURATED_CHECKS = {
     "agents": Checks(
@@ -67,11 +74,19 @@ GOLD_CHECKS = {
 }
 
 
+class Result(NamedTuple):
+    table_name: str
+    column_name: str
+    check_name: str
+    failures: int
+    passed: bool
+
+
 @dataclass(frozen=True)
 class CheckReport:
     """One result per declared check."""
 
-    results: list[Row]
+    results: list[Result]
 
     @property
     def passed(self) -> bool:
@@ -84,21 +99,6 @@ class CheckReport:
         return local_frame(spark, self.results, RESULT_SCHEMA)
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
-    """`(column_name, failures)`: the rows that hold null, for all columns in one pass."""
-    counts = [f"coalesce(sum(IF({name} IS NULL, {weight}, 0)), 0) AS {name}" for name in columns]
-    pairs = ", ".join(f"'{name}', {name}" for name in columns)
-    return rows.selectExpr(*counts).selectExpr(
-        f"stack({len(columns)}, {pairs}) AS (column_name, failures)"
-    )
-
-
-def repeat_count(rows: DataFrame, column: str) -> DataFrame:
-    """`(column_name, failures)`: the distinct non-null values that occur more than once."""
-    repeated = rows.where(f"{column} IS NOT NULL").groupBy(column).count().where("count > 1")
-    return repeated.selectExpr(f"'{column}' AS column_name", "count(1) AS failures")
-
-
 def run_checks(
     tables: Mapping[str, DataFrame],
     declared: Mapping[str, Checks],
@@ -106,22 +106,26 @@ def run_checks(
 ) -> CheckReport:
     """Run all declared checks as one Spark query, so that a failure hides no other.
 
-    `weights` names, per table, a column that says how many rows each of its rows stands for.
+    A not-null check counts the rows that hold null. A uniqueness check counts the distinct
+    non-null values that occur more than once. `weights` names, per table, a column that says how
+    many rows each of its rows stands for.
     """
-    counts = []
-    for table, checks in declared.items():
-        rows, weight = tables[table], (weights or {}).get(table, "1")
-        found = [("unique", repeat_count(rows, column)) for column in checks.unique]
-        if checks.not_null:
-            found.append(("not_null", null_counts(rows, checks.not_null, weight)))
-        counts += [
-            failures.selectExpr(
-                f"'{table}' AS table_name", "column_name", f"'{check}' AS check_name", "failures"
-            )
-            for check, failures in found
-        ]
-    results = functools.reduce(DataFrame.unionByName, counts)
-    report = CheckReport(sorted(results.withColumn("passed", F.expr("failures = 0")).collect()))
+    suspects = [
+        rows.withColumn("table_name", F.lit(table))
+        for table, checks in declared.items()
+        for rows in _suspects(tables[table], checks, (weights or {}).get(table, "1L"))
+    ]
+    check = ["table_name", "column_name", "check_name"]
+    found = (
+        functools.reduce(DataFrame.unionByName, suspects)
+        .groupBy(*check, "value")
+        .agg(F.expr("sum(weight) AS uses"))
+        .groupBy(*check)
+        .agg(F.expr("sum(IF(value IS NULL, uses, BIGINT(uses > 1)))"))
+    )
+    failures = Counter({tuple(name): count for *name, count in found.collect()})
+    names = [(table, *name) for table, checks in declared.items() for name in checks.names()]
+    report = CheckReport([Result(*name, failures[name], failures[name] == 0) for name in names])
     if not report.passed:
         failing = [table for table in declared if report.failed_checks(table)]
         log.warning("Checks failed on %s", ", ".join(failing))
@@ -153,3 +157,22 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_agents": gold.agent_dimension(curated[AGENTS]),
     }
     return check_gold(tables, fact_weight="fact_rows").to_frame(spark)
+
+
+def _suspects(rows: DataFrame, checks: Checks, weight: str) -> Iterator[DataFrame]:
+    """Give `(column_name, value, check_name, weight)` for every value that may fail a check."""
+
+    def stacked(source: DataFrame, columns: Sequence[str], check: str) -> DataFrame:
+        pairs = ", ".join(f"'{column}', STRING({column})" for column in columns)
+        return source.selectExpr(
+            f"stack({len(columns)}, {pairs}) AS (column_name, value)",
+            f"'{check}' AS check_name",
+            f"{weight} AS weight",
+        )
+
+    if checks.not_null:
+        # This filter reaches a stored table's scan, which then skips row groups without nulls.
+        incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in checks.not_null))
+        yield stacked(incomplete, checks.not_null, "not_null").where("value IS NULL")
+    if checks.unique:
+        yield stacked(rows, checks.unique, "unique").where("value IS NOT NULL")

@@ -1,19 +1,45 @@
 """Audits of when data arrives: silent feeds, repeated files and late complaints."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caredesk.feeds import CHANNELS
-from caredesk.models.current import current_complaints, read_deliveries
+from caredesk.feeds import CHANNELS, Feed
+from caredesk.models.current import current_complaints, load_time, read_deliveries
 from caredesk.operators.calendar import fill_calendar
+from caredesk.sources.tables import FeedRows, read_feeds
+
+
+def source_row_counts(feeds: FeedRows) -> DataFrame:
+    """Per raw table and source file or table, the rows loaded and the loads that brought them."""
+
+    def origins(feed: Feed) -> DataFrame:
+        return feeds[feed].select(
+            F.lit(feed.raw_table).alias("table_name"),
+            F.expr(f"STRING({feed.lineage or 'NULL'}) AS source"),
+            load_time(feeds[feed], feed).alias("loaded_at"),
+        )
+
+    return (
+        functools.reduce(DataFrame.unionByName, map(origins, feeds))
+        .groupBy("table_name", "source")
+        .agg(
+            F.expr("count(1) AS row_count"),
+            F.expr("count(DISTINCT loaded_at) AS loads"),
+            F.expr("max(loaded_at) AS last_loaded"),
+        )
+    )
 
 
 def delivery_calendar(delivered: DataFrame) -> DataFrame:
-    """What each channel loaded on every day, and for how long it has been silent."""
+    """What each channel loaded on every day, and for how long it has been silent.
+
+    Rows without a load time fall on no day of the calendar.
+    """
     first_day = F.min("load_day").over(Window.partitionBy("channel", "source"))
     daily = (
-        delivered.where("loaded_at IS NOT NULL")
-        .groupBy("channel", "source", F.expr("DATE(loaded_at) AS load_day"))
+        delivered.groupBy("channel", "source", F.expr("DATE(loaded_at) AS load_day"))
         .agg(F.expr("count(1) AS rows_loaded"))
         .withColumn("first_day", first_day)
         .groupBy("channel", "load_day")
@@ -43,6 +69,11 @@ def arrival_lags(delivered: DataFrame) -> DataFrame:
     return lags.withColumn("cumulative_share", share)
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the loaded rows per raw table and source, to tick them off against the exports."""
+    return source_row_counts(read_feeds(spark, data_dir))
+
+
 def feed_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each complaint feed loaded on every day, exposing the days it was silent."""
     return delivery_calendar(read_deliveries(spark, data_dir))

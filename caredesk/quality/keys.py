@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caredesk.feeds import AGENTS, CHANNELS, CUSTOMERS, Feed
 from caredesk.functions.text import folded
 from caredesk.models.curated import MODEL_OF, curate_all
-from caredesk.models.current import CHANNEL_BIT, current_complaints, deliveries
+from caredesk.models.current import CHANNEL_BIT, current_complaints, deliveries, load_time
 from caredesk.models.gold import with_fact_rows
 from caredesk.quality.checks import CURATED_CHECKS
 from caredesk.session import local_frame
@@ -23,7 +23,7 @@ def repeated_keys(feeds: FeedRows) -> DataFrame:
         columns = CURATED_CHECKS[model.table].unique
         keys = rows.select(
             F.lit(feed.raw_table).alias("table_name"),
-            model.field("load_timestamp").value_in(rows).alias("loaded_at"),
+            load_time(rows, feed).alias("loaded_at"),
             *(model.field(name).value_in(rows).cast("string").alias(name) for name in columns),
         )
         return keys.unpivot(["table_name", "loaded_at"], columns, "column_name", "key_value")

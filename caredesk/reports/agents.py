@@ -7,7 +7,7 @@ from caredesk.defaults import AS_OF, RESOLUTION_TARGET_HOURS
 from caredesk.feeds import WRITTEN_FEEDS
 from caredesk.models.current import read_agents, read_complaints
 from caredesk.operators import linear
-from caredesk.operators.timeline import Timeline
+from caredesk.operators.timeline import FirstAfter, LastBefore, Timeline
 from caredesk.operators.versions import top_per_key
 from caredesk.storage.scratch import checkpointed
 
@@ -52,6 +52,7 @@ def repeat_contacts(complaints: DataFrame, within_hours: int = 168) -> DataFrame
             "category",
             "agent_id",
             "resolution_date",
+            "hash(complaint_id) AS lot",
             """stack(2,
                 request_date, false, own_in_period,
                 IF(own_in_period, NULL, resolution_date), true, true
@@ -60,8 +61,8 @@ def repeat_contacts(complaints: DataFrame, within_hours: int = 168) -> DataFrame
         .where("at IS NOT NULL")
     )
     request = "IF(is_resolution, NULL, at)"
-    seen = Timeline(["customer_id", "category"], "at", ["is_resolution"]).scan(
-        events, last_before={"previous": request}, first_after={"next": request}
+    seen = Timeline(["customer_id", "category"], "at", ["is_resolution", "lot"]).scan(
+        events, previous=LastBefore(request), next=FirstAfter(request)
     )
     return (
         seen.where("decides")
@@ -97,7 +98,7 @@ def handoffs(complaints: DataFrame) -> DataFrame:
     ).dropna()
     timeline = Timeline(["customer_id", "category"], "request_date", ["channel", "complaint_id"])
     return (
-        timeline.with_next(steps, "to_agent", "agent_id")
+        timeline.scan(steps, to_agent=FirstAfter("agent_id"))
         .where("to_agent <> agent_id")
         .groupBy(F.expr("agent_id AS from_agent"), "to_agent")
         .agg(F.expr("count(1) AS handoffs"))
@@ -112,9 +113,11 @@ def handoff_rank(complaints: DataFrame, damping: float = 0.85) -> DataFrame:
     """
     edges = checkpointed(handoffs(complaints))
     agents = checkpointed(
-        edges.selectExpr("stack(2, to_agent, handoffs, 0L, from_agent, 0L, handoffs) AS (id, i, o)")
-        .groupBy(F.expr("id AS unknown"))
-        .agg(F.expr("sum(i) AS handoffs_in"), F.expr("sum(o) AS handoffs_out"))
+        edges.selectExpr(
+            "stack(2, to_agent, handoffs, 0L, from_agent, 0L, handoffs) AS (unknown, taken, given)"
+        )
+        .groupBy("unknown")
+        .agg(F.expr("sum(taken) AS handoffs_in"), F.expr("sum(given) AS handoffs_out"))
     )
     couplings = edges.join(agents, F.expr("from_agent = unknown")).selectExpr(
         "to_agent AS unknown",
@@ -141,11 +144,15 @@ def adjusted_speed(complaints: DataFrame, penalty: float = 10.0) -> DataFrame:
         .where("resolution_hours >= 0")
         .groupBy("agent_id", "category")
         .agg(F.expr("count(1) AS n"), F.expr("sum(log1p(resolution_hours)) AS total"))
-        .selectExpr("concat('a', agent_id) AS a", "concat('c', category) AS c", "* EXCEPT (category)")
     )
     mean = cells.selectExpr("sum(total) / sum(n)").first()[0]
+    # Each cell enters two equations: that of its agent's effect and that of its category's.
+    agent, category = "concat('agent ', agent_id)", "concat('category ', category)"
     sides = cells.selectExpr(
-        "stack(2, a, c, agent_id, c, a, BIGINT(NULL)) AS (unknown, other, agent_id)", "n", "total"
+        f"""stack(2, {agent}, {category}, agent_id,
+                     {category}, {agent}, BIGINT(NULL)) AS (unknown, other, agent_id)""",
+        "n",
+        "total",
     )
     effects = sides.groupBy("unknown", "agent_id").agg(
         F.expr("sum(n) AS complaints"),

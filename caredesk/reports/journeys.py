@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caredesk.feeds import CALLS
 from caredesk.functions.times import elapsed_seconds, slot_number
 from caredesk.models.current import CHANNEL_BIT, read_complaints
-from caredesk.operators.timeline import Timeline
+from caredesk.operators.timeline import CountBefore, FirstAfter, LastBefore, Timeline
 
 QUIET_SPELL = timedelta(hours=72)
 
@@ -57,7 +57,7 @@ def transitions(complaints: DataFrame) -> DataFrame:
     )
     timeline = Timeline(["customer_id"], "request_date", ["channel", "complaint_id"])
     moves = (
-        timeline.with_next(contacts, "next", "struct(channel, request_date)")
+        timeline.scan(contacts, next=FirstAfter("struct(channel, request_date)"))
         .select(
             "customer_id",
             F.expr("channel AS from_channel"),
@@ -104,9 +104,9 @@ def calls_while_open(complaints: DataFrame) -> DataFrame:
     call = "IF(is_call, at, NULL)"
     counted = Timeline(["customer_id"], "at", ["is_call", "written"]).scan(
         events,
-        last_before={"previous_call": call},
-        first_after={"next_call": call},
-        count_so_far={"calls_before": call},
+        previous_call=LastBefore(call),
+        next_call=FirstAfter(call),
+        calls_before=CountBefore(call),
     )
     return (
         counted.where("NOT is_call")

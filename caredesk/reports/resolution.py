@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caredesk.defaults import AS_OF, RESOLUTION_TARGET_HOURS
 from caredesk.feeds import CHANNELS
+from caredesk.functions.times import hours_crossed
 from caredesk.models.current import read_complaints
 from caredesk.operators.calendar import fill_calendar
 
@@ -48,6 +49,28 @@ def hour_percentiles(complaints: DataFrame) -> DataFrame:
     )
 
 
+def resolved_by_hour(complaints: DataFrame, as_of: date) -> DataFrame:
+    """The Kaplan-Meier estimate of each channel's share resolved within so many hours.
+
+    Means and percentiles see only resolved complaints, and so flatter a desk with a backlog. Here
+    a complaint that is open at the start of the as-of day counts as waiting for as long as it has.
+    There is one row for each number of hours at which some complaint was resolved.
+    """
+    cutoff = f"TIMESTAMP_NTZ'{as_of}'"
+    by_hours = Window.partitionBy("channel").orderBy("hours")
+    return (
+        complaints.where(f"request_date < {cutoff}")
+        .where("NOT resolved OR resolution_date >= request_date")
+        .withColumn("hours", hours_crossed("request_date", f"least(resolution_date, {cutoff})"))
+        .groupBy("channel", "hours")
+        .agg(F.expr("count(1) AS leaving"), F.expr(f"count_if(resolution_date < {cutoff}) AS done"))
+        .withColumn("waiting", F.sum("leaving").over(by_hours.orderBy(F.desc("hours"))))
+        .withColumn("still_open", F.product(F.expr("1 - done / waiting")).over(by_hours))
+        .where("done > 0")
+        .selectExpr("channel", "hours", "waiting", "done AS resolved", "1 - still_open AS share")
+    )
+
+
 def backlog(complaints: DataFrame) -> DataFrame:
     """Per channel and day, the complaints opened, closed, and still open at its end.
 
@@ -92,6 +115,11 @@ def resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hour_percentiles(read_complaints(spark, data_dir))
 
 
+def resolution_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Estimate the share resolved within each number of hours, allowing for open complaints."""
+    return resolved_by_hour(read_complaints(spark, data_dir), as_of)
+
+
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track per channel how many complaints were opened, closed and left open each day."""
     return backlog(read_complaints(spark, data_dir))

@@ -22,7 +22,7 @@ TRACKED_CALLERS = 10_000
 def daily_customer_sketches(delivered: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the complaining customers per request day and channel."""
     return (
-        delivered.where("request_date IS NOT NULL AND customer_id IS NOT NULL")
+        delivered.where("customer_id IS NOT NULL")
         .groupBy(F.expr("DATE(request_date) AS request_day"), "channel")
         .agg(F.expr(f"hll_sketch_agg(xxhash64(customer_id), {SKETCH_BITS}) AS customers"))
     )
@@ -31,7 +31,8 @@ def daily_customer_sketches(delivered: DataFrame) -> DataFrame:
 def monthly_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers per month and channel, over `all` channels, and over all months."""
     return (
-        sketches.withColumn("request_month", month_start("request_day"))
+        sketches.where("request_day IS NOT NULL")
+        .withColumn("request_month", month_start("request_day"))
         .cube("request_month", "channel")
         .agg(F.expr("hll_sketch_estimate(hll_union_agg(customers)) AS approx_customers"))
         .fillna("all", ["channel"])

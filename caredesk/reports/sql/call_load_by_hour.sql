@@ -6,7 +6,8 @@ WITH calls AS (
     FROM current_complaints
     WHERE channel = 'call_center'
 )
-SELECT CAST(slot // 24 + 1 AS INT) AS day_of_week, CAST(slot - slot // 24 * 24 AS INT) AS hour_of_day,
+SELECT CAST(slot // 24 + 1 AS INT) AS day_of_week,
+       CAST(slot - slot // 24 * 24 AS INT) AS hour_of_day,
        count(complaint_id) AS calls, count(seconds) AS timed_calls, avg(seconds) AS avg_seconds
 FROM range(168) AS week(slot) LEFT JOIN calls USING (slot)
 GROUP BY slot

@@ -1,6 +1,7 @@
 WITH spans AS (
     SELECT channel, CAST(request_date AS DATE) AS opens,
-           CAST(if(resolution_date < request_date, request_date, resolution_date) AS DATE) AS closes,
+           CAST(if(resolution_date < request_date, request_date, resolution_date) AS DATE)
+               AS closes,
            greatest(opens, closes) AS last_day
     FROM current_complaints
     WHERE request_date IS NOT NULL

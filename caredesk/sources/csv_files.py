@@ -188,9 +188,10 @@ def _fields(record: str) -> str:
     """The unquoted fields of one record. Most records have no quote and need only a split."""
     raw_fields = f"regexp_extract_all(concat({record}, ','), r'{_FIELD}', 1)"
     inside_quotes = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    is_quoted = """startswith(field, '"') AND endswith(field, '"')"""
     return f"""IF(
         contains({record}, '"'),
-        transform({raw_fields}, field -> IF(startswith(field, '"'), {inside_quotes}, field)),
+        transform({raw_fields}, field -> IF({is_quoted}, {inside_quotes}, field)),
         split({record}, ','))"""
 
 

@@ -30,6 +30,13 @@ class Location:
         """Create an empty file, which must not exist yet."""
         self._file_system.create(self._path, False).close()
 
+    def make_temporary_folder(self) -> None:
+        """Create a folder, which must not exist yet, and remove it when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.qualified())
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""

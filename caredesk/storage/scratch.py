@@ -31,8 +31,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_table(spark: SparkSession, purpose: str, schema: str | None = None) -> Table:
-    """An empty table inside the shared folder."""
-    return Table(spark, scratch_folder(spark, purpose), schema)
+    """An empty table inside the shared folder, which lasts as long as the application."""
+    folder = scratch_folder(spark, purpose)
+    Location(spark, folder).make_temporary_folder()
+    return Table(spark, folder, schema)
 
 
 def materialized(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from caredesk.storage.files import Location
 from caredesk.storage.scratch import scratch_folder
 from caredesk.storage.table import Draft, KeyedTable, Table
 
+_CATALOG_LOCK = threading.Lock()
+
 
 class Warehouse:
     """Tables at `<root>/<layer>/<name>`, known to Spark SQL as `<layer>.<name>`.
@@ -21,7 +23,6 @@ class Warehouse:
         self.root = Location(spark, root).qualified()
         self._namespace_prefix = namespace_prefix
         self._tables: dict[str, Table] = {}
-        self._catalog_lock = threading.Lock()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
@@ -74,7 +75,7 @@ class Warehouse:
 
     def _point_catalog_at(self, layer: str, name: str, folder: str, stored: DataFrame) -> None:
         spark, catalog_name = self.spark, self.catalog_name(layer, name)
-        with self._catalog_lock:
+        with _CATALOG_LOCK:
             if spark.catalog.tableExists(catalog_name):
                 # Dropping an external table forgets its name and leaves its files alone.
                 if spark.catalog.getTable(catalog_name).tableType != "EXTERNAL":

@@ -8,7 +8,7 @@ from caredesk.feeds import CALLS, COMPLAINT_FEEDS, SOCIAL, WRITTEN_FEEDS
 from caredesk.functions.times import time_literal
 from caredesk.models import gold
 from caredesk.models.current import COMPLAINT_KEY, current_complaints, deliveries
-from caredesk.operators.timeline import Timeline
+from caredesk.operators.timeline import FirstAfter, Timeline
 from caredesk.sources.tables import stream_feeds
 from caredesk.storage.table import KeyedTable, Table
 from caredesk.storage.warehouse import Warehouse
@@ -144,8 +144,8 @@ def _first_calls(contacts: DataFrame) -> DataFrame:
     """Each post's next call, where that comes within 24 hours."""
     events = contacts.withColumn("is_call", F.isnull("post_id"))
     return (
-        Timeline(["customer_id"], "at", ["is_call"])
-        .scan(events, first_after={"first_call_at": "IF(is_call, at, NULL)"})
+        Timeline(["customer_id"], "at", ["is_call", "post_id"])
+        .scan(events, first_call_at=FirstAfter("IF(is_call, at, NULL)"))
         .where("NOT is_call AND first_call_at <= at + INTERVAL 24 HOURS")
         .selectExpr("post_id AS complaint_id", "customer_id", "at AS posted_at", "first_call_at")
         .distinct()

@@ -16,7 +16,8 @@ def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_writes_nothing(
     spark, odd_dir, warehouse
 ):
     table = merge.complaints_table(warehouse)
-    first, second = merge.split_by_load_time(read_deliveries(spark, odd_dir), merge.BATCH_STARTS[1:])
+    delivered = read_deliveries(spark, odd_dir)
+    first, second = merge.split_by_load_time(delivered, merge.BATCH_STARTS[1:])
     merge.merge_complaints(table, first, 1)
     stored = table.read().collect()
     failing = second.withColumn("customer_id", F.expr("STRING(raise_error('lost'))"))

@@ -13,7 +13,7 @@ from caredesk.operators import linear
 from caredesk.operators.components import connected_components
 from caredesk.operators.lookup import fits_broadcast, hot_keys, lookup
 from caredesk.operators.similarity import near_texts
-from caredesk.operators.timeline import SLICE_SETTING, Timeline
+from caredesk.operators.timeline import CountBefore, FirstAfter, LastBefore, Timeline
 from caredesk.operators.versions import greatest_per_key, label_all_but_first
 from caredesk.session import local_frame
 from tests.support import assert_rows
@@ -29,10 +29,11 @@ def skewed(spark):
 @pytest.fixture
 def events(spark):
     invent = random.Random(1)
+    times = [datetime(1969, 12, 31) + timedelta(hours=hours) for hours in range(48)]
     rows = [
         (
-            invent.choice(["big", "big", "small", None]),
-            datetime(1969, 12, 31, 12) + timedelta(minutes=30 * invent.randrange(60)),
+            invent.choice(["big", "big", f"small {number // 10}", None]),
+            invent.choice([*times, datetime.min, datetime.max, None]),
             number,
             invent.choice([number, None, None, None]),
         )
@@ -73,33 +74,38 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed, no_broadcasts, c
     assert max(task_sizes.values()) < 30_000 / 4
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7200, 10**9])
-def test_timeline_equals_plain_windows(events, configure, slice_seconds):
-    configure(SLICE_SETTING, slice_seconds)
-    timeline = Timeline(["key"], "at", ["id"])
-    sliced = timeline.scan(
-        timeline.with_previous(timeline.with_next(events, "next", "value"), "previous", "value"),
-        last_before={"before": "value"},
-        first_after={"after": "value"},
-        count_so_far={"so_far": "value"},
+@pytest.mark.parametrize("tasks", [1, 5, 40])
+def test_timeline_equals_plain_windows_however_often_it_is_cut(events, configure, tasks):
+    configure("spark.sql.shuffle.partitions", tasks)
+    sliced = Timeline(["key"], "at", ["id"]).scan(
+        events,
+        before=LastBefore("value"),
+        previous_id=LastBefore("id"),
+        after=FirstAfter("value"),
+        next_id=FirstAfter("id"),
+        so_far=CountBefore("value"),
     )
-    whole = "PARTITION BY key ORDER BY at, id"
+    whole = "PARTITION BY key ORDER BY at NULLS LAST, id"
+    earlier = f"{whole} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     plain = events.selectExpr(
         "*",
-        f"lead(value) OVER ({whole})",
-        f"lag(value) OVER ({whole})",
-        f"last(value, true) OVER ({whole} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        f"last(value, true) OVER ({earlier})",
+        f"lag(id) OVER ({whole})",
         f"first(value, true) OVER ({whole} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)",
-        f"count(value) OVER ({whole})",
+        f"lead(id) OVER ({whole})",
+        f"count(value) OVER ({earlier})",
     )
     assert_rows(sliced, plain.collect())
 
 
-def test_rows_without_a_time_come_last(spark):
-    rows = [("k", datetime(9999, 12, 31), 1, "x"), ("k", None, 2, None), ("k", None, 3, None)]
-    events = local_frame(spark, rows, "key string, at timestamp_ntz, id int, value string")
-    seen = Timeline(["key"], "at", ["id"]).scan(events, last_before={"before": "value"})
-    assert_rows(seen.select("id", "before"), [(1, None), (2, "x"), (3, "x")])
+def test_timeline_spreads_one_key_at_one_instant(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    burst = spark.range(30_000).selectExpr("'big' AS key", "TIMESTAMP_NTZ'2025-11-20' AS at", "id")
+    counted = Timeline(["key"], "at", ["id"]).scan(burst, earlier=CountBefore("id"))
+    tasks = counted.groupBy(F.spark_partition_id()).agg(F.expr("count_if(earlier = id)"))
+    right_rows = dict(tasks.collect()).values()
+    assert sum(right_rows) == 30_000
+    assert max(right_rows) < 30_000 / 4
 
 
 def test_components_of_long_chains_stars_and_cycles(spark):

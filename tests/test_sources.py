@@ -16,7 +16,7 @@ from tests.support import write_objects
 
 CSV_CASES = {
     "plain.csv": ("a,b\n1,2\n1,2", [{"a": "1", "b": "2"}] * 2),
-    "sub folder/plain.csv": ("b,a,more\r\n007, x ,\\\r\n", [{"a": " x ", "b": "007", "more": "\\"}]),
+    "a b/plain.csv": ("b,a,more\r\n007, x ,\\\r\n", [{"a": " x ", "b": "007", "more": "\\"}]),
     "day+night 100%25 [1].txt": ("\ufeff\n,a\n\n\r\n0,é\n", [{"Unnamed: 0": "0", "a": "é"}]),
     "quoted.csv": (
         '"a","b"\n"x,\r\n\n""y""","\\"\n"""",z\n',
@@ -60,8 +60,8 @@ JSON_CASES = {
 @pytest.fixture
 def objects_of(spark, tmp_path):
     def store(bodies: dict):
-        root = write_objects(tmp_path / "a b+c", {f"in/{key}": body for key, body in bodies.items()})
-        return FolderBucket(spark, root).under("in/")
+        write_objects(tmp_path / "a b+c" / "in", bodies)
+        return FolderBucket(spark, str(tmp_path / "a b+c")).under("in/")
 
     return store
 
