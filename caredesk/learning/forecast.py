@@ -1,7 +1,7 @@
 """A forecast of daily complaints per channel: a weekday profile times a linear trend.
 
-The profile is the median of each weekday over recent weeks, which neither outages nor stray
-early dates disturb. The trend is fitted to the ordinary days only.
+Both are learned from the ordinary days of recent weeks. Stray early dates lie before those weeks,
+and a day far above its weekday's median is taken for an outage and left out.
 """
 
 from datetime import date, timedelta
@@ -19,7 +19,7 @@ FORECAST_FROM = date(2025, 11, 16)
 HORIZON_DAYS = 14
 HISTORY_DAYS = 84
 MIN_DAYS_FOR_TREND = 21
-OUTAGE_RATIO = 1.5
+OUTAGE_RATIO = 1.3
 
 
 def forecast(counts: DataFrame, first_day: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -33,19 +33,21 @@ def forecast(counts: DataFrame, first_day: date, horizon_days: int = HORIZON_DAY
     channel = Window.partitionBy("channel")
     weekday = Window.partitionBy("channel", F.weekday("request_day"))
     has_begun = F.count("complaints").over(channel.orderBy("day")) > 0
+    median = F.median("known").over(weekday)
+    # The root term allows for the chance variation of small counts.
+    is_ordinary = F.col("known") <= OUTAGE_RATIO * median + 2 * F.sqrt(median + 1)
+    mean = F.avg("ordinary")
     profiled = (
         calendar.join(counts, ["channel", "request_day"], "left")
         .withColumn("actual", F.expr("coalesce(complaints, 0)"))
         .withColumn("known", F.when(has_begun & F.expr("day < 0"), F.col("actual")))
-        .withColumn("usual", F.coalesce(*(F.median("known").over(w) for w in (weekday, channel))))
-        .withColumn(
-            "ratio", F.expr(f"IF(known <= {OUTAGE_RATIO} * usual, try_divide(known, usual), NULL)")
-        )
+        .withColumn("ordinary", F.when(is_ordinary, F.col("known")))
+        .withColumn("usual", F.coalesce(mean.over(weekday), mean.over(channel)))
+        .withColumn("ratio", F.try_divide("ordinary", "usual"))
     )
-    line = F.regr_intercept("ratio", "day").over(channel) + F.col("day") * F.regr_slope(
-        "ratio", "day"
-    ).over(channel)
-    trend = F.when(F.count("ratio").over(channel) >= MIN_DAYS_FOR_TREND, line).otherwise(1.0)
+    level, slope = (fit("ratio", "day").over(channel) for fit in (F.regr_intercept, F.regr_slope))
+    has_trend = F.count("ratio").over(channel) >= MIN_DAYS_FOR_TREND
+    trend = F.when(has_trend, level + slope * F.col("day")).otherwise(1.0)
     return (
         profiled.withColumn("trend", trend)
         .where("day >= 0")

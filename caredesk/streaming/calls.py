@@ -21,7 +21,7 @@ from caredesk.sources.tables import stream_table
 from caredesk.storage.scratch import materialized
 from caredesk.storage.table import Table
 from caredesk.storage.warehouse import Warehouse
-from caredesk.streaming.runner import LAYER, start_stream
+from caredesk.streaming.runner import LAYER, start_stream, state_on_disk
 
 SURGE_STEP = timedelta(minutes=15)
 SURGE_STEPS_PER_WINDOW = 4
@@ -94,7 +94,8 @@ def start_distinct_calls(
     )
     table = distinct_calls_table(warehouse)
     new = sightings.where("is_new")
-    return start_stream(warehouse, "distinct_calls", new, table.append, "update", every)
+    with state_on_disk(warehouse.spark):
+        return start_stream(warehouse, "distinct_calls", new, table.append, "update", every)
 
 
 def start_surge_alerts(

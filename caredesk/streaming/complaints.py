@@ -12,7 +12,7 @@ from caredesk.operators.timeline import FirstAfter, Timeline
 from caredesk.sources.tables import stream_feeds
 from caredesk.storage.table import KeyedTable, Table
 from caredesk.storage.warehouse import Warehouse
-from caredesk.streaming.runner import LAYER, start_stream
+from caredesk.streaming.runner import LAYER, start_stream, state_on_disk
 
 
 def daily_report_table(warehouse: Warehouse) -> Table:
@@ -61,7 +61,8 @@ def start_open_cases(
     def write(batch: DataFrame, label: str) -> None:
         table.upsert(batch, label, remove=F.col("resolved"))
 
-    return start_stream(warehouse, "open_cases", cases, write, "update", every)
+    with state_on_disk(warehouse.spark):
+        return start_stream(warehouse, "open_cases", cases, write, "update", every)
 
 
 def start_escalations(

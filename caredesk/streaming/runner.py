@@ -1,14 +1,18 @@
 """Start a stream that writes to the warehouse and can be stopped and restarted at any point."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caredesk.storage.warehouse import Warehouse
 
 LAYER = "live"
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -39,3 +43,19 @@ def start_stream(
         .foreachBatch(write_batch)
         .start()
     )
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started inside RocksDB for their state, unless the session names a store.
+
+    Spark's default store lives on the heap, which cannot hold an entry for every complaint.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
