@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -97,9 +97,11 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> int:
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one of the ready-made reports, audits, streams or models."""
     query = QUERIES[args.name]
-    given = {"warehouse": args.warehouse, "as_of": args.as_of}
     accepted = inspect.signature(query).parameters
-    rows = query(spark, args.data, **{k: v for k, v in given.items() if v and k in accepted})
+    options = dict(_parse_option(option, accepted) for option in args.option)
+    if "warehouse" in accepted:
+        options["warehouse"] = args.warehouse
+    rows = query(spark, args.data, **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -107,6 +109,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _parse_option(option: str, accepted: Mapping[str, inspect.Parameter]) -> tuple[str, object]:
+    """Read `name=value` as the type of the default that it replaces."""
+    name, _, text = option.partition("=")
+    parsers = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, str: str}
+    settable = {n: type(p.default) for n, p in accepted.items() if type(p.default) in parsers}
+    if name not in settable:
+        raise SystemExit(f"Unknown option {name}. This query has: {', '.join(settable) or 'none'}")
+    return name, parsers[settable[name]](text)
+
+
 def _finish(spark: SparkSession, report: RunReport) -> int:
     report.to_frame(spark).show(truncate=False)
     if report.rejected_objects is not None:
@@ -157,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.epilog = "\n".join(f"{n}\n    {q.__doc__.splitlines()[0]}" for n, q in QUERIES.items())
     querying.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
     querying.add_argument("--data", required=True, help="a data folder or a warehouse to read")
-    querying.add_argument("--as-of", type=date.fromisoformat)
+    querying.add_argument("--option", action="append", default=[], help="such as as_of=2026-01-31")
     querying.add_argument("--output", help="a new folder for the whole result as Parquet")
     for sub in (previewing, querying):
         sub.add_argument("--limit", type=int, default=10, help="rows to show")

@@ -71,19 +71,15 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     placed = materialized(placed.drop("email", "person"))
 
     merged = connected_components(placed.selectExpr("email_hub AS a", "person_hub AS b"))
-    members = placed.selectExpr("customer_id", "least(customer_id, email_hub, person_hub) AS node")
-    nodes = (
-        members.groupBy("node")
-        .agg(F.expr("count(1) AS members"))
-        .join(merged, "node", "left")
-        .selectExpr("node", "members", "coalesce(component, node) AS cluster_id")
+    nodes = placed.selectExpr("customer_id", "least(customer_id, email_hub, person_hub) AS node")
+    members = materialized(
+        lookup(nodes, merged, "node", _SPREAD_BY).selectExpr(
+            "customer_id", "coalesce(component, node) AS cluster_id"
+        )
     )
-    sizes = nodes.groupBy("cluster_id").agg(F.expr("sum(members) AS cluster_size"))
-    clustered = nodes.join(sizes.where("cluster_size > 1"), "cluster_id")
-    return lookup(members, clustered, "node", _SPREAD_BY).selectExpr(
-        "customer_id",
-        "coalesce(cluster_id, customer_id) AS cluster_id",
-        "coalesce(cluster_size, 1) AS cluster_size",
+    sizes = members.groupBy("cluster_id").count().where("count > 1")
+    return lookup(members, sizes, "cluster_id", _SPREAD_BY).selectExpr(
+        "customer_id", "cluster_id", "coalesce(count, 1) AS cluster_size"
     )
 
 

@@ -52,12 +52,11 @@ def variant_text(document: str, key: str) -> Column:
 def json_type(value: str) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
     return F.expr(f"""
-        CASE left(to_json({value}), 1)
-            WHEN '"' THEN 'string'
-            WHEN '{{' THEN 'object'
-            WHEN '[' THEN 'array'
-            WHEN 't' THEN 'boolean'
-            WHEN 'f' THEN 'boolean'
-            WHEN 'n' THEN 'null'
+        CASE substring_index(schema_of_variant({value}), '<', 1)
+            WHEN 'STRING' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'VOID' THEN 'null'
+            WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object'
             ELSE 'number'
         END""")

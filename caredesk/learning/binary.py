@@ -6,22 +6,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+RIDGE_PENALTY = 10.0
 UNINFORMED_PROBABILITY = 0.5
 PROBABILITY_DIGITS = 6
 SCORE_BINS = 10_000
 
 
-def fit_probability(
-    examples: DataFrame, featurizer: Transformer, penalty: float
-) -> PipelineModel | None:
+def fit_probability(examples: DataFrame, featurizer: Transformer) -> PipelineModel | None:
     """Fit a logistic regression on the featurizer's output; None without both outcomes.
 
-    Each example stands for as many as its `weight` says.
+    Each example stands for as many as its `weight` says. Features are taken to be of like scale,
+    and the penalty does not grow with the examples, so it mostly holds back rarely seen features.
     """
-    if not examples.selectExpr("min(outcome) < max(outcome)").first()[0]:
+    has_both, weight = examples.selectExpr("min(outcome) < max(outcome)", "sum(weight)").first()
+    if not has_both:
         return None
     regression = LogisticRegression(
-        labelCol="outcome", weightCol="weight", regParam=penalty, maxIter=50, tol=1e-5
+        labelCol="outcome",
+        weightCol="weight",
+        regParam=RIDGE_PENALTY / weight,
+        standardization=False,
+        maxIter=30,
+        tol=1e-5,
     )
     return PipelineModel([featurizer, regression.fit(featurizer.transform(examples))])
 

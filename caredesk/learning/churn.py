@@ -33,6 +33,7 @@ FEATURES = {
     "is_adult": "age_segment = 'Adult'",
     "is_middle_aged": "age_segment = 'Middle-Aged'",
     "is_new": "tenure_segment = 'New'",
+    "in_first_year": "(days_since_signup < 365) IS TRUE",
     "is_regular": "tenure_segment = 'Regular'",
 }
 
@@ -68,7 +69,7 @@ def train_churn(
     outcomes = labels.selectExpr("customer_id", "holdout", "DOUBLE(churned = 1) AS outcome")
     examples = features.join(outcomes, "customer_id").withColumn("weight", F.lit(1.0))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = fit_probability(examples.where("NOT holdout"), assembler, penalty=0.01)
+    model = fit_probability(examples.where("NOT holdout"), assembler)
     if model:
         model = save_model(warehouse, MODEL, model)
     held_out = with_probability(model, examples.where("holdout"), "churn_probability")

@@ -51,7 +51,7 @@ def train_lateness(warehouse: Warehouse, examples: DataFrame) -> PipelineModel |
         numFeatures=HASH_BUCKETS,
         outputCol="features",
     )
-    model = fit_probability(merged, hasher, penalty=0.02)
+    model = fit_probability(merged, hasher)
     if model:
         model = save_model(warehouse, MODEL, model)
     return model

@@ -8,7 +8,8 @@ to their minimum, never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caredesk.storage.scratch import checkpointed
+from caredesk.operators.lookup import lookup
+from caredesk.storage.scratch import materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,27 +17,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns `(node, component)` for every node but the smallest of each component.
     """
-    links = checkpointed(
+    links = materialized(
         edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
     )
     while not _forms_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = materialized(_small_star(materialized(_large_star(links))))
     return links.selectExpr("high AS node", "low AS component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Reattach each node's larger neighbours to its smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    return links.join(smallest.withColumnRenamed("high", "low"), "low", "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low"
-    )
+    reattached = lookup(links, smallest.toDF("low", "lowest"), "low", spread_by=["high"])
+    return reattached.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Reattach each node, and its smaller neighbours, to its smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     return (
-        links.join(smallest, "high")
+        lookup(links, smallest, "high", spread_by=["low"])
         .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )

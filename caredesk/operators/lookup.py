@@ -17,13 +17,13 @@ def lookup(
 ) -> DataFrame:
     """Join like `rows.join(dimension, key, how)`, for inner, left, semi and anti joins.
 
-    A dimension within the session's broadcast limit is broadcast. Beyond it both sides are
+    Spark broadcasts a dimension within the session's size limit. Beyond it both sides are
     shuffled: the rows of a hot or null key are spread over all tasks by a hash of `spread_by`,
     and only the hot keys' dimension rows are copied to meet them. Finding the hot keys reads
     the key column once more, so `rows` should come straight from stored tables.
     """
     if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, how)
+        return rows.join(dimension, key, how)
     is_hot = F.col(key).isin(hot_keys(rows, key))
     # More salts than tasks, because two salts can hash to the same task.
     salts = 4 * shuffle_tasks(rows.sparkSession)

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from caredesk.functions.times import epoch_micros
 from caredesk.session import shuffle_tasks
-from caredesk.storage.scratch import scratch_table
+from caredesk.storage.scratch import measured
 
 CUTS_PER_TASK = 16
 MIN_CUTS_PER_KEY = 3
@@ -103,24 +103,23 @@ class Timeline:
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
         # The rows are read three times: for the cuts, the surroundings and the result.
-        table = scratch_table(rows.sparkSession, "timeline")
-        written = table.draft(rows)
-        stored = table.read_writes([written]).withColumn("_position", self._position())
-        cuts = _sample_cuts(stored, written.row_count)
-        sliced = stored.withColumn("_slice", _slice_number(stored, cuts))
+        stored, found = measured(rows)
+        placed = stored.withColumn("_position", self._position())
+        cuts = _sample_cuts(placed, found["row_count"])
+        sliced = placed.withColumn("_slice", _slice_number(placed, cuts))
 
         order = ", ".join([f"{self.time} NULLS LAST", *self.tie_break])
         in_slice = f"PARTITION BY {', '.join(self.keys)}, _slice ORDER BY {order}"
-        measured = sliced.selectExpr(
+        inside = sliced.selectExpr(
             *rows.columns,
             self._slice_id(),
             *(f"{measure.over_rows(in_slice)} AS {name}" for name, measure in measures.items()),
         )
         if not cuts:
-            return measured.drop("_slice_id")
+            return inside.drop("_slice_id")
         # The surroundings hold at most two rows per cut, however large the input is.
         surroundings = F.broadcast(self._surroundings(sliced.where(_is_cut(cuts)), measures))
-        return measured.join(surroundings, "_slice_id", "left").selectExpr(
+        return inside.join(surroundings, "_slice_id", "left").selectExpr(
             *rows.columns,
             *(f"{m.combined(name, f'_outside_{name}')} AS {name}" for name, m in measures.items()),
         )
@@ -159,7 +158,8 @@ def _sample_cuts(rows: DataFrame, row_count: int) -> list[dict]:
 
 
 def _is_cut(cuts: list[dict]) -> Column:
-    return F.col("_position.key_hash").isin(list({cut["key_hash"] for cut in cuts}))
+    hashes = ", ".join(sorted({str(cut["key_hash"]) for cut in cuts}))
+    return F.expr(f"_position.key_hash IN ({hashes})" if cuts else "false")
 
 
 def _slice_number(rows: DataFrame, cuts: list[dict]) -> Column:

@@ -23,7 +23,7 @@ from caredesk.sources.database import Database, ExportedDatabase
 from caredesk.sources.entries import EMPTY, LANDED, REJECTED, object_outcomes
 from caredesk.sources.files import read_files
 from caredesk.storage.files import Location
-from caredesk.storage.scratch import checkpointed
+from caredesk.storage.scratch import measured
 from caredesk.storage.table import Draft, Mode, Table
 from caredesk.storage.warehouse import Warehouse
 
@@ -100,9 +100,7 @@ def ingest_files(warehouse: Warehouse, bucket: Bucket, feed: Feed, run_time: dat
 
 def ingest_roster(warehouse: Warehouse, bucket: Bucket, run_time: datetime) -> Landing:
     """Land the export of the agent sheet. Raises `RosterError` if it is missing or malformed."""
-    export = bucket.under(AGENTS.prefix).select(
-        lambda objects: objects.where(F.col("object_key") == ROSTER_KEY)
-    )
+    export = bucket.under(AGENTS.prefix).where(F.col("object_key") == ROSTER_KEY)
     table = landing_table(warehouse, AGENTS, run_time)
     draft = _draft(table, AGENTS, read_files(export, AGENTS), run_time)
     if draft.row_count == 0:
@@ -129,12 +127,14 @@ def ingest_new_files(warehouse: Warehouse, bucket: Bucket, feed: Feed, run_time:
     objects = bucket.under(feed.prefix)
     handled = handled_objects(warehouse, feed).selectExpr("source_object AS object_key")
     listing = objects.whole.select("object_key", "modified_at")
-    new = checkpointed(listing.join(handled, "object_key", "left_anti"))
-    count, oldest = new.selectExpr("count(1)", "min(unix_micros(modified_at))").first()
-    if count == 0:
+    new, found = measured(
+        listing.join(handled, "object_key", "left_anti"),
+        oldest=F.expr("coalesce(min(unix_micros(modified_at)), 0)"),
+    )
+    if found["row_count"] == 0:
         return Tally()
-    recent = f"size_bytes = 0 OR modified_at >= timestamp_micros({oldest or 0})"
-    chosen = objects.select(lambda rows: rows.where(recent).join(new, "object_key", "left_semi"))
+    recent = objects.where(f"size_bytes = 0 OR modified_at >= timestamp_micros({found['oldest']})")
+    chosen = recent.among(new)
     return _land(warehouse, feed, read_files(chosen, feed), run_time, mode="append").tally()
 
 

@@ -41,19 +41,24 @@ def merge_complaints(table: KeyedTable, batch: DataFrame, batch_no: int) -> int:
     """Merge a batch of deliveries into the table and return how many complaints it changed.
 
     A batch's current version of a complaint is inserted, or wholly replaces the stored one.
-    `first_batch` remembers which batch inserted it and `changes` how many altered it since, so
-    merging the same batch again writes nothing.
+    `first_batch` inserted it, `changes` counts the batches that altered it since, and `last_batch`
+    was the latest of them. Merging any batch again writes nothing.
     """
-    incoming = current_complaints(batch).selectExpr("channel", "complaint_id", *COMPLAINT_VALUES)
+    incoming = current_complaints(batch).selectExpr(
+        "channel", "complaint_id", *COMPLAINT_VALUES, f"{batch_no:d} AS last_batch"
+    )
     if not table.exists():
-        return table.upsert(incoming.selectExpr("*", f"{batch_no} AS first_batch", "0L AS changes"))
+        return table.upsert(incoming.selectExpr("*", "last_batch AS first_batch", "0L AS changes"))
     values = f"struct({', '.join(COMPLAINT_VALUES)})"
-    stored = table.read().selectExpr(*COMPLAINT_KEY, f"{values} AS old", "first_batch", "changes")
-    changed = incoming.join(stored, list(COMPLAINT_KEY), "left").where(f"NOT (old <=> {values})")
+    stored = table.read().selectExpr(
+        *COMPLAINT_KEY, f"{values} AS old", "last_batch AS old_batch", "first_batch", "changes"
+    )
     return table.upsert(
-        changed.selectExpr(
+        incoming.join(stored, list(COMPLAINT_KEY), "left")
+        .where(f"old IS NULL OR (old <> {values} AND old_batch < last_batch)")
+        .selectExpr(
             *incoming.columns,
-            f"coalesce(first_batch, {batch_no}) AS first_batch",
+            "coalesce(first_batch, last_batch) AS first_batch",
             "coalesce(changes + 1, 0) AS changes",
         )
     )
@@ -126,7 +131,7 @@ def merge_complaint_loads(
         merge_complaints(table, batch, batch_no)
     if changed := merge_complaints(table, batches[-1], len(batches)):
         raise RuntimeError(f"Merging the last batch again changed {changed} complaints")
-    return table.read()
+    return table.read().drop("last_batch")
 
 
 def upsert_staged_customers(

@@ -18,7 +18,7 @@ from caredesk.quality.checks import CURATED_CHECKS
 from caredesk.session import concurrently, local_frame
 from caredesk.sources.stage import staged_columns
 from caredesk.sources.tables import FeedRows, read_feeds, read_table
-from caredesk.storage.scratch import materialized, scratch_table
+from caredesk.storage.scratch import materialized, measured
 from caredesk.storage.warehouse import Warehouse
 
 LAYER = "quarantine"
@@ -61,11 +61,9 @@ def clean_and_rebuild(
 
     def sort_out(feed: Feed) -> tuple[DataFrame, tuple]:
         counts = {name: F.expr(f"count_if(outcome = '{name}')") for name in OUTCOMES}
-        working = scratch_table(warehouse.spark, feed.raw_table)
-        draft = working.draft(with_outcomes(feeds[feed], feed), **counts)
-        judged = working.read_writes([draft])
+        judged, found = measured(with_outcomes(feeds[feed], feed), **counts)
         warehouse.replace(LAYER, feed.raw_table, judged.where(f"outcome <> '{KEPT}'"))
-        tally = (feed.raw_table, draft.row_count, *(draft.measures[name] for name in OUTCOMES))
+        tally = (feed.raw_table, *(found[name] for name in ("row_count", *OUTCOMES)))
         return judged.where(f"outcome = '{KEPT}'").drop("outcome"), tally
 
     results = concurrently(warehouse.spark, sort_out, feeds)

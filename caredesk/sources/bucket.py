@@ -3,15 +3,15 @@
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredesk.functions.times import epoch_micros
 from caredesk.operators.lookup import estimated_bytes
 from caredesk.session import local_frame
-from caredesk.storage.files import Location, literal_path
+from caredesk.storage.files import Location, listed_files, literal_path
 
 OBJECT_SCHEMA = "object_key string, modified_at timestamp, size_bytes bigint, body string"
 BYTES_PER_TASK = 32 * 1024 * 1024
@@ -26,7 +26,8 @@ class Objects:
     Attributes:
         whole: One row per object, with its content as `body`.
         lines: Where the store can read an object in parts, gives one row per `line`, in order,
-            along with the `block` of the object that it was read from.
+            along with the `block` of the object that it was read from. A join would upset that
+            order, so the lines may cover more objects than `whole` does.
         total_bytes: Comes with `lines`, and is at least the size of all objects together.
     """
 
@@ -34,10 +35,14 @@ class Objects:
     lines: Callable[[], DataFrame] | None = None
     total_bytes: int = 0
 
-    def select(self, choose: Callable[[DataFrame], DataFrame]) -> "Objects":
-        """Keep the objects that a filter on the three describing columns chooses."""
-        lines = self.lines and (lambda: choose(self.lines()))
-        return Objects(choose(self.whole), lines, self.total_bytes)
+    def where(self, condition: Column | str) -> "Objects":
+        """Keep the objects whose description meets a condition. The others are not opened."""
+        lines = self.lines and (lambda: self.lines().where(condition))
+        return replace(self, whole=self.whole.where(condition), lines=lines)
+
+    def among(self, keys: DataFrame) -> "Objects":
+        """Keep the objects whose `object_key` a table lists."""
+        return replace(self, whole=self.whole.join(keys, "object_key", "left_semi"))
 
     def can_split_any_above(self, size_bytes: int) -> bool:
         """Whether some object is larger than the size and can be read in parts."""
@@ -105,15 +110,9 @@ class FolderBucket(Bucket):
         )
 
     def _zero_byte_objects(self, files: DataFrame, filled: DataFrame) -> DataFrame:
-        """Spark lists files without content but leaves them out of every scan.
-
-        The listing stays inside the JVM; `DataFrame.inputFiles` would fetch it name by name.
-        """
-        jvm = self._spark._jvm
-        names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-        uris = self._spark._jsparkSession.createDataset(names, jvm.Encoders.STRING())
-        listed = DataFrame(uris, self._spark).selectExpr(
-            f"{self._key('value')} AS object_key",
+        """Spark lists files without content but leaves them out of every scan."""
+        listed = listed_files(files).selectExpr(
+            f"{self._key('uri')} AS object_key",
             "CAST(NULL AS TIMESTAMP) AS modified_at",
             "0L AS size_bytes",
             "'' AS body",

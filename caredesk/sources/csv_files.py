@@ -2,7 +2,7 @@
 
 Spark's CSV reader lays one header over all files by position, cannot tell a short record from a
 long one, and reads past a quote that never closes. So the objects are read as text and cut up
-with built-in string functions. Small objects are parsed whole. Large ones are read in blocks,
+with built-in string functions. Small objects are parsed whole. Large ones are read in chunks,
 so that a single huge export keeps many tasks busy.
 """
 
@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caredesk.operators.lookup import lookup
 from caredesk.sources.bucket import Objects
 from caredesk.sources.entries import NOT_TEXT, as_entries, object_texts
-from caredesk.storage.scratch import checkpointed
+from caredesk.storage.scratch import checkpointed, materialized
 
 SPLIT_ABOVE_BYTES = 16 * 1024 * 1024
+LINES_PER_CHUNK = 16_384
 
 # The ways in which exporting tools write a missing value.
 MISSING_VALUE_TOKENS = (
@@ -43,6 +45,10 @@ MISSING_VALUE_TOKENS = (
 # A record runs to the next line break outside quotes, and a field to the next comma outside them.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n|\z))++'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+# From inside a quoted field to the end of its record, or to the end of the text.
+_REST_OF_RECORD = r'^[^"]*+(?:"(?:[^"\n]++|"[^"]*+"?)*+\n?)?'
+
+_FINDINGS = ("is_text", "unclosed", "header", "widest")
 
 
 @dataclass(frozen=True)
@@ -63,121 +69,113 @@ def read_csv(
     """Read the objects into entries, matching fields to the header of their own file."""
     if objects.can_split_any_above(split_above):
         is_large = F.col("size_bytes") > split_above
-        small = _parse_whole(objects.whole.where(~is_large))
-        records = small.unionByName(_parse_in_blocks(objects.lines().where(is_large)))
+        small, large = objects.where(~is_large), objects.where(is_large)
+        tables = _parse_whole(small).unionByName(_parse_in_chunks(large))
     else:
-        records = _parse_whole(objects.whole)
+        tables = _parse_whole(objects)
+    records = (
+        tables.withColumn("reason", _rejection())
+        .where("opens_object OR reason IS NULL")
+        .selectExpr(
+            "object_key", "reason", "header", "explode_outer(IF(reason IS NULL, rows, NULL)) fields"
+        )
+    )
     return as_entries(records.withColumn("record", _keyed_fields(dialect)))
 
 
-def _parse_whole(objects: DataFrame) -> DataFrame:
-    """Give `(object_key, reason, header, fields)` for each record of objects that fit a task."""
-    tables = object_texts(objects).selectExpr(
-        "object_key",
-        "is_valid_utf8(text) AS is_text",
-        f"{_quote_count('text')} % 2 = 1 AS unclosed",
-        f"transform(regexp_extract_all(text, r'{_RECORD}', 0), line -> {_fields('line')}) AS rows",
+def _parse_whole(objects: Objects) -> DataFrame:
+    """Per object, its data `rows` and the `_FINDINGS` by which it is judged."""
+    return _tokenized(object_texts(objects.whole)).selectExpr(
+        "object_key", "true AS opens_object", "slice(rows, 2, size(rows)) AS rows", *_FINDINGS
     )
-    judged = tables.withColumns(
-        {
-            "header": F.expr(_header("get(rows, 0)")),
-            "widest": F.expr("array_max(transform(rows, fields -> size(fields)))"),
-        }
-    ).withColumn("reason", _rejection())
-    return judged.selectExpr(
+
+
+def _parse_in_chunks(objects: Objects) -> DataFrame:
+    """The same per chunk of an object, each with the findings on the object as a whole."""
+    tables = checkpointed(_tokenized(_aligned_to_records(_chunks(objects))))
+    in_object = "OVER (PARTITION BY object_key)"
+    # Blank chunks come last, so that the header is that of the first chunk with a record.
+    in_order = "OVER (PARTITION BY object_key ORDER BY records = 0, chunk)"
+    findings = tables.withColumn("records", F.size("rows")).selectExpr(
         "object_key",
-        "reason",
-        "header",
-        "explode_outer(IF(reason IS NULL, slice(rows, 2, size(rows)), NULL)) AS fields",
+        "chunk",
+        f"row_number() {in_order} = 1 AS has_header",
+        f"sum(records) {in_object} > 1 AS has_data",
+        f"bool_and(is_text) {in_object} AS is_text",
+        f"bool_or(unclosed) {in_object} AS unclosed",
+        f"first(header) {in_order} AS header",
+        f"max(widest) {in_object} AS widest",
+    )
+    return (
+        tables.drop(*_FINDINGS)
+        .join(findings, ["object_key", "chunk"])
+        .withColumn("rows", F.expr("IF(has_header, slice(rows, 2, size(rows)), rows)"))
+        .where(F.expr("size(rows) > 0 OR has_header AND NOT has_data") | _rejection().isNotNull())
+        .selectExpr("object_key", "has_header AS opens_object", "rows", *_FINDINGS)
     )
 
 
-def _parse_in_blocks(lines: DataFrame) -> DataFrame:
-    """Give the same as `_parse_whole` from lines, never holding more than a block in one task."""
-    in_object = Window.partitionBy("object_key")
-    blocks = checkpointed(
-        lines.groupBy("object_key", "block")
-        .agg(
-            F.expr(f"sum({_quote_count('line')}) AS quotes"),
-            F.expr("bool_and(is_valid_utf8(line)) AS is_text"),
-        )
-        .select(
+def _chunks(objects: Objects) -> DataFrame:
+    """`(object_key, chunk, text)` for runs of consecutive lines, read in parallel."""
+    numbered = objects.lines().withColumn("line_no", F.monotonically_increasing_id())
+    chunk = F.expr(f"struct(block, line_no div {LINES_PER_CHUNK} AS part) AS chunk")
+    text = _concatenated(r"concat(line, '\n')", order="line_no")
+    chunks = numbered.groupBy("object_key", chunk).agg(text)
+    chosen = materialized(objects.whole.select("object_key"))
+    return checkpointed(lookup(chunks, chosen, "object_key", ["chunk"], "left_semi"))
+
+
+def _aligned_to_records(chunks: DataFrame) -> DataFrame:
+    """Hand the end of each record that was cut back to the chunk in which the record began.
+
+    A chunk starts inside a quoted field if an odd number of quotes precedes it. An object whose
+    last quote never closes is left as it is: it will be rejected, and its last record is endless.
+    """
+    whole_object = Window.partitionBy("object_key")
+    earlier = whole_object.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts_inside = F.sum("quotes").over(earlier) % 2 == 1
+    never_closes = F.sum("quotes").over(whole_object) % 2 == 1
+    cuts = (
+        chunks.selectExpr(
             "object_key",
-            "block",
-            (F.sum("quotes").over(in_object.orderBy("block")) - F.col("quotes")).alias("earlier"),
-            (F.sum("quotes").over(in_object) % 2 == 1).alias("unclosed"),
-            F.bool_and("is_text").over(in_object).alias("is_text"),
+            "chunk",
+            f"{_quote_count('text')} AS quotes",
+            f"length(regexp_extract(text, r'{_REST_OF_RECORD}', 0)) AS rest",
+            "length(text) AS size",
         )
+        .withColumn("owed", F.when(starts_inside & ~never_closes, F.col("rest")).otherwise(0))
+        .withColumn("owner", F.max(F.expr("IF(owed < size, chunk, NULL)")).over(earlier))
     )
-    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
-    readable = numbered.join(blocks.where("is_text AND NOT unclosed"), ["object_key", "block"])
-    records = (
-        _assemble_records(readable)
-        .withColumn("text", F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
-        .where("text <> ''")
-        .selectExpr("object_key", "position", f"{_fields('text')} AS fields")
-    )
-    shapes = records.groupBy("object_key").agg(
-        F.expr("min(position) AS header_position"),
-        F.expr("min_by(fields, position) AS header"),
-        F.expr("max(size(fields)) AS widest"),
-        F.expr("count(1) > 1 AS has_data"),
-    )
-    verdicts = checkpointed(
-        blocks.select("object_key", "unclosed", "is_text")
-        .distinct()
-        .join(shapes, "object_key", "left")
-        .withColumn("header", F.expr(_header("header")))
-        .withColumn("reason", _rejection())
+    parts = chunks.join(cuts, ["object_key", "chunk"]).selectExpr(
+        "object_key",
+        "chunk AS origin",
+        "stack(2, owner, left(text, owed), chunk, substr(text, owed + 1)) AS (chunk, text)",
     )
-    # The block is part of the join key, so that the records of one object stay spread out.
-    block_verdicts = blocks.select("object_key", "block").join(verdicts, "object_key")
-    data = (
-        records.withColumn("block", F.col("position.block"))
-        .join(block_verdicts.where("reason IS NULL"), ["object_key", "block"])
-        .where("position <> header_position")
-        .select("object_key", "reason", "header", "fields")
+    return (
+        parts.where("text <> ''")
+        .groupBy("object_key", "chunk")
+        .agg(_concatenated("text", order="origin"))
     )
-    without_data = verdicts.where("reason IS NOT NULL OR has_data IS NOT TRUE")
-    return data.unionByName(without_data.select("object_key", "reason"), allowMissingColumns=True)
-
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Join the lines that quoted line breaks tie together into `(object_key, position, text)`.
 
-    A line begins a record if an even number of quotes precedes it. Records are put together
-    inside each block; only the few that cross a block's edge have to meet elsewhere.
-    """
-    in_block = Window.partitionBy("object_key", "block").orderBy("line_no")
-    quotes = F.expr(_quote_count("line"))
-    quotes_so_far = F.col("earlier") + F.sum(quotes).over(in_block)
-    pieces = checkpointed(
-        lines.withColumns(
-            {"begins": (quotes_so_far - quotes) % 2 == 0, "ends": quotes_so_far % 2 == 0}
-        )
-        .withColumn("piece", F.count_if("begins").over(in_block))
-        .groupBy("object_key", "block", "piece")
-        .agg(
-            _joined("line_no", "line"),
-            F.bool_or("begins").alias("begins"),
-            F.bool_or("ends").alias("ends"),
-        )
-        .selectExpr("object_key", "struct(block, piece) AS position", "text", "begins", "ends")
-    )
-    in_object = Window.partitionBy("object_key").orderBy("position")
-    mended = (
-        pieces.where("NOT (begins AND ends)")
-        .withColumn("record_no", F.count_if("begins").over(in_object))
-        .groupBy("object_key", "record_no")
-        .agg(F.min("position").alias("position"), _joined("position", "text"))
+def _tokenized(texts: DataFrame) -> DataFrame:
+    """Replace each `text` of whole records by its `rows` of fields and the `_FINDINGS`."""
+    rows = f"transform(regexp_extract_all(text, r'{_RECORD}', 0), line -> {_fields('line')})"
+    return texts.selectExpr(
+        "* EXCEPT (text)",
+        "is_valid_utf8(text) AS is_text",
+        f"{_quote_count('text')} % 2 = 1 AS unclosed",
+        f"{rows} AS rows",
+    ).selectExpr(
+        "*",
+        f"{_header('get(rows, 0)')} AS header",
+        "array_max(transform(rows, fields -> size(fields))) AS widest",
     )
-    columns = ["object_key", "position", "text"]
-    return pieces.where("begins AND ends").select(columns).unionByName(mended.select(columns))
 
 
-def _joined(order: str, text: str) -> Column:
-    parts = f"sort_array(collect_list(struct({order}, {text}))).{text}"
-    return F.expr(rf"array_join({parts}, '\n') AS text")
+def _concatenated(text: str, order: str) -> Column:
+    parts = f"sort_array(collect_list(struct({order}, {text} AS part))).part"
+    return F.expr(f"array_join({parts}, '') AS text")
 
 
 def _quote_count(text: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caredesk.feeds import Feed
 from caredesk.functions.documents import variant_text
 from caredesk.operators.lookup import lookup
-from caredesk.storage.scratch import scratch_table
+from caredesk.storage.scratch import measured
 from caredesk.storage.table import Table
 from caredesk.storage.warehouse import Warehouse
 
@@ -41,11 +41,8 @@ def read_raw(warehouse: Warehouse, feed: Feed, latest_only: bool = False) -> Dat
 
 def _newest_landings(rows: DataFrame) -> DataFrame:
     """Landings that no object needs any more are skipped by the scan, without being read."""
-    table = scratch_table(rows.sparkSession, "landings")
-    newest = table.draft(
-        rows.groupBy("source_object").agg(F.expr("max(landing) AS newest")),
-        oldest_needed=F.min("newest"),
+    newest, found = measured(
+        rows.groupBy("source_object").agg(F.expr("max(landing) AS newest")), oldest=F.min("newest")
     )
-    recent = rows.where(F.col("landing") >= newest.measures["oldest_needed"])
-    joined = lookup(recent, table.read_writes([newest]), "source_object", ["row_no"], "inner")
-    return joined.where("landing = newest")
+    recent = rows.where(F.col("landing") >= found["oldest"])
+    return lookup(recent, newest, "source_object", ["row_no"], "inner").where("landing = newest")

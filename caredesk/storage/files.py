@@ -2,13 +2,15 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
     """A file or folder, named by a local path or by a URI such as `s3a://bucket/folder`."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,8 +25,10 @@ class Location:
         """The sorted names directly inside a folder; none if the folder is missing."""
         if not self.exists():
             return []
-        children = self._file_system.listStatus(self._path)
-        return sorted(child.getPath().getName() for child in children)
+        file_util = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = file_util.stat2Paths(self._file_system.listStatus(self._path))
+        listing = _as_sequence(self._spark, paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def touch(self) -> None:
         """Create an empty file, which must not exist yet."""
@@ -38,6 +42,19 @@ class Location:
         self._file_system.deleteOnExit(self._path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that a scan has listed, as `DataFrame.inputFiles` would give them."""
+    spark = scan.sparkSession
+    uris = _as_sequence(spark, scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING())
+    return DataFrame(listing, spark).toDF("uri")
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def _as_sequence(spark: SparkSession, java_array: JavaObject) -> JavaObject:
+    """Wrap a Java array, so that it is used in one call instead of one call per element."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)

@@ -3,8 +3,9 @@
 import functools
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from caredesk.storage.files import Location
 from caredesk.storage.table import Table
@@ -43,8 +44,14 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, this lets later steps skip columns and tells Spark the true size.
     """
+    return measured(rows)[0]
+
+
+def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialized`, and also give the `row_count` and other aggregates of the same pass."""
     table = scratch_table(rows.sparkSession, "rows")
-    return table.read_writes([table.draft(rows)])
+    draft = table.draft(rows, **measures)
+    return table.read_writes([draft]), draft.measures
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

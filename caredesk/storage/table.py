@@ -207,5 +207,7 @@ class KeyedTable:
         if len(commits) > 1:
             columns = entries.columns
             values = [name for name in columns if name not in (*self.keys, "_change_no")]
-            entries = greatest_per_key(entries, self.keys, ["_change_no", *values]).select(columns)
+            # A key has at most one row per write, so combining before the shuffle would not pay.
+            by_key = entries.repartition(*self.keys)
+            entries = greatest_per_key(by_key, self.keys, ["_change_no", *values]).select(columns)
         return entries.where("NOT _removed")

@@ -26,6 +26,7 @@ def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_writes_nothing(
     assert_rows(table.read(), stored)
     assert merge.merge_complaints(table, second, 2) > 0
     assert merge.merge_complaints(table, second, 2) == 0
+    assert merge.merge_complaints(table, first, 1) == 0
 
 
 def test_customers_are_upserted_and_bad_documents_quarantined(spark, tmp_path, warehouse):

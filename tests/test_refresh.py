@@ -9,7 +9,7 @@ from caredesk.defaults import RUN_TIME
 from caredesk.plans.refresh import refresh
 from caredesk.storage.warehouse import Warehouse
 from tests.small_desk import AGENT_REPORT, DAILY_REPORT, small_desk
-from tests.support import assert_rows
+from tests.support import assert_rows, write_tables
 
 RAW_ROWS = [2, 3, 2, 2, 3]
 
@@ -92,3 +92,11 @@ def test_the_command_line_runs_the_flow_and_queries_its_warehouse(spark, tmp_pat
     assert main(["rebuild", warehouse]) == 1
     assert main(["rebuild", warehouse, "--quarantine"]) == 0
     assert_rows(spark.table("gold.agg_daily_complaints"), DAILY_REPORT)
+
+
+def test_the_command_line_passes_options_to_a_query(spark, tmp_path, capsys):
+    data = f"--data={write_tables(tmp_path, customers_raw=[{'date_of_birth': '2020-01-01'}])}"
+    assert main(["query", "dim_customers", data, "--option", "as_of=2050-01-01"]) == 0
+    assert "Adult_Loyal" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="as_of"):
+        main(["query", "dim_customers", data, "--option", "colour=red"])

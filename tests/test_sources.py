@@ -112,6 +112,13 @@ def test_csv_returns_what_was_written(objects_of, configure, split_above):
     assert contents(entries) == {"all.csv": in_order(records)}
 
 
+def test_blocks_are_read_only_from_the_chosen_objects(spark, objects_of, no_broadcasts):
+    objects = objects_of({key: body for key, (body, _) in CSV_CASES.items()})
+    chosen = objects.among(spark.sql("SELECT 'in/quoted.csv' AS object_key"))
+    expected = {"quoted.csv": in_order(CSV_CASES["quoted.csv"][1])}
+    assert contents(read_csv(chosen, split_above=0)) == expected
+
+
 def test_missing_value_tokens_count_in_exports_but_not_in_worksheets(objects_of):
     objects = objects_of({"t.csv": "a,b\n" + "".join(f'"{t}"\n' for t in MISSING_VALUE_TOKENS)})
     as_written = in_order([{"a": token, "b": ""} for token in MISSING_VALUE_TOKENS])

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from caredesk.definitions import defined_names, sql_definition
@@ -8,9 +10,30 @@ from tests.support import assert_matches_sql
 
 DEFINED_QUERIES = [name for name in QUERIES if name in defined_names()]
 
+# This one reads through a catalog name, which other queries would point elsewhere meanwhile.
+RUNS_ALONE = "open_complaints_view"
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple[str, str], Future]:
+    """Run the selected comparisons side by side; on tiny tables each leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_definition(name))
+
+    items = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    futures = {}
+    for alone in (True, False):
+        with ThreadPoolExecutor(1 if alone else 6) as pool:
+            for name, tables in cases:
+                if alone == (name == RUNS_ALONE):
+                    data_dir = request.getfixturevalue(tables)
+                    futures[name, tables] = pool.submit(compare, name, data_dir)
+    return futures
+
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED_QUERIES)
-def test_query_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_definition(name))
+def test_query_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()

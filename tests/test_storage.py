@@ -1,5 +1,6 @@
 """Tables show whole writes only, and the catalog follows them."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -57,6 +58,13 @@ def test_catalog_name_follows_replacements_and_schema_changes(spark, warehouse):
         assert_rows(spark.table("gold.numbers"), rows.collect())
 
 
+def test_catalog_name_moves_on_from_a_warehouse_that_is_gone(spark, warehouse):
+    with tempfile.TemporaryDirectory() as root:
+        Warehouse(spark, root, "gone_").replace("gold", "numbers", spark.range(1))
+    Warehouse(spark, warehouse.root, "gone_").replace("gold", "numbers", spark.range(2))
+    assert spark.table("gone_gold.numbers").count() == 2
+
+
 def test_a_new_catalog_can_attach_stored_tables(spark, warehouse):
     warehouse.replace("gold", "numbers", spark.range(3))
     assert Warehouse(spark, warehouse.root, "other_").attach("gold") == ["numbers"]
