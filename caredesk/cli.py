@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -26,7 +26,7 @@ from caredesk.sources.raw import read_raw
 from caredesk.sources.tables import read_feeds
 from caredesk.storage.warehouse import Warehouse
 
-type Command = Callable[[SparkSession, argparse.Namespace], int]
+Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -130,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caredesk", description=__doc__)
     parser.add_argument("--master", help="Spark master; the cluster's by default")
     commands = parser.add_subparsers(required=True)
-    now = datetime.now(UTC)
+    now = datetime.now(timezone.utc)
 
     def add(name: str, command: Command, needs_warehouse: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caredesk.functions.times import EPOCH, MICROSECOND
 
-type Reader = Callable[[str], Column]
+Reader = Callable[[str], Column]
 
 # Group 1 is a full date with an optional clock time. A zone ending may follow and is left out.
 _TIME_PATTERN = (

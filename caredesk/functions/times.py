@@ -4,7 +4,7 @@ Spark's `date_trunc`, `timestampdiff` and `unix_micros` pass a zoneless value th
 session's time zone, which moves times that fall into a daylight-saving gap. These do not.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ _CALENDAR_START = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
 def as_utc(moment: datetime) -> datetime:
     """The zoneless UTC reading of a moment. A moment without a zone is taken to be UTC."""
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def time_literal(moment: datetime) -> Column:

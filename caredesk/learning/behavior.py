@@ -23,7 +23,7 @@ SHARES = {
     "unresolved_share": "NOT resolved",
 }
 
-type Point = tuple[float, ...]
+Point = tuple[float, ...]
 
 
 def behavior(complaints: DataFrame) -> DataFrame:
@@ -46,14 +46,19 @@ def find_centers(points: DataFrame, segments: int = SEGMENTS) -> list[Point]:
     vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=segments, weightCol="customers", seed=SEED, maxIter=50, tol=1e-3).fit(vectors)
     centers = [tuple(center.tolist()) for center in model.clusterCenters()]
-    sizes = model.summary.clusterSizes
-    # k-means can leave a center without points. It then moves onto the worst-served point.
-    while len(centers := [c for c, size in zip(centers, sizes) if size]) < segments:
-        farthest = points.orderBy(F.array_min(_distances(centers)).desc(), *SHARES)
-        centers.append(tuple(farthest.select(*SHARES).first()))
-        used = dict(points.groupBy(nearest(centers)).count().collect())
-        sizes = [used.get(number, 0) for number in range(len(centers))]
-    return sorted(centers)
+    return replace_idle_centers(points, centers, segments)
+
+
+def replace_idle_centers(points: DataFrame, centers: list[Point], segments: int) -> list[Point]:
+    """Move any center that is nearest to no point onto the point farthest from all centers."""
+    while True:
+        centers = sorted(centers)
+        in_use = points.select(F.collect_set(nearest(centers))).first()[0]
+        if len(in_use) == segments:
+            return centers
+        centers = [centers[number] for number in in_use]
+        worst_served = points.orderBy(F.array_min(_distances(centers)).desc(), *SHARES)
+        centers.append(tuple(worst_served.select(*SHARES).first()))
 
 
 def nearest(centers: list[Point]) -> Column:

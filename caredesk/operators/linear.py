@@ -23,7 +23,7 @@ MAX_DIRECT_UNKNOWNS = 1000
 TOLERANCE = 1e-12
 MAX_STEPS = 1000
 
-type Iteration = Callable[[DataFrame, DataFrame], DataFrame]
+Iteration = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def solve(

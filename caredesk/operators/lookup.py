@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredesk.session import shuffle_tasks
@@ -18,16 +18,17 @@ def lookup(
     """Join like `rows.join(dimension, key, how)`, for inner, left, semi and anti joins.
 
     Spark broadcasts a dimension within the session's size limit. Beyond it both sides are
-    shuffled: the rows of a hot or null key are spread over all tasks by a hash of `spread_by`,
-    and only the hot keys' dimension rows are copied to meet them. Finding the hot keys reads
-    the key column once more, so `rows` should come straight from stored tables.
+    shuffled. The rows of a hot or null key are then spread over all tasks by their `spread_by`
+    columns and, to part equal rows, by their input partition. Only the hot keys' dimension rows
+    are copied to meet them. Finding the hot keys reads the key column once more, so `rows` should
+    come straight from stored tables.
     """
     if fits_broadcast(dimension):
         return rows.join(dimension, key, how)
     is_hot = F.col(key).isin(hot_keys(rows, key))
-    # More salts than tasks, because two salts can hash to the same task.
-    salts = 4 * shuffle_tasks(rows.sparkSession)
-    row_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+    salts = salt_count(rows.sparkSession)
+    spread = F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(salts))
+    row_salt = F.when(is_hot | F.isnull(key), spread).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn("_salt", row_salt)
@@ -36,6 +37,11 @@ def lookup(
     )
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a hot key is split: more than there are tasks, as parts can collide."""
+    return 4 * shuffle_tasks(spark)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of the rows, which takes no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -55,5 +61,5 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """
     sample = rows.select(key).sample(SAMPLE_SHARE, seed=0)
     top, total = sample.selectExpr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS})", "count(1)").first()
-    least = max(MIN_SAMPLED_ROWS, total / (4 * shuffle_tasks(rows.sparkSession)))
+    least = max(MIN_SAMPLED_ROWS, total / salt_count(rows.sparkSession))
     return [item for item, count in top if item is not None and count >= least]

@@ -28,25 +28,3 @@ def top_per_key(
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, number).where(f"{place} <= {count:d}")
-
-
-def label_all_but_first(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[Column | str],
-    column: str,
-    label: str,
-    has_hot_keys: bool = True,
-) -> DataFrame:
-    """Among the rows whose `column` is null, write the label to all but the first of each key.
-
-    Every row is kept, so a plain window would send a whole key to one task. Unless no key is hot,
-    the rows of each input partition first compete among themselves, and only their winners meet.
-    """
-    heat = Window.partitionBy(key, "_heat", column).orderBy(*order)
-    final = Window.partitionBy(key, F.expr(f"IF({column} IS NULL, NULL, _heat)")).orderBy(*order)
-    rows = rows.withColumn("_heat", F.spark_partition_id())
-    for contest in (heat, final) if has_hot_keys else (final,):
-        beaten = F.when(F.row_number().over(contest) > 1, label)
-        rows = rows.withColumn(column, F.coalesce(column, beaten))
-    return rows.drop("_heat")

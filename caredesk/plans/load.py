@@ -1,7 +1,7 @@
 """Load the raw tables: append each landed or staged file exactly once, feed by feed."""
 
 from dataclasses import dataclass
-from itertools import batched
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +63,10 @@ def load_parquet_stage(warehouse: Warehouse, stage: ParquetStage) -> dict[Feed,
 
     def load(feed: Feed) -> Loaded:
         fresh = _not_yet_loaded(warehouse, feed, stage.files(feed), "stage_path")
+        paths = (file.stage_path for file in fresh.toLocalIterator())
         rows = 0
-        for files in batched(fresh.toLocalIterator(), FILES_PER_WRITE):
-            documents = stage.read([file.stage_path for file in files])
+        while batch := list(islice(paths, FILES_PER_WRITE)):
+            documents = stage.read(batch)
             packed = _with_origin(documents).withColumn("unparsed", F.expr("STRING(NULL)"))
             rows += raw_table(warehouse, feed).append(packed).row_count
         return Loaded(_note_loaded_files(warehouse, feed), rows)

@@ -11,8 +11,7 @@ from caredesk.defaults import AS_OF
 from caredesk.feeds import COMPLAINT_FEEDS, Feed
 from caredesk.models import curated
 from caredesk.models.current import COMPLAINT_VALUES, current_complaints, read_deliveries
-from caredesk.operators.lookup import hot_keys
-from caredesk.operators.versions import label_all_but_first
+from caredesk.operators.contests import Contest, label_losers
 from caredesk.plans.rebuild import RunReport, rebuild
 from caredesk.quality.checks import CURATED_CHECKS
 from caredesk.session import concurrently, local_frame
@@ -43,12 +42,14 @@ def with_outcomes(rows: DataFrame, feed: Feed) -> DataFrame:
     )
     row_id = f"typed_{feed.id_column}"
     newest_first = [F.desc(column) for column in ("typed_load_timestamp", *rows.columns)]
-    contests = [(feed.id_column, newest_first, "superseded")]
-    contests += [(key, [row_id], "clashing") for key in checks.unique if key != feed.id_column]
-    for key, order, label in contests:
-        is_skewed = bool(hot_keys(rows, key))
-        judged = label_all_but_first(judged, f"typed_{key}", order, "outcome", label, is_skewed)
-    return judged.selectExpr(*rows.columns, f"coalesce(outcome, '{KEPT}') AS outcome")
+    other_keys = (f"typed_{key}" for key in checks.unique if key != feed.id_column)
+    contests = [
+        Contest(row_id, newest_first, "superseded"),
+        *(Contest(key, [row_id], "clashing") for key in other_keys),
+    ]
+    return label_losers(judged, "outcome", contests).selectExpr(
+        *rows.columns, f"coalesce(outcome, '{KEPT}') AS outcome"
+    )
 
 
 def clean_and_rebuild(

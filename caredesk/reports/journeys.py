@@ -85,6 +85,7 @@ def calls_while_open(complaints: DataFrame) -> DataFrame:
     calls are the running count at its closing minus that at its opening.
     """
     is_call = f"channel = '{CALLS.channel}'"
+    case = ("channel", "complaint_id", "customer_id")
     # A case that is still open closes at a null time, which comes after every call.
     marks = f"""
         IF({is_call},
@@ -94,15 +95,10 @@ def calls_while_open(complaints: DataFrame) -> DataFrame:
     events = (
         complaints.where(_TRACEABLE)
         .where(f"{is_call} OR NOT resolved OR resolution_date > request_date")
-        .selectExpr(
-            "customer_id",
-            f"IF({is_call}, NULL, struct(channel, complaint_id)) AS written",
-            f"{is_call} AS is_call",
-            f"inline({marks})",
-        )
+        .selectExpr(*case, f"{is_call} AS is_call", f"inline({marks})")
     )
     call = "IF(is_call, at, NULL)"
-    counted = Timeline(["customer_id"], "at", ["is_call", "written"]).scan(
+    counted = Timeline(["customer_id"], "at", ["is_call", "complaint_id"]).scan(
         events,
         previous_call=LastBefore(call),
         next_call=FirstAfter(call),
@@ -110,7 +106,7 @@ def calls_while_open(complaints: DataFrame) -> DataFrame:
     )
     return (
         counted.where("NOT is_call")
-        .groupBy("written.channel", "written.complaint_id", "customer_id")
+        .groupBy(*case)
         .agg(
             F.expr("sum(sign * calls_before) AS calls"),
             F.expr("min(IF(sign < 0, next_call, NULL)) AS first_call"),

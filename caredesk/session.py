@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +22,9 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,7 +41,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently[Item, Result](
+def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Submit the Spark jobs of independent steps side by side and return each step's result.

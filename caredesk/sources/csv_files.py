@@ -48,8 +48,6 @@ _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 # From inside a quoted field to the end of its record, or to the end of the text.
 _REST_OF_RECORD = r'^[^"]*+(?:"(?:[^"\n]++|"[^"]*+"?)*+\n?)?'
 
-_FINDINGS = ("is_text", "unclosed", "header", "widest")
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -73,25 +71,20 @@ def read_csv(
         tables = _parse_whole(small).unionByName(_parse_in_chunks(large))
     else:
         tables = _parse_whole(objects)
-    records = (
-        tables.withColumn("reason", _rejection())
-        .where("opens_object OR reason IS NULL")
-        .selectExpr(
-            "object_key", "reason", "header", "explode_outer(IF(reason IS NULL, rows, NULL)) fields"
-        )
+    records = tables.selectExpr(
+        "object_key", "reason", "header", "explode_outer(IF(reason IS NULL, rows, NULL)) AS fields"
     )
     return as_entries(records.withColumn("record", _keyed_fields(dialect)))
 
 
 def _parse_whole(objects: Objects) -> DataFrame:
-    """Per object, its data `rows` and the `_FINDINGS` by which it is judged."""
-    return _tokenized(object_texts(objects.whole)).selectExpr(
-        "object_key", "true AS opens_object", "slice(rows, 2, size(rows)) AS rows", *_FINDINGS
-    )
+    """Per object, any `reason` to reject it, its `header` and its data `rows`."""
+    judged = _tokenized(object_texts(objects.whole)).withColumn("reason", _rejection())
+    return judged.selectExpr("object_key", "reason", "header", "slice(rows, 2, size(rows)) AS rows")
 
 
 def _parse_in_chunks(objects: Objects) -> DataFrame:
-    """The same per chunk of an object, each with the findings on the object as a whole."""
+    """The same per chunk that has data. A rejected or empty object keeps a single chunk."""
     tables = checkpointed(_tokenized(_aligned_to_records(_chunks(objects))))
     in_object = "OVER (PARTITION BY object_key)"
     # Blank chunks come last, so that the header is that of the first chunk with a record.
@@ -107,11 +100,11 @@ def _parse_in_chunks(objects: Objects) -> DataFrame:
         f"max(widest) {in_object} AS widest",
     )
     return (
-        tables.drop(*_FINDINGS)
-        .join(findings, ["object_key", "chunk"])
+        tables.select("object_key", "chunk", "rows")
+        .join(findings.withColumn("reason", _rejection()), ["object_key", "chunk"])
         .withColumn("rows", F.expr("IF(has_header, slice(rows, 2, size(rows)), rows)"))
-        .where(F.expr("size(rows) > 0 OR has_header AND NOT has_data") | _rejection().isNotNull())
-        .selectExpr("object_key", "has_header AS opens_object", "rows", *_FINDINGS)
+        .where("IF(reason IS NULL AND has_data, size(rows) > 0, has_header)")
+        .select("object_key", "reason", "header", "rows")
     )
 
 
@@ -159,7 +152,7 @@ def _aligned_to_records(chunks: DataFrame) -> DataFrame:
 
 
 def _tokenized(texts: DataFrame) -> DataFrame:
-    """Replace each `text` of whole records by its `rows` of fields and the `_FINDINGS`."""
+    """Replace each `text` of whole records by its `rows` of fields and what `_rejection` needs."""
     rows = f"transform(regexp_extract_all(text, r'{_RECORD}', 0), line -> {_fields('line')})"
     return texts.selectExpr(
         "* EXCEPT (text)",

@@ -28,7 +28,7 @@ def raw_table(warehouse: Warehouse, feed: Feed) -> Table:
 def read_raw(warehouse: Warehouse, feed: Feed, latest_only: bool = False) -> DataFrame:
     """A raw table with one text column per source key and stamp.
 
-    With `latest_only`, each source object contributes only the rows of its newest landing.
+    With `latest_only`, each source object contributes only its newest landing that had rows.
     """
     keys = feed.document_keys
     values = (variant_text("data", key) for key in keys.values())

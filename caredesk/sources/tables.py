@@ -9,7 +9,7 @@ from caredesk.sources import raw
 from caredesk.storage.files import Location, literal_path
 from caredesk.storage.warehouse import Warehouse
 
-type FeedRows = dict[Feed, DataFrame]
+FeedRows = dict[Feed, DataFrame]
 
 SCHEMAS = {
     "call_logs_raw": """
@@ -51,19 +51,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
-def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = ALL_FEEDS) -> FeedRows:
-    """Every row that has been loaded for each of the feeds.
+def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """Every row that has been loaded for a feed.
 
-    The root of a warehouse may stand for the data folder, and its raw tables are then read.
+    The root of a warehouse may stand for the data folder, and its raw table is then read.
     """
-    if Location(spark, f"{data_dir}/{raw.LAYER}").exists():
-        warehouse = Warehouse(spark, data_dir)
-        return {feed: raw.read_raw(warehouse, feed) for feed in feeds}
-    return {feed: read_table(spark, data_dir, feed.raw_table) for feed in feeds}
+    if Location(spark, f"{data_dir}/{raw.LAYER}/{feed.raw_table}").exists():
+        return raw.read_raw(Warehouse(spark, data_dir), feed)
+    return read_table(spark, data_dir, feed.raw_table)
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_feeds(spark, data_dir, [feed])[feed]
+def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = ALL_FEEDS) -> FeedRows:
+    return {feed: read_feed(spark, data_dir, feed) for feed in feeds}
 
 
 def stream_table(

@@ -25,7 +25,7 @@ from caredesk.operators.versions import greatest_per_key
 from caredesk.session import local_frame
 from caredesk.storage.files import Location, literal_path
 
-type Mode = Literal["replace", "append"]
+Mode = Literal["replace", "append"]
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ class Table:
         covered = {commit.label for commit in self.commits()}
         appended = 0
         for source in sources:
-            newest_first = reversed(source.commits())
+            newest_first = reversed(source.live_commits())
             pending = list(takewhile(lambda commit: commit.folder not in covered, newest_first))
             if pending:
                 summary = summarize(source.read_writes(pending))

@@ -1,7 +1,7 @@
 """Landing the sources and loading the raw tables."""
 
 import json
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -110,8 +110,9 @@ def test_staged_documents_load_whole_and_once(spark, warehouse):
 
 def test_parquet_files_load_once_whatever_their_types(spark, tmp_path, warehouse):
     stamp = datetime(2025, 9, 7, 0, 30)
+    instant = stamp.replace(tzinfo=timezone.utc)
     files = {
-        "agents/d1/whole.parquet": {"iD": [1], "load_timestamp": [stamp.replace(tzinfo=UTC)]},
+        "agents/d1/whole.parquet": {"iD": [1], "load_timestamp": [instant]},
         "agents/d1/a+b gaps.parquet": {"iD": [2e7, 2.5], "load_timestamp": [stamp] * 2},
         "agents/day=2/text.parquet": {"iD": ["4"], "a.b": [[1]], "load_timestamp": [str(stamp)]},
         "agents/stray.parquet": {"iD": [5]},

@@ -142,6 +142,13 @@ def test_few_distinct_points_get_a_cluster_each(spark, tmp_path):
     assert_rows(clusters.select("customer_id", "cluster_no"), [("a", 1), ("b", 1), ("c", 0)])
 
 
+def test_an_idle_center_moves_to_the_worst_served_point(spark):
+    shares = [(0.0, 0.0, 0.0), (0.1, 0.0, 0.0), (0.0, 0.0, 1.0)]
+    points = local_frame(spark, shares, ", ".join(f"{name} double" for name in behavior.SHARES))
+    centers = behavior.replace_idle_centers(points, [shares[0], (9.0, 9.0, 9.0)], segments=2)
+    assert centers == [shares[0], shares[2]]
+
+
 def test_themes_are_whole_phrases_that_cross_categories(spark, tmp_path):
     subjects = {"billing": "card charge", "network": "phone mast", "tv": "sports channel"}
     remarks = {"2025-11-04": "keeps cutting out badly", "2025-11-13": "was listed twice"}

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from caredesk.operators import linear
 from caredesk.operators.components import connected_components
+from caredesk.operators.contests import Contest, label_losers
 from caredesk.operators.lookup import fits_broadcast, hot_keys, lookup
 from caredesk.operators.similarity import near_texts
 from caredesk.operators.timeline import CountBefore, FirstAfter, LastBefore, Timeline
-from caredesk.operators.versions import greatest_per_key, label_all_but_first
+from caredesk.operators.versions import greatest_per_key
 from caredesk.session import local_frame
 from tests.support import assert_rows
 
@@ -48,13 +49,15 @@ def test_greatest_row_wins_whole_and_null_is_lowest(spark):
     assert_rows(greatest_per_key(versions, ["key"], ["load", "a", "b"]), [("k", 2, "a", None)])
 
 
-@pytest.mark.parametrize("has_hot_keys", [True, False])
-def test_all_but_the_first_unlabelled_row_get_the_label(spark, has_hot_keys):
-    rows = [("k", 0, "bad"), *[("k", 1, None)] * 20, ("k", 2, None), ("j", 5, None)]
-    versions = local_frame(spark, rows, "key string, rank int, outcome string").repartition(4)
-    labelled = label_all_but_first(versions, "key", ["rank"], "outcome", "old", has_hot_keys)
-    kept = [("k", 0, "bad"), ("k", 1, None), ("j", 5, None)]
-    assert_rows(labelled, [*kept, *[("k", 1, "old")] * 19, ("k", 2, "old")])
+@pytest.mark.parametrize("copies", [3, 5000], ids=["cold", "hot"])
+def test_all_but_the_first_unlabelled_row_lose_a_contest(spark, copies):
+    rows = [("k", 0, "bad"), *[("k", 1, None)] * copies, ("k", 2, None), ("m", 1, None)]
+    versions = local_frame(spark, rows, "key string, rank int, outcome string")
+    contests = [Contest("key", ["rank"], "old"), Contest("rank", ["key"], "clash")]
+    others = [("k", 0, "bad"), ("k", 1, None), ("k", 2, "old"), ("m", 1, "clash")]
+    assert_rows(
+        label_losers(versions, "outcome", contests), [*others, *[("k", 1, "old")] * (copies - 1)]
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
