@@ -99,8 +99,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
     options = dict(_parse_option(option, accepted) for option in args.option)
-    if "warehouse" in accepted:
-        options["warehouse"] = args.warehouse
+    if "warehouse_dir" in accepted:
+        options["warehouse_dir"] = args.warehouse
     rows = query(spark, args.data, **options)
     if args.output:
         rows.write.parquet(args.output)

@@ -81,10 +81,12 @@ def with_customer_then(complaints: DataFrame, customer_rows: DataFrame) -> DataF
     )
 
 
-def customer_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def customer_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store each customer's name, email and address as versions with validity periods."""
     history = versions(read_customer_rows(spark, data_dir))
-    return Warehouse.at(spark, warehouse).replace("gold", "customer_history", history)
+    return Warehouse.at(spark, warehouse_dir).replace("gold", "customer_history", history)
 
 
 def customer_as_of_complaint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def nearest(centers: list[Point]) -> Column:
 
 
 def customer_behavior_clusters(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, segments: int = SEGMENTS
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, segments: int = SEGMENTS
 ) -> DataFrame:
     """Divide complaining customers by channel use and unresolved share, and store the segments."""
     customers = checkpointed(behavior(read_complaints(spark, data_dir)))
@@ -78,7 +78,7 @@ def customer_behavior_clusters(
         F.expr("sum(customers) AS customers"),
         *(F.expr(f"sum({name} * customers) / sum(customers) AS {name}") for name in SHARES),
     )
-    Warehouse.at(spark, warehouse).replace(LAYER, "behavior_clusters", summary)
+    Warehouse.at(spark, warehouse_dir).replace(LAYER, "behavior_clusters", summary)
     return customers.select("*", cluster_no)
 
 

@@ -84,11 +84,11 @@ def score_churn(model: PipelineModel | None, features: DataFrame) -> DataFrame:
 
 
 def churn_propensity(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Learn which customers leave, and score every current customer's propensity to do so."""
     features = materialized(
         churn_features(read_complaints(spark, data_dir), read_customer_rows(spark, data_dir), as_of)
     )
     labels = read_table(spark, data_dir, "churn_labels")
-    return score_churn(train_churn(Warehouse.at(spark, warehouse), features, labels), features)
+    return score_churn(train_churn(Warehouse.at(spark, warehouse_dir), features, labels), features)

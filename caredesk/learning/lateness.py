@@ -65,11 +65,11 @@ def score_lateness(model: PipelineModel | None, features: DataFrame) -> DataFram
 def late_resolution_risk(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse_dir: str | None = None,
     score_from: datetime = SCORE_FROM,
 ) -> DataFrame:
     """Learn from the written complaints before a time, and score the risk of those since."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     complaints = read_complaints(spark, data_dir, WRITTEN_FEEDS)
     features = materialized(arrival_features(complaints, read_agents(spark, data_dir)))
     is_past = F.col("request_date") < time_literal(score_from)

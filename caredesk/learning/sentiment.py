@@ -44,12 +44,14 @@ def label_posts(model: PipelineModel | None, posts: DataFrame) -> DataFrame:
     return model.transform(_with_terms(posts)).select(*posts.columns, "predicted_sentiment")
 
 
-def post_sentiment(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def post_sentiment(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Learn sentiment from the labelled social posts and give every post one."""
     social_rows = read_feed(spark, data_dir, SOCIAL)
     posts = materialized(current_posts(social_rows).select("complaint_id", "text"))
     labels = read_table(spark, data_dir, "sentiment_labels")
-    model = train_sentiment(Warehouse.at(spark, warehouse), posts, labels)
+    model = train_sentiment(Warehouse.at(spark, warehouse_dir), posts, labels)
     return label_posts(model, posts).drop("text")
 
 

@@ -221,37 +221,39 @@ def build_curated(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> Build:
     return Build(table.read_writes([draft]), draft.row_count, unreadable_rows)
 
 
-def curated_agents(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def curated_agents(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build the typed agent table from the loaded roster, with names in proper case."""
-    return _build_from_folder(spark, data_dir, warehouse, AGENTS)
+    return _build_from_folder(spark, data_dir, warehouse_dir, AGENTS)
 
 
 def curated_customers(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the typed customer table. Its birth and signup dates are strict."""
-    return _build_from_folder(spark, data_dir, warehouse, CUSTOMERS)
+    return _build_from_folder(spark, data_dir, warehouse_dir, CUSTOMERS)
 
 
 def curated_call_logs(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the typed call table. Its times are strict and its categories keep their case."""
-    return _build_from_folder(spark, data_dir, warehouse, CALLS)
+    return _build_from_folder(spark, data_dir, warehouse_dir, CALLS)
 
 
 def curated_social_media(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the typed social complaints, with lenient dates and categories in proper case."""
-    return _build_from_folder(spark, data_dir, warehouse, SOCIAL)
+    return _build_from_folder(spark, data_dir, warehouse_dir, SOCIAL)
 
 
 def curated_web_forms(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the typed web-form complaints, with lenient dates and categories in proper case."""
-    return _build_from_folder(spark, data_dir, warehouse, WEB_FORMS)
+    return _build_from_folder(spark, data_dir, warehouse_dir, WEB_FORMS)
 
 
 def _curate_and_flag(rows: DataFrame, model: Model) -> DataFrame:
@@ -261,7 +263,7 @@ def _curate_and_flag(rows: DataFrame, model: Model) -> DataFrame:
 
 
 def _build_from_folder(
-    spark: SparkSession, data_dir: str, warehouse: str | None, feed: Feed
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed
 ) -> DataFrame:
     rows = read_feed(spark, data_dir, feed)
-    return build_curated(Warehouse.at(spark, warehouse), feed, rows).rows
+    return build_curated(Warehouse.at(spark, warehouse_dir), feed, rows).rows

@@ -152,19 +152,19 @@ def define_open_complaints(warehouse: Warehouse, channel: str) -> str:
     return view
 
 
-def dim_agents(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def dim_agents(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the agent dimension from the loaded roster."""
     agents = curate(read_feed(spark, data_dir, AGENTS), AGENTS)
-    return Warehouse.at(spark, warehouse).replace(LAYER, "dim_agents", agent_dimension(agents))
+    return Warehouse.at(spark, warehouse_dir).replace(LAYER, "dim_agents", agent_dimension(agents))
 
 
 def dim_customers(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Build the customer dimension, with age, tenure and segments as of a date."""
     customers = curate(read_feed(spark, data_dir, CUSTOMERS), CUSTOMERS)
     dimension = customer_dimension(customers, as_of)
-    return Warehouse.at(spark, warehouse).replace(LAYER, "dim_customers", dimension)
+    return Warehouse.at(spark, warehouse_dir).replace(LAYER, "dim_customers", dimension)
 
 
 def union_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,24 +173,24 @@ def union_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_all_complaints(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Build the fact table of all complaints from the loaded feeds."""
-    return _store_fact(Warehouse.at(spark, warehouse), data_dir, as_of)
+    return _store_fact(Warehouse.at(spark, warehouse_dir), data_dir, as_of)
 
 
 def agg_daily_complaints(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the daily report straight from the loaded feeds, with the same totals as the fact."""
     curated = curate_all(read_feeds(spark, data_dir))
     complaints = with_resolution_measures(with_fact_rows(all_channels(curated), curated))
     report = daily_report(complaints, weight="fact_rows")
-    return Warehouse.at(spark, warehouse).replace(LAYER, "agg_daily_complaints", report)
+    return Warehouse.at(spark, warehouse_dir).replace(LAYER, "agg_daily_complaints", report)
 
 
 def agg_agent_performance(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the agent report straight from the loaded feeds, with the same totals as the fact."""
     curated = curate_all(read_feeds(spark, data_dir))
@@ -201,18 +201,18 @@ def agg_agent_performance(
     )
     named = tallies.join(_agent_details(curated[AGENTS]), "agent_id", "left")
     report = agent_report(named, weight="fact_rows")
-    return Warehouse.at(spark, warehouse).replace(LAYER, "agg_agent_performance", report)
+    return Warehouse.at(spark, warehouse_dir).replace(LAYER, "agg_agent_performance", report)
 
 
 def open_complaints_view(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse_dir: str | None = None,
     as_of: date = AS_OF,
     channel: str = WEB_FORMS.channel,
 ) -> DataFrame:
     """Store the fact, publish a view of one channel's unresolved complaints, and read it."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     _store_fact(target, data_dir, as_of)
     return spark.table(define_open_complaints(target, channel))
 
@@ -220,12 +220,12 @@ def open_complaints_view(
 def preview_complaints(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse_dir: str | None = None,
     as_of: date = AS_OF,
     limit: int = 10,
 ) -> DataFrame:
     """Show a few rows of the fact, building it first if the warehouse has none."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     if not target.table(LAYER, FACT).exists():
         _store_fact(target, data_dir, as_of)
     return target.preview(LAYER, FACT, limit)

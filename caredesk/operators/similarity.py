@@ -7,7 +7,8 @@ these stretches for each choice of two pieces, and only texts that share a hash
 pair is missed, and the number of hashes does not grow with the length of a text.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -18,23 +19,22 @@ MAX_EDITS = 2
 
 # More pieces cost more hashes per text, but each hash covers more of the text and so matches
 # fewer strangers. That pays only in large blocks.
-FEW_PIECES = 3
-MANY_PIECES = 5
-CROWDED_BLOCK = 2000
+PIECES_FROM_BLOCK_SIZE = {0: 3, 10_000: 5, 200_000: 6, 2_000_000: 8}
 
 
-def near_texts(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
+def near_texts(texts: DataFrame, tiers: Mapping[int, int] = PIECES_FROM_BLOCK_SIZE) -> DataFrame:
     """Pair the different texts of each block that are one or two edits apart.
 
     Takes distinct rows `(block, text)` and returns `(block, text_a, text_b, distance)`, with
-    each unordered pair once.
+    each unordered pair once. `tiers` affects only the speed.
     """
-    crowded = texts.groupBy("block").count().where(f"count > {crowded_block:d}")
-    texts = lookup(texts, crowded, "block", spread_by=["text"]).selectExpr(
-        "block", "text", "length(text) AS size", "count IS NOT NULL AS crowded"
+    tier = " ".join(f"WHEN count >= {size} THEN {tiers[size]}L" for size in sorted(tiers)[::-1])
+    blocks = texts.groupBy("block").count().where("count > 1")
+    texts = lookup(texts, blocks, "block", ["text"], "inner").selectExpr(
+        "block", "text", "length(text) AS size", f"CASE {tier} END AS pieces"
     )
-    shorter = _signatures(texts, "a", growths=[0], moves=[0])
-    longer = _signatures(texts, "b", growths=range(MAX_EDITS + 1), moves=[-1, 0, 1])
+    shorter = _signatures(texts, "a", tiers.values(), growths=[0], moves=[0])
+    longer = _signatures(texts, "b", tiers.values(), growths=[0, 1, 2], moves=[-1, 0, 1])
     # Spark's size estimate overlooks that each text became many rows, so rule out a broadcast.
     return (
         longer.join(shorter.hint("merge"), ["signature", "block"])
@@ -48,10 +48,10 @@ def near_texts(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFram
 
 
 def _signatures(
-    texts: DataFrame, side: str, growths: Sequence[int], moves: Sequence[int]
+    texts: DataFrame, side: str, tiers: Iterable[int], growths: Sequence[int], moves: Sequence[int]
 ) -> DataFrame:
     """Hash the undamaged stretches, supposing the text is `growth` longer than its partner."""
-    many, few = (_damage_patterns(pieces, growths, moves) for pieces in (MANY_PIECES, FEW_PIECES))
+    patterns = " ".join(f"WHEN {n} THEN {_damage_patterns(n, growths, moves)}" for n in tiers)
 
     def start_of(piece: str) -> str:
         return f"CAST((size - growth) * ({piece}) div pieces AS INT)"
@@ -63,7 +63,7 @@ def _signatures(
     )
     after = f"substr(text, {start_of('second + 1')} + growth + 1)"
     return (
-        texts.selectExpr("*", f"inline(IF(crowded, {many}, {few}))")
+        texts.selectExpr("*", f"inline(CASE pieces {patterns} END)")
         .where("growth <= size")
         .selectExpr(
             f"xxhash64(block, size - growth, first, second, {before}, {between}, {after})"
@@ -82,11 +82,11 @@ def _damage_patterns(pieces: int, growths: Sequence[int], moves: Sequence[int])
     Otherwise each piece takes one edit: the first moves the middle, the second does the rest.
     """
     patterns = [
-        f"named_struct('pieces', {pieces}L, 'first', {first}L, 'second', {second}L, "
-        f"'growth', {growth}, 'move', {move})"
+        {"first": first, "second": second, "growth": growth, "move": move}
         for first, second in combinations(range(pieces), 2)
         for growth in growths
         for move in moves
         if (move == 0 if second == first + 1 else abs(growth - move) <= 1)
     ]
-    return f"array({', '.join(patterns)})"
+    shape = "array<struct<first: int, second: int, growth: int, move: int>>"
+    return f"from_json('{json.dumps(patterns)}', '{shape}')"

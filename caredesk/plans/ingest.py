@@ -151,13 +151,13 @@ def handled_objects(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def ingest_web_form_tables(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     schema: str = WEB_FORM_SCHEMA,
 ) -> DataFrame:
     """Land the web-form tables of a database dump and return the landed rows."""
     database = ExportedDatabase.in_folder(spark, data_dir)
-    return ingest_tables(Warehouse.at(spark, warehouse), database, run_time, schema).rows()
+    return ingest_tables(Warehouse.at(spark, warehouse_dir), database, run_time, schema).rows()
 
 
 def _land(

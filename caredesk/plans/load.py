@@ -87,9 +87,11 @@ def pack_staged(stage: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the stage into the five raw tables, and load it again to show that nothing repeats."""
-    target = Warehouse.at(spark, warehouse)
+def load_raw_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the stage into the five raw tables, and verify that a second load adds nothing."""
+    target = Warehouse.at(spark, warehouse_dir)
     stage = read_table(spark, data_dir, "stage_rows")
     first, second = load_stage(target, stage), load_stage(target, stage)
     stored = concurrently(spark, lambda feed: raw_table(target, feed).read().count(), ALL_FEEDS)

@@ -118,14 +118,14 @@ def upsert_customers(warehouse: Warehouse, stage: DataFrame) -> DataFrame:
 def merge_complaint_loads(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse_dir: str | None = None,
     batch_starts: Sequence[datetime] = BATCH_STARTS,
 ) -> DataFrame:
     """Build the table of current complaints by merging the loaded history batch by batch.
 
     The last batch is then merged once more, which verifies that the table has absorbed it.
     """
-    table = complaints_table(Warehouse.at(spark, warehouse))
+    table = complaints_table(Warehouse.at(spark, warehouse_dir))
     batches = split_by_load_time(read_deliveries(spark, data_dir), batch_starts)
     for batch_no, batch in enumerate(batches, start=1):
         merge_complaints(table, batch, batch_no)
@@ -135,10 +135,10 @@ def merge_complaint_loads(
 
 
 def upsert_staged_customers(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Apply the staged customer documents to the current customers, as inserts and updates."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     table = customers_table(target)
     if not table.exists():
         table.upsert(

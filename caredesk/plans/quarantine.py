@@ -82,15 +82,15 @@ def screen_staged(stage: DataFrame, feed: Feed) -> DataFrame:
 
 
 def rebuild_with_quarantine(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Clean the loaded feeds so that gold is built, and account for every row set aside."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     return clean_and_rebuild(target, read_feeds(spark, data_dir), as_of)[0]
 
 
 def deduplicate_complaints(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the newest version of every complaint, and quarantine the rows without an id."""
     delivered = read_deliveries(spark, data_dir)
@@ -98,11 +98,12 @@ def deduplicate_complaints(
         "channel", "complaint_id", *COMPLAINT_VALUES, "deliveries", "loaded_at AS last_loaded"
     )
     without_id = delivered.where("complaint_id IS NULL").withColumn("reason", F.lit("no id"))
-    return _store_apart(Warehouse.at(spark, warehouse), "current_complaints", current, without_id)
+    target = Warehouse.at(spark, warehouse_dir)
+    return _store_apart(target, "current_complaints", current, without_id)
 
 
 def curate_staged_complaints(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the staged complaints typed, and quarantine those that fail a strict conversion."""
     stage = read_table(spark, data_dir, "stage_rows")
@@ -110,7 +111,7 @@ def curate_staged_complaints(
     screened = materialized(functools.reduce(DataFrame.unionByName, channels))
     typed = screened.where("reason IS NULL").drop("data", "reason")
     refused = screened.where("reason IS NOT NULL").select("stage_path", "row_no", "data", "reason")
-    return _store_apart(Warehouse.at(spark, warehouse), "staged_complaints", typed, refused)
+    return _store_apart(Warehouse.at(spark, warehouse_dir), "staged_complaints", typed, refused)
 
 
 def _staged_complaints(stage: DataFrame, feed: Feed) -> DataFrame:

@@ -94,10 +94,10 @@ def rebuild(
 
 
 def rebuild_models_gated(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Rebuild both layers from the loaded feeds and report on each of the ten tables."""
-    report = rebuild(Warehouse.at(spark, warehouse), read_feeds(spark, data_dir), as_of)
+    report = rebuild(Warehouse.at(spark, warehouse_dir), read_feeds(spark, data_dir), as_of)
     return report.to_frame(spark)
 
 

@@ -71,11 +71,11 @@ def restate(table: KeyedTable, counted: DataFrame, arrived: DataFrame, load_name
 def restate_late_days(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse_dir: str | None = None,
     late_from: datetime = LATE_LOADS_FROM,
 ) -> DataFrame:
     """Store the daily summary as it stood at a time, apply the loads since, list what changed."""
-    table = summary_table(Warehouse.at(spark, warehouse))
+    table = summary_table(Warehouse.at(spark, warehouse_dir))
     counted, arrived = split_by_load_time(read_deliveries(spark, data_dir), [late_from])
     if not table.exists():
         table.upsert(summarize(counted))

@@ -3,9 +3,9 @@
 import functools
 import logging
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from caredesk.sources.tables import FeedRows, read_feeds
 
 log = logging.getLogger(__name__)
 
+NOT_NULL, UNIQUE = "not_null", "unique"
 RESULT_SCHEMA = (
     "table_name string, column_name string, check_name string, failures bigint, passed boolean"
 )
@@ -32,9 +33,13 @@ class Checks:
     not_null: Sequence[str] = ()
     unique: Sequence[str] = ()
 
+    def kinds(self) -> list[tuple[Sequence[str], str]]:
+        """The columns of each kind of check that the table has."""
+        return [kind for kind in ((self.not_null, NOT_NULL), (self.unique, UNIQUE)) if kind[0]]
+
     def names(self) -> list[tuple[str, str]]:
-        """The column and the name of each check."""
-        return [*zip(self.not_null, repeat("not_null")), *zip(self.unique, repeat("unique"))]
+        """The column and the kind of each check."""
+        return [(column, kind) for columns, kind in self.kinds() for column in columns]
 
 
 CURATED_CHECKS = {
@@ -110,22 +115,32 @@ def run_checks(
     non-null values that occur more than once. `weights` names, per table, a column that says how
     many rows each of its rows stands for.
     """
-    suspects = [
-        rows.withColumn("table_name", F.lit(table))
-        for table, checks in declared.items()
-        for rows in _suspects(tables[table], checks, (weights or {}).get(table, "1L"))
-    ]
-    check = ["table_name", "column_name", "check_name"]
+    names = [(table, *name) for table, checks in declared.items() for name in checks.names()]
+
+    def suspects(table: str, columns: Sequence[str], check: str) -> DataFrame:
+        """`(check_no, value, weight)` for every value that may fail a check of one kind."""
+        test = "IS NULL" if check == NOT_NULL else "IS NOT NULL"
+        pairs = ", ".join(f"{names.index((table, c, check))}, STRING({c})" for c in columns)
+        # This filter reaches a stored table's scan, which then skips row groups without nulls.
+        rows = tables[table].where(" OR ".join(f"{column} {test}" for column in columns))
+        return rows.selectExpr(
+            f"stack({len(columns)}, {pairs}) AS (check_no, value)",
+            f"{(weights or {}).get(table, '1L')} AS weight",
+        ).where(f"value {test}")
+
+    kinds = [(table, *kind) for table, checks in declared.items() for kind in checks.kinds()]
     found = (
-        functools.reduce(DataFrame.unionByName, suspects)
-        .groupBy(*check, "value")
+        functools.reduce(DataFrame.unionByName, starmap(suspects, kinds))
+        .groupBy("check_no", "value")
         .agg(F.expr("sum(weight) AS uses"))
-        .groupBy(*check)
-        .agg(F.expr("sum(IF(value IS NULL, uses, BIGINT(uses > 1)))"))
+        .where("value IS NULL OR uses > 1")
+        .groupBy("check_no")
+        .agg(F.expr("sum(IF(value IS NULL, uses, 1))"))
+    )
+    failures = Counter(dict(found.collect()))
+    report = CheckReport(
+        [Result(*name, failures[no], failures[no] == 0) for no, name in enumerate(names)]
     )
-    failures = Counter({tuple(name): count for *name, count in found.collect()})
-    names = [(table, *name) for table, checks in declared.items() for name in checks.names()]
-    report = CheckReport([Result(*name, failures[name], failures[name] == 0) for name in names])
     if not report.passed:
         failing = [table for table in declared if report.failed_checks(table)]
         log.warning("Checks failed on %s", ", ".join(failing))
@@ -157,22 +172,3 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_agents": gold.agent_dimension(curated[AGENTS]),
     }
     return check_gold(tables, fact_weight="fact_rows").to_frame(spark)
-
-
-def _suspects(rows: DataFrame, checks: Checks, weight: str) -> Iterator[DataFrame]:
-    """Give `(column_name, value, check_name, weight)` for every value that may fail a check."""
-
-    def stacked(source: DataFrame, columns: Sequence[str], check: str) -> DataFrame:
-        pairs = ", ".join(f"'{column}', STRING({column})" for column in columns)
-        return source.selectExpr(
-            f"stack({len(columns)}, {pairs}) AS (column_name, value)",
-            f"'{check}' AS check_name",
-            f"{weight} AS weight",
-        )
-
-    if checks.not_null:
-        # This filter reaches a stored table's scan, which then skips row groups without nulls.
-        incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in checks.not_null))
-        yield stacked(incomplete, checks.not_null, "not_null").where("value IS NULL")
-    if checks.unique:
-        yield stacked(rows, checks.unique, "unique").where("value IS NOT NULL")

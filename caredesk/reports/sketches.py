@@ -3,7 +3,7 @@
 from itertools import combinations
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from caredesk.feeds import CALLS, CHANNELS
@@ -17,6 +17,8 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 # Counts are off by at most about 3.5 parts in this many of all calls.
 TRACKED_CALLERS = 10_000
+# Tasks' sketches are first merged in this many groups, so that no task has to merge them all.
+MERGE_GROUPS = 256
 
 
 def daily_customer_sketches(delivered: DataFrame) -> DataFrame:
@@ -42,9 +44,9 @@ def monthly_customers(sketches: DataFrame) -> DataFrame:
 def channel_overlap(delivered: DataFrame) -> DataFrame:
     """For each pair of channels, the customers in either and in both, from theta sketches."""
 
-    def sketch(channel: str) -> str:
+    def sketch(channel: str) -> Column:
         customer = f"IF(channel = '{channel}', xxhash64(customer_id), NULL)"
-        return f"theta_sketch_agg({customer}, {SKETCH_BITS}) AS {channel}"
+        return F.expr(f"theta_sketch_agg({customer}, {SKETCH_BITS}) AS {channel}")
 
     def pair(a: str, b: str) -> str:
         either = f"theta_sketch_estimate(theta_union({a}, {b}, {SKETCH_BITS}))"
@@ -52,7 +54,11 @@ def channel_overlap(delivered: DataFrame) -> DataFrame:
         return f"""struct('{a}' AS channel_a, '{b}' AS channel_b,
                           {either} AS approx_either, least({both}, {either}) AS approx_both)"""
 
-    sketches = delivered.where("customer_id IS NOT NULL").selectExpr(*map(sketch, CHANNELS))
+    sketches = (
+        _in_merge_groups(delivered.where("customer_id IS NOT NULL"))
+        .agg(*map(sketch, CHANNELS))
+        .selectExpr(*(f"theta_union_agg({name}, {SKETCH_BITS}) AS {name}" for name in CHANNELS))
+    )
     pairs = ", ".join(pair(a, b) for a, b in combinations(sorted(CHANNELS), 2))
     return sketches.selectExpr(f"inline(array({pairs}))")
 
@@ -78,21 +84,29 @@ def call_length_quantiles(calls: DataFrame) -> DataFrame:
 
 def heavy_callers(calls: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The customers with about a given share of all calls or more, from a frequent-items sketch."""
-    top = f"approx_top_k(customer_id, {ceil(2 / min_share)}, {TRACKED_CALLERS})"
+    top = f"approx_top_k_estimate(callers, {ceil(2 / min_share)})"
     return (
-        calls.where("customer_id IS NOT NULL")
-        .selectExpr(f"{top} AS top", "count(1) AS total_calls")
-        .selectExpr("inline(top) AS (customer_id, approx_calls)", "total_calls")
+        _in_merge_groups(calls.where("customer_id IS NOT NULL"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(customer_id, {TRACKED_CALLERS}) AS callers"),
+            F.expr("count(1) AS calls"),
+        )
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(callers, {TRACKED_CALLERS}) AS callers"),
+            F.expr("sum(calls) AS total_calls"),
+        )
+        .selectExpr(f"inline({top}) AS (customer_id, approx_calls)", "total_calls")
         .where(F.col("approx_calls") >= F.col("total_calls") * min_share)
     )
 
 
 def approx_distinct_complainants(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store daily sketches of who complained, and estimate months and totals from them."""
     sketches = daily_customer_sketches(read_deliveries(spark, data_dir))
-    stored = Warehouse.at(spark, warehouse).replace("gold", "daily_customer_sketches", sketches)
+    stored = Warehouse.at(spark, warehouse_dir).replace("gold", "daily_customer_sketches", sketches)
     return monthly_customers(stored)
 
 
@@ -109,3 +123,8 @@ def approx_call_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_heavy_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few accounts that cause a large share of all calls."""
     return heavy_callers(read_deliveries(spark, data_dir, [CALLS]))
+
+
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    group = F.expr(f"pmod(spark_partition_id(), {MERGE_GROUPS})")
+    return rows.withColumn("merge_group", group).groupBy("merge_group")

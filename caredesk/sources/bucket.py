@@ -110,7 +110,7 @@ class FolderBucket(Bucket):
         )
 
     def _zero_byte_objects(self, files: DataFrame, filled: DataFrame) -> DataFrame:
-        """Spark lists files without content but leaves them out of every scan."""
+        """Spark lists files without content but leaves them out of scans; their time is unknown."""
         listed = listed_files(files).selectExpr(
             f"{self._key('uri')} AS object_key",
             "CAST(NULL AS TIMESTAMP) AS modified_at",

@@ -12,7 +12,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._path.getFileSystem(settings)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)

@@ -21,7 +21,7 @@ from caredesk.sources.tables import stream_table
 from caredesk.storage.scratch import materialized
 from caredesk.storage.table import Table
 from caredesk.storage.warehouse import Warehouse
-from caredesk.streaming.runner import LAYER, start_stream, state_on_disk
+from caredesk.streaming.runner import LAYER, start_stream
 
 SURGE_STEP = timedelta(minutes=15)
 SURGE_STEPS_PER_WINDOW = 4
@@ -94,8 +94,7 @@ def start_distinct_calls(
     )
     table = distinct_calls_table(warehouse)
     new = sightings.where("is_new")
-    with state_on_disk(warehouse.spark):
-        return start_stream(warehouse, "distinct_calls", new, table.append, "update", every)
+    return start_stream(warehouse, "distinct_calls", new, table.append, "update", every)
 
 
 def start_surge_alerts(
@@ -123,10 +122,10 @@ def start_surge_alerts(
 
 
 def stream_enriched_calls(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Add customer and agent details to the calls that have arrived, and return all so far."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     calls = stream_table(spark, data_dir, CALLS.raw_table)
     customers = segmented_customers(read_customer_rows(spark, data_dir), as_of)
     start_enriched_calls(target, calls, customers, read_agents(spark, data_dir)).awaitTermination()
@@ -134,19 +133,19 @@ def stream_enriched_calls(
 
 
 def stream_distinct_calls(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Drop calls that arrive again unchanged, let corrections through, and return all so far."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     start_distinct_calls(target, stream_table(spark, data_dir, CALLS.raw_table)).awaitTermination()
     return distinct_calls_table(target).read()
 
 
 def stream_call_surges(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Bring the alerts on hours that one category dominates up to date, and return them."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     start_surge_alerts(target, stream_table(spark, data_dir, CALLS.raw_table)).awaitTermination()
     return surge_alerts_table(target).read()
 

@@ -12,7 +12,7 @@ from caredesk.operators.timeline import FirstAfter, Timeline
 from caredesk.sources.tables import stream_feeds
 from caredesk.storage.table import KeyedTable, Table
 from caredesk.storage.warehouse import Warehouse
-from caredesk.streaming.runner import LAYER, start_stream, state_on_disk
+from caredesk.streaming.runner import LAYER, start_stream
 
 
 def daily_report_table(warehouse: Warehouse) -> Table:
@@ -61,8 +61,7 @@ def start_open_cases(
     def write(batch: DataFrame, label: str) -> None:
         table.upsert(batch, label, remove=F.col("resolved"))
 
-    with state_on_disk(warehouse.spark):
-        return start_stream(warehouse, "open_cases", cases, write, "update", every)
+    return start_stream(warehouse, "open_cases", cases, write, "update", every)
 
 
 def start_escalations(
@@ -99,30 +98,30 @@ def start_escalations(
 
 
 def stream_daily_complaints(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Bring the live daily report up to date with the files that have arrived, and return it."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     delivered = deliveries(stream_feeds(spark, data_dir, COMPLAINT_FEEDS))
     start_daily_report(target, delivered).awaitTermination()
     return daily_report_table(target).read()
 
 
 def stream_open_cases(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Bring the work list of unresolved written complaints up to date, and return it."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     delivered = deliveries(stream_feeds(spark, data_dir, WRITTEN_FEEDS))
     start_open_cases(target, delivered).awaitTermination()
     return open_cases_table(target).read()
 
 
 def stream_call_after_post(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Bring the table of posts that escalated to a call up to date, and return it."""
-    target = Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse_dir)
     delivered = deliveries(stream_feeds(spark, data_dir, [SOCIAL, CALLS]))
     start_escalations(target, delivered).awaitTermination()
     return escalations_table(target).read()

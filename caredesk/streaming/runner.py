@@ -1,17 +1,21 @@
 """Start a stream that writes to the warehouse and can be stopped and restarted at any point."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from caredesk.session import shuffle_tasks
 from caredesk.storage.warehouse import Warehouse
 
 LAYER = "live"
+SMALL_STATE_PARTITIONS = 8
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def start_stream(
@@ -36,26 +40,42 @@ def start_stream(
         write(batch, f"{name}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.path("checkpoints", name))
         .trigger(**trigger)
         .foreachBatch(write_batch)
-        .start()
     )
+    with _while_starting(rows.sparkSession, _state_settings(rows.sparkSession, output_mode)):
+        return writer.start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started inside RocksDB for their state, unless the session names a store.
+def _state_settings(spark: SparkSession, output_mode: str) -> dict[str, str]:
+    """Fit the state store to the size of the state.
 
-    Spark's default store lives on the heap, which cannot hold an entry for every complaint.
+    A result that is written whole on every batch is small, and would waste a store per shuffle
+    task. One that is updated has an entry per record, too many for the default store on the heap.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    if output_mode == "complete":
+        partitions = min(SMALL_STATE_PARTITIONS, shuffle_tasks(spark))
+        return {"spark.sql.shuffle.partitions": str(partitions)}
+    if output_mode == "update":
+        return {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    return {}
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings just long enough for a starting stream to take its own copy of them."""
+    with _SETTINGS_LOCK:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

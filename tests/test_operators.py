@@ -136,8 +136,8 @@ def edit_distance(a: str, b: str) -> int:
     return above[-1]
 
 
-@pytest.mark.parametrize("crowded_block", [0, 10**6], ids=["many pieces", "few pieces"])
-def test_near_texts_misses_no_pair(spark, crowded_block):
+@pytest.mark.parametrize("tiers", [{0: 3}, {0: 5}, {0: 3, 20: 8}])
+def test_near_texts_misses_no_pair(spark, tiers):
     invent = random.Random(3)
 
     def mistyped(text: str) -> str:
@@ -155,7 +155,7 @@ def test_near_texts_misses_no_pair(spark, crowded_block):
         if (distance := edit_distance(a, b)) <= 2
     ]
     rows = [(block, text) for block, texts in enumerate(blocks) for text in texts]
-    pairs = near_texts(local_frame(spark, rows, "block int, text string"), crowded_block).collect()
+    pairs = near_texts(local_frame(spark, rows, "block int, text string"), tiers).collect()
     assert_rows([(block, *sorted([a, b]), distance) for block, a, b, distance in pairs], expected)
 
 
