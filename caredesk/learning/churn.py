@@ -67,7 +67,7 @@ def train_churn(
 ) -> PipelineModel | None:
     """Fit on the labels that are not held out, store the model, and judge it on the others."""
     outcomes = labels.selectExpr("customer_id", "holdout", "DOUBLE(churned = 1) AS outcome")
-    examples = features.join(outcomes, "customer_id").withColumn("weight", F.lit(1.0))
+    examples = materialized(features.join(outcomes, "customer_id")).withColumn("weight", F.lit(1.0))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = fit_probability(examples.where("NOT holdout"), assembler)
     if model:

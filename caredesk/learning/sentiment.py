@@ -26,7 +26,8 @@ def train_sentiment(
 
     Naive Bayes needs a single pass, and sums of counts come out the same in any order.
     """
-    examples = posts.join(labels.where(F.col("sentiment").isin(*SENTIMENTS)), "complaint_id")
+    usable = labels.where(F.col("sentiment").isin(*SENTIMENTS))
+    examples = materialized(posts.join(usable, "complaint_id"))
     model = _fit(examples.where("NOT holdout"))
     if model:
         model = save_model(warehouse, MODEL, model)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredesk.defaults import RUN_TIME, WEB_FORM_SCHEMA
@@ -67,8 +67,7 @@ class Landing:
         return object_outcomes(self.entries)
 
     def tally(self) -> Tally:
-        counts = (f"count_if(outcome = '{outcome}')" for outcome in (LANDED, EMPTY, REJECTED))
-        return Tally(*self.outcomes().selectExpr(*counts, "coalesce(sum(rows_landed), 0)").first())
+        return Tally(*self.outcomes().agg(*_tally_counts().values()).first())
 
     def rejected(self) -> DataFrame:
         """`(feed, source_object, reason)` of each object that was left out as malformed."""
@@ -99,7 +98,10 @@ def ingest_files(warehouse: Warehouse, bucket: Bucket, feed: Feed, run_time: dat
 
 
 def ingest_roster(warehouse: Warehouse, bucket: Bucket, run_time: datetime) -> Landing:
-    """Land the export of the agent sheet. Raises `RosterError` if it is missing or malformed."""
+    """Land the export of the agent sheet. Raises `RosterError` if it is missing or malformed.
+
+    An empty sheet lands nothing, though it still takes back an earlier landing of the same date.
+    """
     export = bucket.under(AGENTS.prefix).where(F.col("object_key") == ROSTER_KEY)
     table = landing_table(warehouse, AGENTS, run_time)
     draft = _draft(table, AGENTS, read_files(export, AGENTS), run_time)
@@ -107,7 +109,8 @@ def ingest_roster(warehouse: Warehouse, bucket: Bucket, run_time: datetime) -> L
         raise RosterError(f"{ROSTER_KEY} is missing")
     if draft.measures["rejected"]:
         raise RosterError(draft.measures["example"])
-    table.publish(draft, label=_run_label(run_time))
+    if draft.measures["records"] or table.exists():
+        table.publish(draft, label=_run_label(run_time))
     return Landing(AGENTS, table.read_writes([draft]))
 
 
@@ -125,7 +128,8 @@ def ingest_new_files(warehouse: Warehouse, bucket: Bucket, feed: Feed, run_time:
     new one are not opened.
     """
     objects = bucket.under(feed.prefix)
-    handled = handled_objects(warehouse, feed).selectExpr("source_object AS object_key")
+    _note_handled_objects(warehouse, feed)
+    handled = handled_objects(warehouse, feed).read().selectExpr("source_object AS object_key")
     listing = objects.whole.select("object_key", "modified_at")
     new, found = measured(
         listing.join(handled, "object_key", "left_anti"),
@@ -134,18 +138,13 @@ def ingest_new_files(warehouse: Warehouse, bucket: Bucket, feed: Feed, run_time:
     if found["row_count"] == 0:
         return Tally()
     recent = objects.where(f"size_bytes = 0 OR modified_at >= timestamp_micros({found['oldest']})")
-    chosen = recent.among(new)
-    return _land(warehouse, feed, read_files(chosen, feed), run_time, mode="append").tally()
+    _land(warehouse, feed, read_files(recent.among(new), feed), run_time, mode="append")
+    return _note_handled_objects(warehouse, feed)
 
 
-def handled_objects(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The outcome of every object that any run has handled for a feed.
-
-    The record is taken from the published landings, so a stopped run cannot leave it wrong.
-    """
-    record = warehouse.table("control", f"handled_{feed.name}", _HANDLED_SCHEMA)
-    record.catch_up(landing_tables(warehouse, feed).values(), object_outcomes)
-    return record.read()
+def handled_objects(warehouse: Warehouse, feed: Feed) -> Table:
+    """The record that incremental runs keep: the outcome of each of a feed's handled objects."""
+    return warehouse.table("control", f"handled_{feed.name}", _HANDLED_SCHEMA)
 
 
 def ingest_web_form_tables(
@@ -160,6 +159,20 @@ def ingest_web_form_tables(
     return ingest_tables(Warehouse.at(spark, warehouse_dir), database, run_time, schema).rows()
 
 
+def _note_handled_objects(warehouse: Warehouse, feed: Feed) -> Tally:
+    """Extend the record from the published landings, so a stopped run cannot leave it wrong."""
+    landings = landing_tables(warehouse, feed).values()
+    noted = handled_objects(warehouse, feed).catch_up(landings, object_outcomes, **_tally_counts())
+    return Tally(*(noted[name] for name in Tally._fields))
+
+
+def _tally_counts() -> dict[str, Column]:
+    """The aggregates that make a `Tally` of object outcomes."""
+    objects = {f"objects_{o}": f"count_if(outcome = '{o}')" for o in (LANDED, EMPTY, REJECTED)}
+    counts = {**objects, "rows_landed": "coalesce(sum(rows_landed), 0)"}
+    return {name: F.expr(count) for name, count in counts.items()}
+
+
 def _land(
     warehouse: Warehouse, feed: Feed, entries: DataFrame, run_time: datetime, mode: Mode = "replace"
 ) -> Landing:
@@ -178,6 +191,7 @@ def _draft(table: Table, feed: Feed, entries: DataFrame, run_time: datetime) ->
     stamps.update(dict.fromkeys(AUDIT_COLUMNS, time_literal(run_time)))
     return table.draft(
         entries.withColumns(stamps),
+        records=F.expr("count(record)"),
         rejected=F.expr("count(reason)"),
         example=F.expr("min(concat(source_object, ': ', reason))"),
     )

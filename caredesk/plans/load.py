@@ -109,9 +109,10 @@ def _loaded_files(warehouse: Warehouse, feed: Feed) -> Table:
 
 def _note_loaded_files(warehouse: Warehouse, feed: Feed) -> int:
     """Extend the list of loaded files from the raw table itself, so the two cannot disagree."""
-    return _loaded_files(warehouse, feed).catch_up(
+    noted = _loaded_files(warehouse, feed).catch_up(
         [raw_table(warehouse, feed)], lambda rows: rows.select("stage_path").distinct()
     )
+    return noted["row_count"]
 
 
 def _not_yet_loaded(warehouse: Warehouse, feed: Feed, rows: DataFrame, spread_by: str) -> DataFrame:

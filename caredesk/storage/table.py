@@ -11,6 +11,7 @@ job can tell what it has already done. A table has one writer at a time, and not
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -143,21 +144,24 @@ class Table:
         return None if label and self.has_label(label) else self.publish(draft, "append", label)
 
     def catch_up(
-        self, sources: Iterable["Table"], summarize: Callable[[DataFrame], DataFrame]
-    ) -> int:
+        self,
+        sources: Iterable["Table"],
+        summarize: Callable[[DataFrame], DataFrame],
+        **counts: Column,
+    ) -> Counter:
         """Append a summary of what the sources have published since the last call.
 
-        Returns the number of rows appended.
+        Returns the `row_count` of the appended rows, and any other counts over them.
         """
         covered = {commit.label for commit in self.commits()}
-        appended = 0
+        totals = Counter()
         for source in sources:
             newest_first = reversed(source.live_commits())
             pending = list(takewhile(lambda commit: commit.folder not in covered, newest_first))
             if pending:
-                summary = summarize(source.read_writes(pending))
-                appended += self.append(summary, label=pending[0].folder).row_count
-        return appended
+                draft = self.draft(summarize(source.read_writes(pending)), **counts)
+                totals.update(self.publish(draft, "append", label=pending[0].folder).measures)
+        return totals
 
 
 class KeyedTable:

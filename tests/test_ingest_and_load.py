@@ -49,9 +49,10 @@ def test_a_rerun_replaces_the_landing_of_its_date_only(spark, tmp_path, warehous
 
 
 @pytest.mark.parametrize("sheet", ["", "iD,NamE\n"])
-def test_an_empty_roster_is_no_error(spark, tmp_path, warehouse, sheet):
+def test_an_empty_roster_lands_nothing_and_is_no_error(spark, tmp_path, warehouse, sheet):
     bucket = small_desk(spark, tmp_path, {ingest.ROSTER_KEY: sheet}).bucket
     assert ingest.ingest_roster(warehouse, bucket, RUN_TIME).rows().isEmpty()
+    assert not ingest.landing_table(warehouse, AGENTS, RUN_TIME).exists()
 
 
 @pytest.mark.parametrize("sheet", [None, "iD\n1,2\n"])
