@@ -28,6 +28,14 @@ def test_the_fact_needs_no_shuffle_while_its_dimensions_are_small(spark, sample_
     assert "post_text" not in plan
 
 
+def test_salted_joins_still_read_only_the_columns_in_use(spark, sample_dir, no_broadcasts, plan_of):
+    curated = curate_all(read_feeds(spark, sample_dir))
+    fact = gold.complaint_fact(curated, gold.customer_dimension(curated[CUSTOMERS], AS_OF))
+    plan = plan_of(gold.daily_report(fact))
+    assert "_salt" in plan
+    assert not re.search("ReadSchema: .*(complaint_category|resolution_status|address)", plan)
+
+
 def test_versions_are_reduced_before_their_shuffle_and_unused_columns_are_not_read(
     spark, sample_dir, plan_of
 ):
