@@ -5,18 +5,20 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from caredesk.defaults import WEB_FORM_SCHEMA
 from caredesk.feeds import ALL_FEEDS, FILE_FEEDS
-from caredesk.plans.ingest import ingest_files, ingest_new_files
+from caredesk.plans.incremental import refresh_incrementally
+from caredesk.plans.ingest import ingest_files, ingest_new_files, retry_rejected
 from caredesk.plans.load import load_landings, load_parquet_stage
+from caredesk.plans.publish import publish_landings
 from caredesk.plans.quarantine import clean_and_rebuild
 from caredesk.plans.rebuild import BOTH_LAYERS, RunReport, rebuild
-from caredesk.plans.refresh import Sources, refresh
+from caredesk.plans.refresh import Sources, due_run_time, refresh
 from caredesk.queries import QUERIES
 from caredesk.session import build_session
 from caredesk.sources.bucket import FolderBucket
@@ -24,6 +26,7 @@ from caredesk.sources.database import ExportedDatabase, JdbcDatabase
 from caredesk.sources.parquet_stage import ParquetStage
 from caredesk.sources.raw import read_raw
 from caredesk.sources.tables import read_feeds
+from caredesk.storage.retention import expired_folders
 from caredesk.storage.warehouse import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
@@ -45,15 +48,34 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
         database = ExportedDatabase.in_folder(spark, args.database_dump)
     sources = Sources(FolderBucket(spark, args.bucket), database, args.schema)
     warehouse = Warehouse(spark, args.warehouse)
-    return _finish(spark, refresh(sources, warehouse, args.run_time, args.latest_only))
+    now = datetime.now(timezone.utc)
+    if args.incremental:
+        return _finish(spark, refresh_incrementally(sources, warehouse, args.run_time or now))
+    run_time = args.run_time or due_run_time(warehouse, now)
+    return _finish(spark, refresh(sources, warehouse, run_time, args.latest_only))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Land the customer, call and social files of a bucket."""
-    land = ingest_new_files if args.only_new else lambda *given: ingest_files(*given).tally()
+    land = args.land or (lambda *given: ingest_files(*given).tally())
     warehouse, bucket = Warehouse(spark, args.warehouse), FolderBucket(spark, args.bucket)
+    run_time = args.run_time or datetime.now(timezone.utc)
     for feed in FILE_FEEDS:
-        print(feed.name, land(warehouse, bucket, feed, args.run_time))
+        print(feed.name, land(warehouse, bucket, feed, run_time))
+    return 0
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the landings of a date as plain Parquet for other tools."""
+    publish_landings(Warehouse(spark, args.warehouse), args.to, args.date)
+    return 0
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Print the folders that no reader has needed for some days. Nothing is deleted."""
+    before = datetime.now(timezone.utc) - timedelta(days=args.keep_days)
+    for folder in expired_folders(Warehouse(spark, args.warehouse), before):
+        print(folder)
     return 0
 
 
@@ -141,8 +163,11 @@ def _parser() -> argparse.ArgumentParser:
     refreshing, ingesting = add("refresh", _refresh), add("ingest", _ingest)
     for sub in (refreshing, ingesting):
         sub.add_argument("--bucket", required=True, help="root of the source files")
-        sub.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="in UTC")
-    ingesting.add_argument("--only-new", action="store_true", help="skip files handled before")
+        sub.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC")
+    choice = ingesting.add_mutually_exclusive_group()
+    for flag, land in (("--only-new", ingest_new_files), ("--retry-rejected", retry_rejected)):
+        purpose = land.__doc__.splitlines()[0]
+        choice.add_argument(flag, dest="land", action="store_const", const=land, help=purpose)
     database = refreshing.add_mutually_exclusive_group(required=True)
     database.add_argument("--jdbc-url", help="the web database")
     database.add_argument("--database-dump", help="a folder with web_db_tables and web_db_rows")
@@ -158,9 +183,17 @@ def _parser() -> argparse.ArgumentParser:
     scope = rebuilding.add_mutually_exclusive_group()
     scope.add_argument("--layer", choices=BOTH_LAYERS)
     scope.add_argument("--quarantine", action="store_true", help="set failing rows aside first")
-    for sub in (refreshing, rebuilding):
+    extent = refreshing.add_mutually_exclusive_group()
+    extent.add_argument("--incremental", action="store_true", help="only new objects and tables")
+    for sub in (extent, rebuilding):
         sub.add_argument("--latest-only", action="store_true", help="one landing per object")
 
+    publishing = add("publish", _publish)
+    publishing.add_argument("--to", required=True, help="root of raw/<feed>/<date>/<name>.parquet")
+    publishing.add_argument("--date", type=date.fromisoformat, default=now.date())
+
+    add("expired", _expired).add_argument("--keep-days", type=float, default=7)
+
     previewing = add("preview", _preview)
     previewing.add_argument("table", help="such as gold.fct_all_complaints")
 
@@ -168,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.formatter_class = argparse.RawDescriptionHelpFormatter
     querying.epilog = "\n".join(f"{n}\n    {q.__doc__.splitlines()[0]}" for n, q in QUERIES.items())
     querying.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
-    querying.add_argument("--data", required=True, help="a data folder or a warehouse to read")
+    querying.add_argument("--data", required=True, help="a data folder; in batch, a warehouse too")
     querying.add_argument("--option", action="append", default=[], help="such as as_of=2026-01-31")
     querying.add_argument("--output", help="a new folder for the whole result as Parquet")
     for sub in (previewing, querying):

@@ -1,5 +1,7 @@
 """Read schemaless documents, held as JSON text or as variants."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,30 +20,67 @@ _NON_INTEGER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-0
 _AT_RISK = f"(?!{_SHORT_FRACTION}{_VALUE_END}){_NON_INTEGER}{_VALUE_END}"
 _UP_TO_NUMBER_AT_RISK = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_AT_RISK}))*+:\s*+)({_AT_RISK})'
 
+# Stands for text that no document holds.
+_MARK = uuid.uuid4().hex
+
+
+def parse_document(text: str) -> Column:
+    """Parse exactly one JSON object into a map of texts. Anything else gives null.
+
+    A JSON string gives its text, a number its digits as written, and any other value its JSON
+    text, in which numbers are numbers.
+    """
+    return _unmarked(_parse(text, FIELD_MAP))
+
+
+def parse_records(text: str) -> Column:
+    """Like `parse_document`, for exactly one array of such objects."""
+    return F.transform(_parse(text, f"array<{FIELD_MAP}>"), _unmarked)
+
+
+def parse_columns(text: str) -> Column:
+    """Like `parse_document`, for exactly one object of such objects."""
+    columns = _parse(text, f"map<string,{FIELD_MAP}>")
+    return F.transform_values(columns, lambda _, cells: _unmarked(cells))
+
+
+def parse_variant_object(text: str) -> Column:
+    """Parse exactly one JSON object into a variant. Anything else gives null."""
+    # The parser stops after the first document. The mark is second only if nothing came between.
+    envelope = f"""try_parse_json(concat('[', {text}, ',"{_MARK}"]'))"""
+    is_alone = f"try_variant_get(parsed, '$[1]', 'string') = '{_MARK}'"
+    alone = f"filter(array({envelope}), parsed -> {is_alone})"
+    return F.expr(rf"IF({text} RLIKE r'^\s*\{{', variant_get(get({alone}, 0), '$[0]'), NULL)")
 
-def parse_document(text: str, shape: str = FIELD_MAP) -> Column:
-    """Parse exactly one JSON document of the given shape. Anything else gives null.
 
-    Where the shape asks for a string, a JSON string gives its text, a number its digits as
-    written, and any other value its JSON text. Inside such a nested value, a number at risk keeps
-    its digits by turning into a string.
+def _parse(text: str, shape: str) -> Column:
+    """One document of a shape, in which each number at risk has become a marked string.
+
+    `from_json` ignores whatever follows the first document, so the text goes into an envelope,
+    which has to come out with just its own two keys and one element.
     """
-    exact = F.regexp_replace(F.expr(text), _UP_TO_NUMBER_AT_RISK, '$1"$2"')
-    # `from_json` ignores whatever follows the first document. Inside an envelope, a second
-    # document or trailing text is a syntax error, and `whole` is never reached.
+    marked = F.regexp_replace(F.expr(text), _UP_TO_NUMBER_AT_RISK, f'$1"{_MARK}$2"')
     envelope = F.from_json(
-        F.concat(F.lit('[{"document":'), exact, F.lit(',"whole":true}]')),
-        f"array<struct<document: {shape}, whole: boolean>>",
+        F.concat(F.lit('{"document":['), marked, F.lit(f'],"{_MARK}":[]}}')),
+        f"map<string,array<{shape}>>",
         _STRICT_JSON,
     )
-    return F.get(F.filter(envelope, lambda parsed: parsed["whole"]), 0)["document"]
 
+    def is_intact(parsed: Column) -> Column:
+        has_own_keys = F.map_keys(parsed) == F.lit(["document", _MARK])
+        return has_own_keys & (F.size(parsed["document"]) == 1)
 
-def parse_variant_object(text: str) -> Column:
-    """Parse exactly one JSON object into a variant. Anything else gives null."""
-    # `try_parse_json` also stops after the first document, unless that stands in an envelope.
-    envelope = f"""try_parse_json(concat('{{"document":', {text}, '}}'))"""
-    return F.expr(rf"IF({text} RLIKE r'^\s*\{{', variant_get({envelope}, '$.document'), NULL)")
+    return F.get(F.filter(F.array(envelope), is_intact), 0)["document"][0]
+
+
+def _unmarked(fields: Column) -> Column:
+    """Turn marked strings back into their digits, also inside the JSON text of nested values."""
+
+    def restored(_key: Column, value: Column) -> Column:
+        digits = F.regexp_replace(value, f'"{_MARK}([^"]*)"|^{_MARK}', "$1")
+        return F.when(value.contains(_MARK), digits).otherwise(value)
+
+    return F.transform_values(fields, restored)
 
 
 def variant_text(document: str, key: str) -> Column:

@@ -16,6 +16,7 @@ from caredesk.functions.parsing import Reader, read_date, read_number, read_stam
 from caredesk.functions.text import proper_case
 from caredesk.functions.times import epoch_micros
 from caredesk.sources.tables import FeedRows, read_feed
+from caredesk.storage.table import Mode
 from caredesk.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -196,8 +197,15 @@ def curate_all(feeds: FeedRows) -> FeedRows:
     return {feed: curate(rows, feed) for feed, rows in feeds.items()}
 
 
-def build_curated(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> Build:
-    """Replace a feed's curated table, unless a strict column holds an unreadable value.
+def build_curated(
+    warehouse: Warehouse,
+    feed: Feed,
+    rows: DataFrame,
+    mode: Mode = "replace",
+    label: str = "",
+    based_on: int | None = None,
+) -> Build:
+    """Replace or extend a feed's curated table, unless a strict column holds an unreadable value.
 
     The unreadable values are counted while the table is written, so the feed is read once.
     """
@@ -206,14 +214,15 @@ def build_curated(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> Build:
     draft = table.draft(
         _curate_and_flag(rows, model),
         hidden=["unreadable"],
+        based_on=based_on,
         unreadable_rows=F.expr("count(unreadable)"),
         column=F.expr("min(unreadable)"),
     )
     unreadable_rows = draft.measures["unreadable_rows"]
     if unreadable_rows == 0:
-        return Build(warehouse.publish(LAYER, model.table, draft), draft.row_count, 0)
+        return Build(warehouse.publish(LAYER, model.table, draft, mode, label), draft.row_count, 0)
     log.error(
-        "%s was not replaced: %d rows hold unreadable values, for example in %s",
+        "%s was left as it is: %d rows hold unreadable values, for example in %s",
         model.table,
         unreadable_rows,
         draft.measures["column"],

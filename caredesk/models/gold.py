@@ -18,11 +18,20 @@ from caredesk.functions.text import proper_case
 from caredesk.functions.times import hours_crossed, midnight
 from caredesk.models.curated import curate, curate_all
 from caredesk.operators.lookup import lookup
+from caredesk.session import concurrently
 from caredesk.sources.tables import FeedRows, read_feed, read_feeds
+from caredesk.storage.scratch import measured
 from caredesk.storage.warehouse import Warehouse, sql_text
 
 LAYER = "gold"
 FACT = "fct_all_complaints"
+FACT_SCHEMA = """
+    channel string, complaint_id string, customer_id string, agent_id bigint,
+    complaint_category string, request_date timestamp_ntz, resolution_date timestamp_ntz,
+    resolution_status string, customer_name string, customer_email string, customer_gender string,
+    customer_address string, signup_date date, date_of_birth date, customer_segment string,
+    agent_name string, agent_experience string, agent_state string, resolved_flag boolean,
+    resolution_hours bigint, request_day timestamp_ntz"""
 DAILY_REPORT_SCHEMA = """
     request_day timestamp_ntz, channel string, total_complaints bigint, total_resolved bigint,
     avg_resolution_hours double, total_unresolved bigint"""
@@ -79,12 +88,22 @@ def with_resolution_measures(complaints: DataFrame) -> DataFrame:
     )
 
 
-def complaint_fact(curated: FeedRows, customer_dimension: DataFrame) -> DataFrame:
-    """Every complaint with its customer, its agent and its resolution measures.
+def fact_partition() -> Column:
+    """The fact is stored by channel and request month, as in `website-2025-11`."""
+    month = "coalesce(left(STRING(DATE(request_date)), 7), 'undated')"
+    return F.expr(f"concat(channel, '-', {month})")
+
+
+def complaint_fact(
+    curated: FeedRows, customer_dimension: DataFrame, partitions: Sequence[str] | None = None
+) -> DataFrame:
+    """Every complaint, or those of some partitions, with its customer, agent and measures.
 
     A complaint whose customer or agent is null or unknown stays, with null details.
     """
     complaints = all_channels(curated)
+    if partitions is not None:
+        complaints = complaints.where(fact_partition().isin(*partitions))
     customers = customer_dimension.selectExpr(
         "customer_id",
         "customer_name",
@@ -108,18 +127,23 @@ def with_fact_rows(
     """Add `fact_rows`, the number of rows that the joins would turn each complaint into.
 
     Counting by this weight gives the fact's totals without building it. Only the ids that a
-    dimension repeats take part, and in a healthy warehouse there are none.
+    dimension repeats take part. They are stored first, so that the join goes by their true size,
+    and in a healthy warehouse, which has none, there is no join.
     """
+    keys = {CUSTOMERS: "customer_id", AGENTS: "agent_id"}
+
+    def repeated_ids(feed: Feed) -> tuple[DataFrame, dict]:
+        ids = dimensions[feed].selectExpr(f"{feed.id_column} AS {keys[feed]}").dropna()
+        return measured(ids.groupBy(keys[feed]).count().where("count > 1"))
+
     weighted = complaints.withColumn("fact_rows", F.expr("1L"))
-    for feed in through:
-        key = {CUSTOMERS: "customer_id", AGENTS: "agent_id"}[feed]
-        ids = dimensions[feed].selectExpr(f"{feed.id_column} AS {key}")
-        repeated = ids.groupBy(key).count().where("count > 1")
-        weighted = (
-            lookup(weighted, repeated, key, _SPREAD_BY)
-            .withColumn("fact_rows", F.expr("fact_rows * coalesce(count, 1)"))
-            .drop("count")
-        )
+    for feed, (ids, found) in concurrently(complaints.sparkSession, repeated_ids, through).items():
+        if found["row_count"]:
+            weighted = (
+                lookup(weighted, ids, keys[feed], _SPREAD_BY)
+                .withColumn("fact_rows", F.expr("fact_rows * coalesce(count, 1)"))
+                .drop("count")
+            )
     return weighted
 
 
@@ -142,14 +166,12 @@ def agent_report(fact: DataFrame, weight: str = "1") -> DataFrame:
 
 def define_open_complaints(warehouse: Warehouse, channel: str) -> str:
     """Define a view of one channel's unresolved rows in the stored fact, and return its name."""
-    view = warehouse.catalog_name(LAYER, f"open_{channel}_complaints")
-    warehouse.spark.sql(f"""
-        CREATE OR REPLACE VIEW {view} AS
+    query = f"""
         SELECT complaint_id, customer_id, customer_name, customer_email, customer_segment,
                agent_id, agent_name, complaint_category, request_date, resolution_status
         FROM {warehouse.catalog_name(LAYER, FACT)}
-        WHERE channel = {sql_text(channel)} AND NOT resolved_flag""")
-    return view
+        WHERE channel = {sql_text(channel)} AND NOT resolved_flag"""
+    return warehouse.define_view(LAYER, f"open_{channel}_complaints", query)
 
 
 def dim_agents(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -234,7 +256,7 @@ def preview_complaints(
 def _store_fact(warehouse: Warehouse, data_dir: str, as_of: date) -> DataFrame:
     curated = curate_all(read_feeds(warehouse.spark, data_dir))
     fact = complaint_fact(curated, customer_dimension(curated[CUSTOMERS], as_of))
-    return warehouse.replace(LAYER, FACT, fact)
+    return warehouse.replace(LAYER, FACT, fact, fact_partition())
 
 
 def _agent_details(agents: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 A landing is the table `landing/<feed>/<run date>`. It holds the entries of all the feed's objects
 side by side, told apart by their full key in `source_object`, so a million small exports do not
 become a million small Parquet files. Rejected and empty objects leave a receipt in it, and a
-malformed file never stops the others.
+malformed or unreadable file never stops the others. `publish` writes a landing out for other tools.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -31,10 +32,13 @@ log = logging.getLogger(__name__)
 
 LAYER = "landing"
 ROSTER_KEY = "agents/agents.csv"
+RUN_LABEL_FORMAT = "%Y%m%dT%H%M%S%f"
 
 # Calls and posts are traced to the base name of their file, the other feeds to the whole key.
 _TRACED_BY_BASE_NAME = (CALLS, SOCIAL)
-_HANDLED_SCHEMA = "source_object string, outcome string, reason string, rows_landed bigint"
+_HANDLED_SCHEMA = """
+    source_object string, outcome string, reason string, rows_landed bigint,
+    attempted_at timestamp_ntz"""
 
 
 class RosterError(RuntimeError):
@@ -76,6 +80,10 @@ class Landing:
         )
 
 
+def run_label(run_time: datetime) -> str:
+    return as_utc(run_time).strftime(RUN_LABEL_FORMAT)
+
+
 def landing_table(warehouse: Warehouse, feed: Feed, run_time: datetime) -> Table:
     return warehouse.table(LAYER, f"{feed.name}/{as_utc(run_time).date()}")
 
@@ -89,7 +97,7 @@ def landing_tables(warehouse: Warehouse, feed: Feed) -> dict[str, Table]:
 def earlier_landing(warehouse: Warehouse, feed: Feed, run_time: datetime) -> Landing | None:
     """What an earlier attempt at the run of exactly this time has landed, if anything."""
     table = landing_table(warehouse, feed, run_time)
-    return Landing(feed, table.read()) if table.has_label(_run_label(run_time)) else None
+    return Landing(feed, table.read()) if table.has_label(run_label(run_time)) else None
 
 
 def ingest_files(warehouse: Warehouse, bucket: Bucket, feed: Feed, run_time: datetime) -> Landing:
@@ -110,7 +118,7 @@ def ingest_roster(warehouse: Warehouse, bucket: Bucket, run_time: datetime) -> L
     if draft.measures["rejected"]:
         raise RosterError(draft.measures["example"])
     if draft.measures["records"] or table.exists():
-        table.publish(draft, label=_run_label(run_time))
+        table.publish(draft, label=run_label(run_time))
     return Landing(AGENTS, table.read_writes([draft]))
 
 
@@ -124,26 +132,66 @@ def ingest_tables(
 def ingest_new_files(warehouse: Warehouse, bucket: Bucket, feed: Feed, run_time: datetime) -> Tally:
     """Land only the files that no earlier run has handled, whatever became of them then.
 
-    Earlier landings stay as they are, also those of the same date. Files older than the oldest
-    new one are not opened.
+    Earlier landings stay as they are, also those of the same date. Other files are not opened.
     """
     objects = bucket.under(feed.prefix)
+    unhandled = _unhandled(warehouse, feed, objects.listing.select("object_key"), "object_key")
+    return _land_more(
+        warehouse, feed, unhandled, lambda keys: read_files(objects.among(keys), feed), run_time
+    )
+
+
+def ingest_new_tables(
+    warehouse: Warehouse, database: Database, run_time: datetime, schema: str = WEB_FORM_SCHEMA
+) -> Tally:
+    """Land only the web-form tables that no earlier run has handled."""
+    unhandled = _unhandled(warehouse, WEB_FORMS, database.web_form_tables(schema), "table_name")
+    return _land_more(warehouse, WEB_FORMS, unhandled, database.read_tables, run_time)
+
+
+def ingest_new_roster(warehouse: Warehouse, bucket: Bucket, run_time: datetime) -> None:
+    """Land the agent sheet, unless an earlier run has."""
+    if not any(table.exists() for table in landing_tables(warehouse, AGENTS).values()):
+        ingest_roster(warehouse, bucket, run_time)
+
+
+def retry_rejected(warehouse: Warehouse, bucket: Bucket, feed: Feed, run_time: datetime) -> Tally:
+    """Read again exactly those files that stand rejected in the stored receipts."""
+    objects = bucket.under(feed.prefix)
+
+    def rejected() -> DataFrame:
+        return rejected_objects(warehouse, feed).selectExpr("source_object AS object_key")
+
+    return _land_more(
+        warehouse, feed, rejected, lambda keys: read_files(objects.among(keys), feed), run_time
+    )
+
+
+def object_history(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Per handled object: its first and final outcome, its attempts, and all rows landed."""
     _note_handled_objects(warehouse, feed)
-    handled = handled_objects(warehouse, feed).read().selectExpr("source_object AS object_key")
-    listing = objects.whole.select("object_key", "modified_at")
-    new, found = measured(
-        listing.join(handled, "object_key", "left_anti"),
-        oldest=F.expr("coalesce(min(unix_micros(modified_at)), 0)"),
+    # Within one run time, a rejection can only have come before any other outcome.
+    turn = f"struct(attempted_at, outcome <> '{REJECTED}')"
+    summaries = (
+        f"'{feed.name}' AS feed",
+        f"min_by(outcome, {turn}) AS first_outcome",
+        f"max_by(outcome, {turn}) AS final_outcome",
+        "INT(count(1)) AS attempts",
+        "sum(rows_landed) AS rows_landed",
+        f"max_by(reason, {turn}) AS reason",
     )
-    if found["row_count"] == 0:
-        return Tally()
-    recent = objects.where(f"size_bytes = 0 OR modified_at >= timestamp_micros({found['oldest']})")
-    _land(warehouse, feed, read_files(recent.among(new), feed), run_time, mode="append")
-    return _note_handled_objects(warehouse, feed)
+    receipts = handled_objects(warehouse, feed).read()
+    return receipts.groupBy("source_object").agg(*map(F.expr, summaries))
+
+
+def rejected_objects(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """`(feed, source_object, reason)` of the objects that stand rejected and never landed."""
+    waiting = f"final_outcome = '{REJECTED}' AND rows_landed = 0"
+    return object_history(warehouse, feed).where(waiting).select("feed", "source_object", "reason")
 
 
 def handled_objects(warehouse: Warehouse, feed: Feed) -> Table:
-    """The record that incremental runs keep: the outcome of each of a feed's handled objects."""
+    """The record that incremental runs keep: a receipt for each object and attempt."""
     return warehouse.table("control", f"handled_{feed.name}", _HANDLED_SCHEMA)
 
 
@@ -162,10 +210,42 @@ def ingest_web_form_tables(
 def _note_handled_objects(warehouse: Warehouse, feed: Feed) -> Tally:
     """Extend the record from the published landings, so a stopped run cannot leave it wrong."""
     landings = landing_tables(warehouse, feed).values()
-    noted = handled_objects(warehouse, feed).catch_up(landings, object_outcomes, **_tally_counts())
+    attempt = F.col("ingestion_timestamp").alias("attempted_at")
+    noted = handled_objects(warehouse, feed).catch_up(
+        landings, lambda entries: object_outcomes(entries, attempt), **_tally_counts()
+    )
     return Tally(*(noted[name] for name in Tally._fields))
 
 
+def _unhandled(
+    warehouse: Warehouse, feed: Feed, listing: DataFrame, key: str
+) -> Callable[[], DataFrame]:
+    """A choice of those rows of a listing whose key has no receipt."""
+
+    def choose() -> DataFrame:
+        _note_handled_objects(warehouse, feed)
+        handled = handled_objects(warehouse, feed).read().selectExpr(f"source_object AS {key}")
+        return listing.join(handled, key, "left_anti")
+
+    return choose
+
+
+def _land_more(
+    warehouse: Warehouse,
+    feed: Feed,
+    choose: Callable[[], DataFrame],
+    read: Callable[[DataFrame], DataFrame],
+    run_time: datetime,
+) -> Tally:
+    """Choose objects and append their entries to the day's landing, which no one else may do."""
+    version = landing_table(warehouse, feed, run_time).version()
+    chosen, found = measured(choose())
+    if found["row_count"] == 0:
+        return Tally()
+    _land(warehouse, feed, read(chosen), run_time, "append", version)
+    return _note_handled_objects(warehouse, feed)
+
+
 def _tally_counts() -> dict[str, Column]:
     """The aggregates that make a `Tally` of object outcomes."""
     objects = {f"objects_{o}": f"count_if(outcome = '{o}')" for o in (LANDED, EMPTY, REJECTED)}
@@ -174,16 +254,24 @@ def _tally_counts() -> dict[str, Column]:
 
 
 def _land(
-    warehouse: Warehouse, feed: Feed, entries: DataFrame, run_time: datetime, mode: Mode = "replace"
+    warehouse: Warehouse,
+    feed: Feed,
+    entries: DataFrame,
+    run_time: datetime,
+    mode: Mode = "replace",
+    based_on: int | None = None,
 ) -> Landing:
     table = landing_table(warehouse, feed, run_time)
-    draft = table.publish(_draft(table, feed, entries, run_time), mode, _run_label(run_time))
+    draft = _draft(table, feed, entries, run_time, based_on)
+    table.publish(draft, mode, run_label(run_time))
     if rejected := draft.measures["rejected"]:
         log.warning("%s: %d rejected, such as %s", feed.name, rejected, draft.measures["example"])
     return Landing(feed, table.read_writes([draft]))
 
 
-def _draft(table: Table, feed: Feed, entries: DataFrame, run_time: datetime) -> Draft:
+def _draft(
+    table: Table, feed: Feed, entries: DataFrame, run_time: datetime, based_on: int | None = None
+) -> Draft:
     stamps = {}
     if feed.lineage:
         trace = base_name if feed in _TRACED_BY_BASE_NAME else F.col
@@ -191,11 +279,8 @@ def _draft(table: Table, feed: Feed, entries: DataFrame, run_time: datetime) ->
     stamps.update(dict.fromkeys(AUDIT_COLUMNS, time_literal(run_time)))
     return table.draft(
         entries.withColumns(stamps),
+        based_on=based_on,
         records=F.expr("count(record)"),
         rejected=F.expr("count(reason)"),
         example=F.expr("min(concat(source_object, ': ', reason))"),
     )
-
-
-def _run_label(run_time: datetime) -> str:
-    return f"{as_utc(run_time):%Y%m%dT%H%M%S%f}"

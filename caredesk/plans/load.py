@@ -6,13 +6,14 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredesk.feeds import ALL_FEEDS, Feed
+from caredesk.feeds import ALL_FEEDS, WEB_FORMS, Feed
 from caredesk.functions.documents import parse_variant_object
 from caredesk.operators.lookup import lookup
 from caredesk.plans.ingest import landing_tables
 from caredesk.session import concurrently, local_frame
+from caredesk.sources.entries import LANDED
 from caredesk.sources.parquet_stage import ParquetStage
-from caredesk.sources.raw import raw_table
+from caredesk.sources.raw import landing_receipts, raw_table
 from caredesk.sources.stage import belongs_to
 from caredesk.sources.tables import read_table
 from caredesk.storage.table import Commit, Table
@@ -34,14 +35,20 @@ def load_landings(warehouse: Warehouse, feed: Feed) -> int:
 
     A landing is appended in one write that bears its name, so it cannot be loaded twice.
     """
-    raw = raw_table(warehouse, feed)
-    loaded = {commit.label for commit in raw.commits()}
+    raw, receipts = raw_table(warehouse, feed), landing_receipts(warehouse, feed)
+    earlier = raw.commits()
+    loaded, version = {commit.label for commit in earlier}, len(earlier)
+    noted = {commit.label for commit in receipts.commits()}
     added = 0
     for day, landing in landing_tables(warehouse, feed).items():
         for commit in landing.live_commits():
             if commit.folder not in loaded:
                 rows = _pack_landing(landing.read_writes([commit]), feed, day, commit)
-                added += raw.append(rows, label=commit.folder).row_count
+                added += raw.append(rows, commit.folder, based_on=version).row_count
+                version += 1
+            if feed is WEB_FORMS and commit.folder not in noted:
+                covered = _receipts(landing.read_writes([commit]), day, commit)
+                receipts.append(covered, commit.folder)
     return added
 
 
@@ -49,10 +56,12 @@ def load_stage(warehouse: Warehouse, stage: DataFrame) -> dict[Feed, Loaded]:
     """Append the staged documents of files that were never loaded. Each feed commits on its own."""
 
     def load(feed: Feed) -> Loaded:
+        raw = raw_table(warehouse, feed)
+        version = raw.version()
         fresh = _not_yet_loaded(warehouse, feed, stage.where(belongs_to([feed])), "row_no")
         if fresh.isEmpty():
             return Loaded()
-        rows = raw_table(warehouse, feed).append(pack_staged(fresh, feed)).row_count
+        rows = raw.append(pack_staged(fresh, feed), based_on=version).row_count
         return Loaded(_note_loaded_files(warehouse, feed), rows)
 
     return concurrently(warehouse.spark, load, ALL_FEEDS)
@@ -62,13 +71,16 @@ def load_parquet_stage(warehouse: Warehouse, stage: ParquetStage) -> dict[Feed,
     """Append the Parquet files of a stage that were never loaded. The others are not opened."""
 
     def load(feed: Feed) -> Loaded:
+        raw = raw_table(warehouse, feed)
+        version = raw.version()
         fresh = _not_yet_loaded(warehouse, feed, stage.files(feed), "stage_path")
         paths = (file.stage_path for file in fresh.toLocalIterator())
         rows = 0
         while batch := list(islice(paths, FILES_PER_WRITE)):
             documents = stage.read(batch)
             packed = _with_origin(documents).withColumn("unparsed", F.expr("STRING(NULL)"))
-            rows += raw_table(warehouse, feed).append(packed).row_count
+            rows += raw.append(packed, based_on=version).row_count
+            version += 1
         return Loaded(_note_loaded_files(warehouse, feed), rows)
 
     return concurrently(warehouse.spark, load, ALL_FEEDS)
@@ -138,8 +150,19 @@ def _pack_landing(entries: DataFrame, feed: Feed, day: str, commit: Commit) -> D
     return entries.where("record IS NOT NULL").selectExpr(
         f"concat('{feed.name}/{day}/{commit.folder}/', _metadata.file_name) AS stage_path",
         "_metadata.row_index + 1 AS row_no",
-        f"'{day}/{commit.number:08d}' AS landing",
+        _landing(day, commit),
         "source_object",
         f"to_variant_object(map_concat({fields}, map({stamps}))) AS data",
         "STRING(NULL) AS unparsed",
     )
+
+
+def _receipts(entries: DataFrame, day: str, commit: Commit) -> DataFrame:
+    """The database tables that a landing covers, with or without rows."""
+    tables = entries.where(f"outcome = '{LANDED}' AND record IS NULL")
+    return tables.selectExpr("source_object", _landing(day, commit))
+
+
+def _landing(day: str, commit: Commit) -> str:
+    """The name of a landing, under which later ones sort higher."""
+    return f"'{day}/{commit.number:08d}' AS landing"

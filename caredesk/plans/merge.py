@@ -47,10 +47,13 @@ def merge_complaints(table: KeyedTable, batch: DataFrame, batch_no: int) -> int:
     incoming = current_complaints(batch).selectExpr(
         "channel", "complaint_id", *COMPLAINT_VALUES, f"{batch_no:d} AS last_batch"
     )
-    if not table.exists():
-        return table.upsert(incoming.selectExpr("*", "last_batch AS first_batch", "0L AS changes"))
+    version = table.log.version()
+    if version == 0:
+        first = incoming.selectExpr("*", "last_batch AS first_batch", "0L AS changes")
+        return table.upsert(first, based_on=version)
+    incoming = materialized(incoming)
     values = f"struct({', '.join(COMPLAINT_VALUES)})"
-    stored = table.read().selectExpr(
+    stored = table.read(among=incoming).selectExpr(
         *COMPLAINT_KEY, f"{values} AS old", "last_batch AS old_batch", "first_batch", "changes"
     )
     return table.upsert(
@@ -60,7 +63,8 @@ def merge_complaints(table: KeyedTable, batch: DataFrame, batch_no: int) -> int:
             *incoming.columns,
             "coalesce(first_batch, last_batch) AS first_batch",
             "coalesce(changes + 1, 0) AS changes",
-        )
+        ),
+        based_on=version,
     )
 
 
@@ -97,10 +101,11 @@ def upsert_customers(warehouse: Warehouse, stage: DataFrame) -> DataFrame:
     warehouse.replace(quarantine.LAYER, "staged_customers", refused)
 
     table = customers_table(warehouse)
+    version = table.log.version()
     values = f"struct({', '.join(CUSTOMER_VALUES)})"
     ranking = ["stage_path", "row_no", *CUSTOMER_VALUES]
     winners = greatest_per_key(screened.where("reason IS NULL"), ["customer_id"], ranking)
-    stored = table.read().selectExpr("customer_id", f"{values} AS old")
+    stored = table.read(among=screened).selectExpr("customer_id", f"{values} AS old")
     applied = materialized(
         winners.join(stored, "customer_id", "left").selectExpr(
             "customer_id",
@@ -110,7 +115,7 @@ def upsert_customers(warehouse: Warehouse, stage: DataFrame) -> DataFrame:
                      ELSE 'updated' END AS action""",
         )
     )
-    table.upsert(applied.where("action <> 'unchanged'").drop("action"))
+    table.upsert(applied.where("action <> 'unchanged'").drop("action"), based_on=version)
     actions = applied.select("customer_id", "action")
     return table.read().join(actions, "customer_id", "left").fillna("kept", ["action"])
 

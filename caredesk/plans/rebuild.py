@@ -1,7 +1,8 @@
 """Rebuild the curated and gold layers, with checks that keep bad data out of gold."""
 
+import functools
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import astuple, dataclass, replace
 from datetime import date
 
@@ -13,6 +14,7 @@ from caredesk.models import curated, gold
 from caredesk.quality.checks import CheckReport, check_curated, check_gold
 from caredesk.session import concurrently, local_frame
 from caredesk.sources.tables import FeedRows, read_feeds
+from caredesk.storage.table import Draft
 from caredesk.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -78,19 +80,51 @@ def rebuild(
         raise ValueError(f"Choose one or both of the layers {BOTH_LAYERS}, not {layers!r}")
 
     statuses = _build_curated(warehouse, feeds) if curated.LAYER in layers else []
+    build = functools.partial(_build_gold, warehouse, as_of=as_of)
+    return RunReport(gate(warehouse, statuses, build if gold.LAYER in layers else None))
+
+
+def gate(
+    warehouse: Warehouse,
+    statuses: list[TableStatus],
+    build_gold: Callable[[FeedRows], list[TableStatus]] | None,
+) -> list[TableStatus]:
+    """Check the curated tables if all were built, and hand them to `build_gold` if they pass."""
     sound = all(table.status == BUILT for table in statuses)
     if sound:
         tables = {m.feed: warehouse.table(curated.LAYER, m.table).read() for m in curated.MODELS}
         checks = check_curated(tables)
         statuses = _record_checks(warehouse, curated.LAYER, checks, statuses)
         sound = checks.passed
+    if build_gold is None:
+        return statuses
+    if sound:
+        return statuses + build_gold(tables)
+    log.error("Gold was left as it is, because the curated layer is not sound")
+    return statuses + skipped(gold.LAYER, GOLD_TABLES)
 
-    if gold.LAYER in layers and sound:
-        statuses += _build_gold(warehouse, tables, as_of)
-    elif gold.LAYER in layers:
-        log.error("Gold was left as it is, because the curated layer is not sound")
-        statuses += skipped(gold.LAYER, GOLD_TABLES)
-    return RunReport(statuses)
+
+def draft_gold(warehouse: Warehouse, **models: DataFrame) -> dict[str, Draft]:
+    """Write gold tables side by side, without publishing them."""
+    return concurrently(
+        warehouse.spark, lambda name: warehouse.table(gold.LAYER, name).draft(models[name]), models
+    )
+
+
+def finish_gold(
+    warehouse: Warehouse, stored: dict[str, DataFrame], row_counts: dict[str, int]
+) -> list[TableStatus]:
+    """Given the stored fact and dimensions, replace both reports and check the layer."""
+    reports = draft_gold(
+        warehouse,
+        agg_daily_complaints=gold.daily_report(stored[gold.FACT]),
+        agg_agent_performance=gold.agent_report(stored[gold.FACT]),
+    )
+    for name, draft in reports.items():
+        warehouse.publish(gold.LAYER, name, draft)
+    row_counts = row_counts | {name: draft.row_count for name, draft in reports.items()}
+    statuses = [TableStatus(gold.LAYER, name, BUILT, row_counts[name]) for name in GOLD_TABLES]
+    return _record_checks(warehouse, gold.LAYER, check_gold(stored), statuses)
 
 
 def rebuild_models_gated(
@@ -112,29 +146,17 @@ def _build_curated(warehouse: Warehouse, feeds: FeedRows) -> list[TableStatus]:
 
 
 def _build_gold(warehouse: Warehouse, tables: FeedRows, as_of: date) -> list[TableStatus]:
-    stored: dict[str, DataFrame] = {}
-    statuses: list[TableStatus] = []
-
-    def store(**models: DataFrame) -> None:
-        drafts = concurrently(
-            warehouse.spark,
-            lambda name: warehouse.table(gold.LAYER, name).draft(models[name]),
-            models,
-        )
-        for name, draft in drafts.items():
-            stored[name] = warehouse.publish(gold.LAYER, name, draft)
-            statuses.append(TableStatus(gold.LAYER, name, BUILT, draft.row_count))
-
-    store(
+    drafts = draft_gold(
+        warehouse,
         dim_agents=gold.agent_dimension(tables[AGENTS]),
         dim_customers=gold.customer_dimension(tables[CUSTOMERS], as_of),
     )
-    store(fct_all_complaints=gold.complaint_fact(tables, stored["dim_customers"]))
-    store(
-        agg_daily_complaints=gold.daily_report(stored[gold.FACT]),
-        agg_agent_performance=gold.agent_report(stored[gold.FACT]),
+    stored = {name: warehouse.publish(gold.LAYER, name, draft) for name, draft in drafts.items()}
+    drafts[gold.FACT] = warehouse.table(gold.LAYER, gold.FACT).draft(
+        gold.complaint_fact(tables, stored["dim_customers"]), partition=gold.fact_partition()
     )
-    return _record_checks(warehouse, gold.LAYER, check_gold(stored), statuses)
+    stored[gold.FACT] = warehouse.publish(gold.LAYER, gold.FACT, drafts[gold.FACT])
+    return finish_gold(warehouse, stored, {name: draft.row_count for name, draft in drafts.items()})
 
 
 def _record_checks(

@@ -2,7 +2,8 @@
 
 A run is known by its run time. Started again with the same one, it takes up from what is stored:
 feeds that have landed are not read again, landings that are loaded are not loaded again, and the
-models are rebuilt. A new run time lands every source anew.
+models are rebuilt. A new run time lands every source anew. The warehouse remembers its runs, so
+`due_run_time` can tell a job that is started without one whether it is a retry.
 """
 
 import functools
@@ -31,10 +32,13 @@ from caredesk.session import concurrently
 from caredesk.sources import raw
 from caredesk.sources.bucket import Bucket
 from caredesk.sources.database import Database
+from caredesk.storage.files import Location
 from caredesk.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_BEGUN, _ENDED = "begun", "ended"
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -67,33 +71,67 @@ def refresh(
 
     def land(feed: Feed) -> ingest.Landing:
         before_step(f"land {feed.name}")
-        if landed := ingest.earlier_landing(warehouse, feed, run_time):
-            return landed
-        if feed is AGENTS:
-            return ingest.ingest_roster(warehouse, sources.bucket, run_time)
-        if feed is WEB_FORMS:
-            return ingest.ingest_tables(warehouse, sources.database, run_time, sources.schema)
-        return ingest.ingest_files(warehouse, sources.bucket, feed, run_time)
+        landed = ingest.earlier_landing(warehouse, feed, run_time)
+        return landed or land_feed(sources, warehouse, feed, run_time)
 
     def load_raw(feed: Feed) -> TableStatus:
         before_step(f"load {feed.name}")
-        load.load_landings(warehouse, feed)
-        row_count = raw.raw_table(warehouse, feed).read().count()
-        return TableStatus(raw.LAYER, feed.raw_table, BUILT, row_count)
+        return load_feed(warehouse, feed)
 
+    _note_run(warehouse, run_time, _BEGUN)
     try:
         landings = concurrently(spark, land, ALL_FEEDS)
     except ingest.RosterError as error:
-        log.error("Nothing was loaded, because the agent sheet cannot be used: %s", error)
-        return RunReport(
-            skipped(raw.LAYER, (feed.raw_table for feed in ALL_FEEDS))
-            + skipped(curated.LAYER, CURATED_TABLES)
-            + skipped(gold.LAYER, GOLD_TABLES)
-        )
+        return nothing_loaded(error)
     raw_tables = concurrently(spark, load_raw, ALL_FEEDS)
 
     before_step("rebuild")
     feeds = concurrently(spark, lambda feed: raw.read_raw(warehouse, feed, latest_only), ALL_FEEDS)
     models = rebuild(warehouse, feeds, as_of=as_utc(run_time).date())
     rejected = functools.reduce(DataFrame.union, map(ingest.Landing.rejected, landings.values()))
+    _note_run(warehouse, run_time, _ENDED)
     return RunReport([*raw_tables.values(), *models.tables], rejected)
+
+
+def due_run_time(warehouse: Warehouse, now: datetime) -> datetime:
+    """The time of the last run if that is unfinished or of the same UTC date, else `now`."""
+    notes = Location(warehouse.spark, warehouse.path("control", "runs")).child_names()
+    if not notes:
+        return now
+    last = notes[-1].partition(".")[0]
+    began = datetime.strptime(last, ingest.RUN_LABEL_FORMAT)
+    return now if f"{last}.{_ENDED}" in notes and began.date() < as_utc(now).date() else began
+
+
+def land_feed(
+    sources: Sources, warehouse: Warehouse, feed: Feed, run_time: datetime
+) -> ingest.Landing:
+    """Land all of a feed from its kind of source."""
+    if feed is AGENTS:
+        return ingest.ingest_roster(warehouse, sources.bucket, run_time)
+    if feed is WEB_FORMS:
+        return ingest.ingest_tables(warehouse, sources.database, run_time, sources.schema)
+    return ingest.ingest_files(warehouse, sources.bucket, feed, run_time)
+
+
+def load_feed(warehouse: Warehouse, feed: Feed) -> TableStatus:
+    """Load a feed's new landings and report on its raw table."""
+    load.load_landings(warehouse, feed)
+    row_count = raw.raw_table(warehouse, feed).read().count()
+    return TableStatus(raw.LAYER, feed.raw_table, BUILT, row_count)
+
+
+def nothing_loaded(error: ingest.RosterError) -> RunReport:
+    log.error("Nothing was loaded, because the agent sheet cannot be used: %s", error)
+    return RunReport(
+        skipped(raw.LAYER, (feed.raw_table for feed in ALL_FEEDS))
+        + skipped(curated.LAYER, CURATED_TABLES)
+        + skipped(gold.LAYER, GOLD_TABLES)
+    )
+
+
+def _note_run(warehouse: Warehouse, run_time: datetime, event: str) -> None:
+    name = f"runs/{ingest.run_label(run_time)}.{event}"
+    note = Location(warehouse.spark, warehouse.path("control", name))
+    if not note.exists():
+        note.touch()

@@ -118,24 +118,33 @@ def run_checks(
     names = [(table, *name) for table, checks in declared.items() for name in checks.names()]
 
     def suspects(table: str, columns: Sequence[str], check: str) -> DataFrame:
-        """`(check_no, value, weight)` for every value that may fail a check of one kind."""
+        """`(check_no, number, text, weight)` for every value that may fail a check of one kind.
+
+        A value stands in the column of its type, so that numeric keys are shuffled as numbers.
+        """
         test = "IS NULL" if check == NOT_NULL else "IS NOT NULL"
-        pairs = ", ".join(f"{names.index((table, c, check))}, STRING({c})" for c in columns)
+        numeric = {name for name, kind in tables[table].dtypes if kind == "bigint"}
+        values = ", ".join(
+            f"{names.index((table, c, check))}, "
+            + (f"{c}, STRING(NULL)" if c in numeric else f"BIGINT(NULL), STRING({c})")
+            for c in columns
+        )
         # This filter reaches a stored table's scan, which then skips row groups without nulls.
         rows = tables[table].where(" OR ".join(f"{column} {test}" for column in columns))
         return rows.selectExpr(
-            f"stack({len(columns)}, {pairs}) AS (check_no, value)",
+            f"stack({len(columns)}, {values}) AS (check_no, number, text)",
             f"{(weights or {}).get(table, '1L')} AS weight",
-        ).where(f"value {test}")
+        ).where(is_null if check == NOT_NULL else f"NOT {is_null}")
 
+    is_null = "(number IS NULL AND text IS NULL)"
     kinds = [(table, *kind) for table, checks in declared.items() for kind in checks.kinds()]
     found = (
         functools.reduce(DataFrame.unionByName, starmap(suspects, kinds))
-        .groupBy("check_no", "value")
+        .groupBy("check_no", "number", "text")
         .agg(F.expr("sum(weight) AS uses"))
-        .where("value IS NULL OR uses > 1")
+        .where(f"{is_null} OR uses > 1")
         .groupBy("check_no")
-        .agg(F.expr("sum(IF(value IS NULL, uses, 1))"))
+        .agg(F.expr(f"sum(IF({is_null}, uses, 1))"))
     )
     failures = Counter(dict(found.collect()))
     report = CheckReport(
@@ -166,8 +175,9 @@ def curated_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold checks on what the loaded feeds would give, without building the fact."""
     curated = curate_all(read_feeds(spark, data_dir))
+    has_gap = " OR ".join(f"{column} IS NULL" for column in GOLD_CHECKS[gold.FACT].not_null)
     tables = {
-        gold.FACT: gold.with_fact_rows(gold.all_channels(curated), curated),
+        gold.FACT: gold.with_fact_rows(gold.all_channels(curated).where(has_gap), curated),
         "dim_customers": gold.customer_dimension(curated[CUSTOMERS], AS_OF),
         "dim_agents": gold.agent_dimension(curated[AGENTS]),
     }

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caredesk.defaults import AS_OF, WEB_FORM_SCHEMA
-from caredesk.feeds import FILE_FEEDS, SOCIAL, Feed
+from caredesk.feeds import FILE_FEEDS, Feed
 from caredesk.functions.text import base_name
 from caredesk.functions.times import from_epoch_micros
 from caredesk.operators.lookup import lookup
+from caredesk.plans.publish import date_folder, landing_name
 from caredesk.sources.bucket import Bucket, TableBucket
 from caredesk.sources.database import ExportedDatabase
 from caredesk.sources.entries import object_outcomes
@@ -22,19 +23,18 @@ def manifest(bucket: Bucket, run_date: date) -> DataFrame:
     """The files of each feed, with the name that each would get as a Parquet file of its own.
 
     Such a name keeps only the base name, so `name_clash` marks the files that would overwrite
-    each other. Ingestion itself tells files apart by their full key.
+    each other. Publishing tells those apart by a hash of their full key.
     """
 
     def listed(feed: Feed) -> DataFrame:
-        extension = ".json" if feed is SOCIAL else ".csv"
-        landing_name = F.replace(base_name("object_key"), F.lit(extension), F.lit(".parquet"))
-        return bucket.under(feed.prefix).whole.select(
+        path = F.concat(F.lit(date_folder(feed, run_date)), landing_name(feed, "object_key"))
+        return bucket.under(feed.prefix).listing.select(
             "object_key",
             F.lit(feed.name).alias("feed"),
             from_epoch_micros("unix_micros(modified_at)").alias("modified_at"),
             "size_bytes",
             base_name("object_key").alias("base_name"),
-            F.concat(F.lit(f"raw/{feed.name}/{run_date}/"), landing_name).alias("landing_path"),
+            path.alias("landing_path"),
         )
 
     objects = functools.reduce(DataFrame.unionByName, map(listed, FILE_FEEDS))

@@ -1,54 +1,67 @@
 """The bucket that source systems drop their exports into."""
 
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from caredesk.functions.times import epoch_micros
-from caredesk.operators.lookup import estimated_bytes
-from caredesk.session import local_frame
-from caredesk.storage.files import Location, listed_files, literal_path
+from caredesk.storage.files import arrow_file_system
 
-OBJECT_SCHEMA = "object_key string, modified_at timestamp, size_bytes bigint, body string"
 BYTES_PER_TASK = 32 * 1024 * 1024
+# A Spark value holds less than 2 GiB.
+MAX_BODY_BYTES = 2000 * 1024 * 1024
 
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+Opener = Callable[[fs.FileSystem, str], pa.NativeFile]
+
+_LISTING = pa.schema(
+    {"object_key": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
 class Objects:
-    """A set of objects, described by `object_key`, `modified_at` and `size_bytes`.
+    """A set of objects. Choosing among them opens none.
 
     Attributes:
-        whole: One row per object, with its content as `body`.
-        lines: Where the store can read an object in parts, gives one row per `line`, in order,
-            along with the `block` of the object that it was read from. A join would upset that
-            order, so the lines may cover more objects than `whole` does.
-        total_bytes: Comes with `lines`, and is at least the size of all objects together.
+        listing: One row per object, with `object_key`, `modified_at` and `size_bytes`.
+        folder: Where the objects are files, which can also be read in parts. Without it the
+            listing holds each `body`.
+        total_bytes, largest_bytes: Come with `folder`, and are upper bounds.
     """
 
-    whole: DataFrame
-    lines: Callable[[], DataFrame] | None = None
+    listing: DataFrame
+    folder: "FolderBucket | None" = None
     total_bytes: int = 0
+    largest_bytes: int = 0
 
     def where(self, condition: Column | str) -> "Objects":
-        """Keep the objects whose description meets a condition. The others are not opened."""
-        lines = self.lines and (lambda: self.lines().where(condition))
-        return replace(self, whole=self.whole.where(condition), lines=lines)
+        """Keep the objects whose description meets a condition."""
+        return replace(self, listing=self.listing.where(condition))
 
     def among(self, keys: DataFrame) -> "Objects":
         """Keep the objects whose `object_key` a table lists."""
-        return replace(self, whole=self.whole.join(keys, "object_key", "left_semi"))
+        return replace(self, listing=self.listing.join(keys, "object_key", "left_semi"))
+
+    def bodies(self) -> DataFrame:
+        """`(object_key, body, failure)`. An object that cannot be read has a failure, no body."""
+        if self.folder is None:
+            held = self.listing.selectExpr("object_key", "body", "STRING(NULL) AS failure")
+            return held.hint("rebalance", "object_key")
+        whole = self.listing.selectExpr("object_key", "0L AS start", "size_bytes AS end")
+        return self.folder.read_ranges(self.spread(whole)).drop("start", "end")
 
-    def can_split_any_above(self, size_bytes: int) -> bool:
-        """Whether some object is larger than the size and can be read in parts."""
-        if self.lines is None or self.total_bytes <= size_bytes:
-            return False
-        return not self.whole.where(F.col("size_bytes") > size_bytes).isEmpty()
+    def spread(self, ranges: DataFrame) -> DataFrame:
+        """Deal out ranges `(object_key, start, ...)` before they are read, so no content moves."""
+        cores = ranges.sparkSession.sparkContext.defaultParallelism
+        tasks = max(self.total_bytes // BYTES_PER_TASK, min(cores, self.total_bytes >> 18), 1)
+        return ranges.repartition(tasks, "object_key", "start")
 
 
 class Bucket(ABC):
@@ -60,69 +73,73 @@ class Bucket(ABC):
 
 
 class FolderBucket(Bucket):
-    """A folder on any file system or object store that Spark can read.
+    """A folder that every executor can reach: on a shared disk, HDFS or an object store.
+
+    Spark's own readers skip names that begin with `_` or `.`, stumble over colons, choose a codec
+    by extension and fail a whole scan for one file. So tasks read the bytes through Arrow's file
+    systems, and a file that cannot be read yields a `failure` of its own.
 
-    As everywhere in Spark, names that begin with `_` or `.` are taken for markers or unfinished
-    uploads and are not read.
+    Args:
+        open_file: Opens a path, in a task. It may decrypt or throttle, and raises `OSError`.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, open_file: Opener | None = None):
         self._spark = spark
-        self._root = Location(spark, root).qualified().rstrip("/")
+        self._files, self._path = arrow_file_system(spark, root)
+        self._open = open_file or (lambda files, path: files.open_input_file(path))
 
     def under(self, prefix: str) -> Objects:
-        folder = f"{self._root}/{prefix}"
-        if not Location(self._spark, folder).exists():
-            return Objects(local_frame(self._spark, [], OBJECT_SCHEMA))
-        files = self._scan(folder, "binaryFile")
-        total_bytes = estimated_bytes(files)
-        # Spark would start a task for every few dozen files, however tiny they are.
-        tasks = self._spark.sparkContext.defaultParallelism + total_bytes // BYTES_PER_TASK
-        filled = self._described(files, "CAST(content AS STRING) AS body").coalesce(tasks)
-        return Objects(
-            whole=filled.unionByName(self._zero_byte_objects(files, filled)),
-            lines=lambda: self._described(
-                self._scan(folder, "text", lineSep="\n"),
-                "_metadata.file_block_start AS block",
-                "value AS line",
-            ),
-            total_bytes=total_bytes,
-        )
-
-    def read(self, keys: Iterable[str], file_format: str, key_as: str) -> DataFrame:
-        """Read some objects with one of Spark's readers, adding their key as the last column."""
-        paths = [literal_path(f"{self._root}/{key}") for key in keys]
-        rows = self._spark.read.load(paths, file_format)
-        return rows.selectExpr("*", f"{self._key('_metadata.file_path')} AS {key_as}")
-
-    def _scan(self, folder: str, file_format: str, **options: str) -> DataFrame:
-        return self._spark.read.load(
-            literal_path(folder), file_format, recursiveFileLookup="true", **options
-        )
-
-    def _described(self, files: DataFrame, *content: str) -> DataFrame:
-        """Filters on these `_metadata` columns drop files before any of them is opened."""
-        return files.selectExpr(
-            f"{self._key('_metadata.file_path')} AS object_key",
-            "_metadata.file_modification_time AS modified_at",
-            "_metadata.file_size AS size_bytes",
-            *content,
-        )
-
-    def _zero_byte_objects(self, files: DataFrame, filled: DataFrame) -> DataFrame:
-        """Spark lists files without content but leaves them out of scans; their time is unknown."""
-        listed = listed_files(files).selectExpr(
-            f"{self._key('uri')} AS object_key",
-            "CAST(NULL AS TIMESTAMP) AS modified_at",
-            "0L AS size_bytes",
-            "'' AS body",
-        )
-        return listed.join(filled, "object_key", "left_anti")
-
-    def _key(self, uri: str) -> str:
-        """The key in a file's URI. `url_decode` would read a plus sign as a space."""
-        path = f"url_decode(replace(regexp_replace({uri}, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
-        return f"substr({path}, {len(re.sub(_SCHEME_AND_HOST, '', self._root)) + 2})"
+        below = fs.FileSelector(f"{self._path}/{prefix}".rstrip("/"), True, recursive=True)
+        files = [info for info in self._files.get_file_info(below) if info.is_file]
+        keys = [file.path[len(self._path) + 1 :] for file in files]
+        sizes = [file.size for file in files]
+        times = [file.mtime_ns and file.mtime_ns // 1000 for file in files]
+        listing = self._spark.createDataFrame(pa.table([keys, times, sizes], schema=_LISTING))
+        return Objects(listing, self, sum(sizes), max(sizes, default=0))
+
+    def read_ranges(self, ranges: DataFrame) -> DataFrame:
+        """Add the bytes `start:end` of each `object_key` as the text `body`, or a `failure`."""
+        limit = MAX_BODY_BYTES
+
+        def read(file: pa.NativeFile, row: dict) -> bytes:
+            size = row["end"] - row["start"]
+            if size > limit:
+                raise OSError(f"{size} bytes are too many to be parsed in one piece")
+            if len(body := file.read_at(size, row["start"])) < size:
+                raise OSError("it has shrunk since it was listed")
+            return body
+
+        found = self.visit(ranges, read, pa.field("body", pa.binary()))
+        return found.withColumn("body", F.col("body").cast("string"))
+
+    def visit(
+        self, rows: DataFrame, read: Callable[[pa.NativeFile, dict], object], result: pa.Field
+    ) -> DataFrame:
+        """Open each row's `object_key` in a task, and add what `read` gives, or a `failure`."""
+        files, path, open_file, batch_bytes = self._files, self._path, self._open, BYTES_PER_TASK
+
+        def attempt(row: dict) -> tuple:
+            try:
+                with open_file(files, f"{path}/{row['object_key']}") as file:
+                    return read(file, row), None
+            except OSError as error:
+                return None, f"the file cannot be read: {error}"
+
+        def visit_all(batches):
+            for batch in batches:
+                found, held = [], 0
+                for done, row in enumerate(batch.to_pylist(), start=1):
+                    found.append(attempt(row))
+                    held += len(found[-1][0] or ())
+                    if held >= batch_bytes or done == len(batch):
+                        values, failures = zip(*found)
+                        part = batch[done - len(found) : done]
+                        part = part.append_column(result, pa.array(values, result.type))
+                        yield part.append_column("failure", pa.array(failures, pa.string()))
+                        found, held = [], 0
+
+        schema = StructType(list(rows.schema)).add(result.name, from_arrow_type(result.type))
+        return rows.mapInArrow(visit_all, schema.add("failure", "string"))
 
 
 class TableBucket(Bucket):

@@ -2,22 +2,25 @@
 
 Spark's CSV reader lays one header over all files by position, cannot tell a short record from a
 long one, and reads past a quote that never closes. So the objects are read as text and cut up
-with built-in string functions. Small objects are parsed whole. Large ones are read in chunks,
-so that a single huge export keeps many tasks busy.
+with built-in string functions. Small objects are parsed whole. Large ones are cut between records
+into chunks, so that a single huge export keeps many tasks busy. Both ways see the same bytes and
+give the same entries, and neither shuffles or stores any text.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caredesk.operators.lookup import lookup
+from caredesk.functions.text import without_byte_order_mark
 from caredesk.sources.bucket import Objects
 from caredesk.sources.entries import NOT_TEXT, as_entries, object_texts
-from caredesk.storage.scratch import checkpointed, materialized
+from caredesk.storage.scratch import materialized
 
 SPLIT_ABOVE_BYTES = 16 * 1024 * 1024
-LINES_PER_CHUNK = 16_384
+BLOCK_BYTES = 4 * 1024 * 1024
 
 # The ways in which exporting tools write a missing value.
 MISSING_VALUE_TOKENS = (
@@ -45,8 +48,6 @@ MISSING_VALUE_TOKENS = (
 # A record runs to the next line break outside quotes, and a field to the next comma outside them.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n|\z))++'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
-# From inside a quoted field to the end of its record, or to the end of the text.
-_REST_OF_RECORD = r'^[^"]*+(?:"(?:[^"\n]++|"[^"]*+"?)*+\n?)?'
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def read_csv(
     objects: Objects, dialect: Dialect = EXPORT, split_above: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:
     """Read the objects into entries, matching fields to the header of their own file."""
-    if objects.can_split_any_above(split_above):
+    if objects.largest_bytes > split_above:
         is_large = F.col("size_bytes") > split_above
         small, large = objects.where(~is_large), objects.where(is_large)
         tables = _parse_whole(small).unionByName(_parse_in_chunks(large))
@@ -79,76 +80,85 @@ def read_csv(
 
 def _parse_whole(objects: Objects) -> DataFrame:
     """Per object, any `reason` to reject it, its `header` and its data `rows`."""
-    judged = _tokenized(object_texts(objects.whole)).withColumn("reason", _rejection())
+    judged = _tokenized(object_texts(objects.bodies())).withColumn("reason", _rejection())
     return judged.selectExpr("object_key", "reason", "header", "slice(rows, 2, size(rows)) AS rows")
 
 
 def _parse_in_chunks(objects: Objects) -> DataFrame:
-    """The same per chunk that has data. A rejected or empty object keeps a single chunk."""
-    tables = checkpointed(_tokenized(_aligned_to_records(_chunks(objects))))
+    """The same per chunk that has data. A rejected or empty object keeps a single row.
+
+    The chunks are read once to judge their object, and once more for their rows.
+    """
     in_object = "OVER (PARTITION BY object_key)"
     # Blank chunks come last, so that the header is that of the first chunk with a record.
-    in_order = "OVER (PARTITION BY object_key ORDER BY records = 0, chunk)"
-    findings = tables.withColumn("records", F.size("rows")).selectExpr(
-        "object_key",
-        "chunk",
-        f"row_number() {in_order} = 1 AS has_header",
-        f"sum(records) {in_object} > 1 AS has_data",
-        f"bool_and(is_text) {in_object} AS is_text",
-        f"bool_or(unclosed) {in_object} AS unclosed",
-        f"first(header) {in_order} AS header",
-        f"max(widest) {in_object} AS widest",
-    )
-    return (
-        tables.select("object_key", "chunk", "rows")
-        .join(findings.withColumn("reason", _rejection()), ["object_key", "chunk"])
-        .withColumn("rows", F.expr("IF(has_header, slice(rows, 2, size(rows)), rows)"))
-        .where("IF(reason IS NULL AND has_data, size(rows) > 0, has_header)")
-        .select("object_key", "reason", "header", "rows")
+    in_order = "OVER (PARTITION BY object_key ORDER BY records = 0, start)"
+    findings = (
+        _read_chunks(objects, _chunks(objects))
+        .withColumn("records", F.expr("coalesce(array_size(rows), 0)"))
+        .selectExpr(
+            *("object_key", "start", "end", "records", "never_closes AS unclosed"),
+            f"row_number() {in_order} = 1 AS has_header",
+            f"sum(records) {in_object} > 1 AS has_data",
+            f"min(coalesce(first_failure, failure)) {in_object} AS failure",
+            f"bool_and(is_text) {in_object} AS is_text",
+            f"first(header) {in_order} AS header",
+            f"max(widest) {in_object} AS widest",
+        )
     )
+    judged = materialized(findings.withColumn("reason", _rejection()))
+    lands = "reason IS NULL AND has_data"
+    filled = judged.where(f"{lands} AND records > INT(has_header)")
+    chunks = filled.selectExpr("object_key", "start", "end", "has_header", "header AS names")
+    # An object must not land in part, so a failure at this point fails the task, which is retried.
+    rows = """
+        CASE WHEN failure IS NOT NULL THEN raise_error(concat(object_key, ': ', failure))
+             WHEN has_header THEN slice(rows, 2, size(rows))
+             ELSE rows END AS rows"""
+    landed = _read_chunks(objects, chunks).selectExpr("object_key", "names AS header", rows)
+    others = judged.where(f"has_header AND NOT ({lands})").select("object_key", "reason")
+    return landed.unionByName(others, allowMissingColumns=True)
+
+
+def _read_chunks(objects: Objects, chunks: DataFrame) -> DataFrame:
+    bodies = objects.folder.read_ranges(objects.spread(chunks))
+    text = F.when(F.expr("start = 0"), without_byte_order_mark("body")).otherwise(F.col("body"))
+    return _tokenized(bodies.withColumn("text", text).drop("body"))
 
 
 def _chunks(objects: Objects) -> DataFrame:
-    """`(object_key, chunk, text)` for runs of consecutive lines, read in parallel."""
-    numbered = objects.lines().withColumn("line_no", F.monotonically_increasing_id())
-    chunk = F.expr(f"struct(block, line_no div {LINES_PER_CHUNK} AS part) AS chunk")
-    text = _concatenated(r"concat(line, '\n')", order="line_no")
-    chunks = numbered.groupBy("object_key", chunk).agg(text)
-    chosen = materialized(objects.whole.select("object_key"))
-    return checkpointed(lookup(chunks, chosen, "object_key", ["chunk"], "left_semi"))
-
+    """Byte ranges `start:end` that hold whole records.
 
-def _aligned_to_records(chunks: DataFrame) -> DataFrame:
-    """Hand the end of each record that was cut back to the chunk in which the record began.
-
-    A chunk starts inside a quoted field if an odd number of quotes precedes it. An object whose
-    last quote never closes is left as it is: it will be rejected, and its last record is endless.
+    A line feed ends a record if an even number of quotes precedes it. Each block reports its
+    quotes and its first line feed after an even and an odd number of them, and a running count
+    over the blocks picks one. The last record of an object whose quote `never_closes` is endless
+    and is left out; that object will be rejected.
     """
-    whole_object = Window.partitionBy("object_key")
-    earlier = whole_object.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts_inside = F.sum("quotes").over(earlier) % 2 == 1
-    never_closes = F.sum("quotes").over(whole_object) % 2 == 1
-    cuts = (
-        chunks.selectExpr(
-            "object_key",
-            "chunk",
-            f"{_quote_count('text')} AS quotes",
-            f"length(regexp_extract(text, r'{_REST_OF_RECORD}', 0)) AS rest",
-            "length(text) AS size",
-        )
-        .withColumn("owed", F.when(starts_inside & ~never_closes, F.col("rest")).otherwise(0))
-        .withColumn("owner", F.max(F.expr("IF(owed < size, chunk, NULL)")).over(earlier))
-    )
-    parts = chunks.join(cuts, ["object_key", "chunk"]).selectExpr(
+
+    def survey(file: pa.NativeFile, block: dict) -> list[int | None]:
+        data = np.frombuffer(file.read_at(block["end"] - block["start"], block["start"]), np.uint8)
+        quotes, feeds = (np.flatnonzero(data == ord(char)) for char in '"\n')
+        is_odd = np.searchsorted(quotes, feeds) % 2 == 1
+        firsts = (feeds[chosen][:1] + block["start"] + 1 for chosen in (~is_odd, is_odd))
+        return [*(int(first[0]) if len(first) else None for first in firsts), len(quotes)]
+
+    settings = objects.listing.sparkSession._jsparkSession.sessionState().conf()
+    size = min(BLOCK_BYTES, settings.filesMaxPartitionBytes())
+    blocks = objects.listing.selectExpr(
+        "object_key", "size_bytes", f"explode(sequence(0L, size_bytes - 1, {size})) AS start"
+    ).withColumn("end", F.expr(f"least(start + {size}, size_bytes)"))
+    marks = pa.field("marks", pa.list_(pa.int64()))
+    in_object, onward = "OVER (PARTITION BY object_key)", "PARTITION BY object_key ORDER BY start"
+    cuts = objects.folder.visit(objects.spread(blocks), survey, marks).selectExpr(
         "object_key",
-        "chunk AS origin",
-        "stack(2, owner, left(text, owed), chunk, substr(text, owed + 1)) AS (chunk, text)",
-    )
-    return (
-        parts.where("text <> ''")
-        .groupBy("object_key", "chunk")
-        .agg(_concatenated("text", order="origin"))
+        "size_bytes",
+        f"IF(start = 0, 0, marks[INT((sum(marks[2]) OVER ({onward}) - marks[2]) % 2)]) AS start",
+        f"sum(marks[2]) {in_object} % 2 = 1 AS never_closes",
+        f"min(failure) {in_object} AS first_failure",
     )
+    end = f"""
+        CASE WHEN first_failure IS NOT NULL THEN start
+             ELSE coalesce(lead(start) OVER ({onward}), IF(never_closes, start, size_bytes)) END"""
+    return cuts.where("start IS NOT NULL").withColumn("end", F.expr(end))
 
 
 def _tokenized(texts: DataFrame) -> DataFrame:
@@ -166,11 +176,6 @@ def _tokenized(texts: DataFrame) -> DataFrame:
     )
 
 
-def _concatenated(text: str, order: str) -> Column:
-    parts = f"sort_array(collect_list(struct({order}, {text} AS part))).part"
-    return F.expr(f"array_join({parts}, '') AS text")
-
-
 def _quote_count(text: str) -> str:
     return f"""(octet_length({text}) - octet_length(replace({text}, '"')))"""
 
@@ -194,8 +199,9 @@ def _header(fields: str) -> str:
 def _rejection() -> Column:
     return F.expr(f"""
         CASE
-            WHEN NOT is_text THEN '{NOT_TEXT}'
+            WHEN failure IS NOT NULL THEN failure
             WHEN unclosed THEN 'a quote never closes'
+            WHEN NOT is_text THEN '{NOT_TEXT}'
             WHEN widest > size(header) THEN format_string(
                 'a record has %d fields but the header has %d', widest, size(header))
             WHEN size(array_distinct(header)) < size(header) THEN 'the header repeats a name'

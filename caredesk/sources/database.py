@@ -1,6 +1,5 @@
 """The web database, which keeps each day's complaint forms in a table of their own."""
 
-import functools
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -32,8 +31,12 @@ class Database(ABC):
         """`(table_schema, table_name)` of every table."""
 
     @abstractmethod
+    def read_tables(self, tables: DataFrame) -> DataFrame:
+        """The entries of some rows of the catalog. An empty table counts as landed with no rows."""
+
     def read_web_forms(self, schema: str) -> DataFrame:
-        """The entries of all web-form tables. An empty table counts as landed with no rows."""
+        """The entries of all web-form tables."""
+        return self.read_tables(self.web_form_tables(schema))
 
     def web_form_tables(self, schema: str) -> DataFrame:
         """The catalog rows of the web-form tables that a schema holds right now."""
@@ -55,8 +58,7 @@ class ExportedDatabase(Database):
     def catalog(self) -> DataFrame:
         return self._tables.select("table_schema", "table_name")
 
-    def read_web_forms(self, schema: str) -> DataFrame:
-        tables = self.web_form_tables(schema)
+    def read_tables(self, tables: DataFrame) -> DataFrame:
         records = self.rows.join(tables, tables.columns, "left_semi").select(
             "table_name", _as_record(WEB_FORMS.source_keys).alias("record")
         )
@@ -96,15 +98,15 @@ class JdbcDatabase(Database):
     def catalog(self) -> DataFrame:
         return self._reader(query=self._catalog_query).load().toDF("table_schema", "table_name")
 
-    def read_web_forms(self, schema: str) -> DataFrame:
+    def read_tables(self, tables: DataFrame) -> DataFrame:
         """Copy each table on its own first, so that one that fails midway leaves no rows."""
-        names = [table.table_name for table in self.web_form_tables(schema).collect()]
+        names = tables.select("table_schema", "table_name").collect()
         copies = scratch_table(self._spark, "database", ENTRY_SCHEMA)
-        results = concurrently(self._spark, functools.partial(self._copy, copies, schema), names)
+        results = concurrently(self._spark, lambda name: self._copy(copies, *name), names)
         drafts = [result for result in results.values() if isinstance(result, Draft)]
         receipts = [
             (name, LANDED, None, None) if result in drafts else (name, REJECTED, result, None)
-            for name, result in results.items()
+            for (_, name), result in results.items()
         ]
         return copies.read_writes(drafts).union(local_frame(self._spark, receipts, ENTRY_SCHEMA))
 

@@ -6,7 +6,7 @@ columns and `007` stays `007`. An object without records leaves one entry with a
 which says that it was empty or why it was rejected.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caredesk.functions.text import without_byte_order_mark
@@ -16,10 +16,9 @@ ENTRY_SCHEMA = "source_object string, outcome string, reason string, record map<
 NOT_TEXT = "the content is not UTF-8 text"
 
 
-def object_texts(objects: DataFrame) -> DataFrame:
-    """`(object_key, text)` in partitions of even size, however much the objects' sizes vary."""
-    spread = objects.select("object_key", "body").hint("rebalance", "object_key")
-    return spread.select("object_key", without_byte_order_mark("body").alias("text"))
+def object_texts(bodies: DataFrame) -> DataFrame:
+    """`(object_key, failure, text)` for whole objects."""
+    return bodies.select("object_key", "failure", without_byte_order_mark("body").alias("text"))
 
 
 def as_entries(records: DataFrame) -> DataFrame:
@@ -34,8 +33,8 @@ def as_entries(records: DataFrame) -> DataFrame:
     )
 
 
-def object_outcomes(entries: DataFrame) -> DataFrame:
+def object_outcomes(entries: DataFrame, *also_by: Column) -> DataFrame:
     """One row per object: its outcome, the reason for a rejection, and its number of records."""
-    return entries.groupBy("source_object", "outcome", "reason").agg(
+    return entries.groupBy("source_object", "outcome", "reason", *also_by).agg(
         F.expr("count(record) AS rows_landed")
     )

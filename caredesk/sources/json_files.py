@@ -3,34 +3,34 @@
 A document lists its records, `[{key: value}]`, or its columns, `{key: {row label: value}}`.
 Spark's JSON reader takes the second layout for a single row and silently keeps only the first
 of several documents, so the objects are read as text and parsed with `from_json`. A document is
-one value and cannot be split: the work spreads over the objects.
+one value and cannot be split: one task parses it, and one too large for that is rejected.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caredesk.functions.documents import FIELD_MAP, parse_document
+from caredesk.functions.documents import parse_columns, parse_records
 from caredesk.sources.bucket import Objects
 from caredesk.sources.entries import NOT_TEXT, as_entries, object_texts
 
 
 def read_json(objects: Objects) -> DataFrame:
     """Read the objects into entries, whichever of the two layouts each has."""
-    texts = object_texts(objects.whole).withColumn("opener", F.regexp_extract("text", r"\S", 0))
+    texts = object_texts(objects.bodies()).withColumn("opener", F.regexp_extract("text", r"\S", 0))
     parsed = texts.select(
         "object_key",
+        "failure",
         "opener",
         F.is_valid_utf8("text").alias("is_text"),
-        F.when(F.expr("opener = '['"), parse_document("text", f"array<{FIELD_MAP}>")).alias("rows"),
-        F.when(F.expr("opener = '{'"), parse_document("text", f"map<string,{FIELD_MAP}>")).alias(
-            "columns"
-        ),
+        F.when(F.expr("opener = '['"), parse_records("text")).alias("rows"),
+        F.when(F.expr("opener = '{'"), parse_columns("text")).alias("columns"),
     )
     members = "coalesce(rows, map_values(columns))"
     judged = parsed.withColumn(
         "reason",
         F.expr(f"""
             CASE
+                WHEN failure IS NOT NULL THEN failure
                 WHEN NOT is_text THEN '{NOT_TEXT}'
                 WHEN opener = '' THEN NULL
                 WHEN {members} IS NULL OR exists({members}, member -> member IS NULL)
@@ -40,40 +40,28 @@ def read_json(objects: Objects) -> DataFrame:
                     THEN 'an object repeats a key'
             END"""),
     )
-    return as_entries(
-        _transpose_columns(judged).selectExpr(
-            "object_key",
-            "reason",
-            "explode_outer(IF(reason IS NULL, coalesce(rows, transposed), NULL)) AS record",
-        )
-    )
+    return as_entries(_records(judged))
 
 
 def _repeats_a_key(fields: str) -> str:
     return f"size(array_distinct(map_keys({fields}))) < size({fields})"
 
 
-def _transpose_columns(documents: DataFrame) -> DataFrame:
-    """Add `transposed`, the records of a sound document in column layout.
+def _records(documents: DataFrame) -> DataFrame:
+    """One row per `record`, or a single one without for a rejected or empty document.
 
-    Looking up each label in each column would take quadratic time. So the cells are sorted by
-    label, and every run of equal labels becomes a record.
+    A document falls into labelled pieces, its whole records or its single cells, and the pieces
+    of one label meet in whichever task that label falls to.
     """
+    whole = "transform(rows, (row, at) -> struct(STRING(at) AS label, map_entries(row) AS fields))"
     cells = """
-        sort_array(flatten(transform(
-            map_entries(IF(reason IS NULL, columns, NULL)),
-            named -> transform(
-                map_entries(named.value),
-                cell -> struct(cell.key AS label, struct(named.key, cell.value) AS field)))))"""
-    run_starts = """
-        array_compact(transform(
-            cells, (cell, at) -> IF(cell.label = get(cells, at - 1).label, NULL, at)))"""
-    records = """
-        transform(run_starts, (start, run) -> map_from_entries(
-            slice(cells, start + 1, coalesce(get(run_starts, run + 1), size(cells)) - start).field
-        ))"""
+        flatten(transform(map_entries(columns), named -> transform(
+            map_entries(named.value),
+            cell -> struct(cell.key AS label, array(struct(named.key, cell.value)) AS fields))))"""
+    pieces = f"inline_outer(IF(reason IS NULL, coalesce({whole}, {cells}), NULL))"
+    record = "IF(label IS NULL, NULL, map_from_entries(sort_array(flatten(collect_list(fields)))))"
     return (
-        documents.withColumn("cells", F.expr(cells))
-        .withColumn("run_starts", F.expr(run_starts))
-        .withColumn("transposed", F.expr(records))
+        documents.selectExpr("object_key", "reason", pieces)
+        .groupBy("object_key", "label", "reason")
+        .agg(F.expr(f"{record} AS record"))
     )

@@ -1,29 +1,41 @@
 """A stage that other tools fill: a folder of Parquet files, each with whatever columns it has."""
 
 import functools
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredesk.feeds import Feed
 from caredesk.functions.times import from_epoch_micros
+from caredesk.session import local_frame
 from caredesk.sources.bucket import FolderBucket
 from caredesk.sources.stage import belongs_to
+from caredesk.storage.files import Location, literal_path
+
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
 class ParquetStage:
-    """Files at `<root>/<feed>/<landing date>/<name>.parquet`."""
+    """Files at `<root>/<feed>/<landing date>/<name>.parquet`, of any size.
+
+    Parquet writers keep unfinished files in `_temporary` folders, which are passed over. Spark
+    cannot scan a file whose own name begins with `_` or `.`, so such a file stops the load.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._root = Location(spark, root).qualified().rstrip("/")
         self._folder = FolderBucket(spark, root)
 
     def files(self, feed: Feed) -> DataFrame:
         """The `stage_path` of every file that belongs to a feed. No file is opened."""
-        objects = self._folder.under(f"{feed.name}/").whole.where("size_bytes > 0")
-        return objects.selectExpr("object_key AS stage_path").where(belongs_to([feed]))
+        listing = self._folder.under(f"{feed.name}/").listing
+        finished = listing.where("size_bytes > 0 AND NOT contains(object_key, '/_temporary/')")
+        return finished.selectExpr("object_key AS stage_path").where(belongs_to([feed]))
 
     def read(self, stage_paths: Sequence[str]) -> DataFrame:
         """`(stage_path, row_no, data)` for the rows of some files, with `data` as a variant.
@@ -31,32 +43,34 @@ class ParquetStage:
         A column may be a number in one file and text in the next, which no single scan can read.
         So there is one scan for each schema that occurs.
         """
+        if hidden := [path for path in stage_paths if re.search("/[._][^/]*$", path)]:
+            raise ValueError(f"Rename {hidden[0]}: Spark would take it for a hidden file.")
         scans = map(self._read_alike, self._grouped_by_schema(stage_paths))
         return functools.reduce(DataFrame.unionByName, scans)
 
     def _grouped_by_schema(self, stage_paths: Sequence[str]) -> list[list[str]]:
-        @F.arrow_udf("string")
-        def schema_of(footers: pa.Array) -> pa.Array:
-            from pyarrow.parquet import read_schema
+        """Tasks seek to each file's footer and read nothing else."""
 
-            schemas = (read_schema(pa.BufferReader(footer.as_buffer())) for footer in footers)
-            return pa.array([repr(list(schema)) for schema in schemas], pa.string())
+        def schema_of(file: pa.NativeFile, _row: dict) -> str:
+            return repr(list(pq.read_schema(file)))
 
-        # A file ends in its footer, the footer's length as four little-endian bytes, and `PAR1`.
-        length_bytes = ", ".join(f"substring(content, {at}, 1)" for at in (-5, -6, -7, -8))
-        footer = F.expr(f"substring(content, -8 - INT(conv(hex(concat({length_bytes})), 16, 10)))")
+        files = local_frame(self._spark, zip(stage_paths), "object_key string")
         groups = (
-            self._folder.read(stage_paths, "binaryFile", key_as="stage_path")
-            .groupBy(schema_of(footer))
-            .agg(F.expr("collect_list(stage_path) AS stage_paths"))
+            self._folder.visit(files, schema_of, pa.field("columns", pa.string()))
+            .groupBy(F.expr("IF(failure IS NULL, columns, raise_error(failure))"))
+            .agg(F.expr("collect_list(object_key) AS stage_paths"))
         )
         return [group.stage_paths for group in groups.collect()]
 
     def _read_alike(self, stage_paths: Sequence[str]) -> DataFrame:
-        rows = self._folder.read(stage_paths, "parquet", key_as="_stage_path")
-        values = [_portable(name, kind).alias(name) for name, kind in rows.dtypes[:-1]]
+        rows = self._spark.read.parquet(*(literal_path(f"{self._root}/{p}") for p in stage_paths))
+        values = [_portable(name, kind).alias(name) for name, kind in rows.dtypes]
+        # `url_decode` would read a plus sign as a space.
+        encoded = f"regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', '')"
+        path = f"url_decode(replace({encoded}, '+', '%2B'))"
+        root_length = len(re.sub(_SCHEME_AND_HOST, "", self._root))
         return rows.select(
-            F.expr("_stage_path AS stage_path"),
+            F.expr(f"substr({path}, {root_length + 2}) AS stage_path"),
             F.expr("_metadata.row_index + 1 AS row_no"),
             F.to_variant_object(F.struct(*values)).alias("data"),
         )

@@ -25,24 +25,38 @@ def raw_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(LAYER, feed.raw_table, RAW_SCHEMA)
 
 
+def landing_receipts(warehouse: Warehouse, feed: Feed) -> Table:
+    """The receipts of objects that land even without rows, as database tables do."""
+    return warehouse.table("control", f"landed_{feed.name}", "source_object string, landing string")
+
+
 def read_raw(warehouse: Warehouse, feed: Feed, latest_only: bool = False) -> DataFrame:
     """A raw table with one text column per source key and stamp.
 
-    With `latest_only`, each source object contributes only its newest landing that had rows.
+    With `latest_only`, each source object contributes only its newest landing. For a database
+    table that may have no rows; an empty or rejected file is no landing.
     """
+    documents = raw_table(warehouse, feed).read()
+    if not latest_only:
+        return source_columns(documents, feed)
+    rows = source_columns(documents, feed, "source_object", "landing", "row_no")
+    newest = _newest_landings(rows, landing_receipts(warehouse, feed).read())
+    return newest.select(*feed.document_keys)
+
+
+def source_columns(documents: DataFrame, feed: Feed, *more: str) -> DataFrame:
+    """Raw rows with one text column per source key and stamp, and any `more` of their columns."""
     keys = feed.document_keys
     values = (variant_text("data", key) for key in keys.values())
-    origin = ["source_object", "landing", "row_no"]
-    rows = raw_table(warehouse, feed).read().select(*values, *origin).toDF(*keys, *origin)
-    if latest_only:
-        rows = _newest_landings(rows)
-    return rows.selectExpr(*keys)
+    return documents.select(*values, *more).toDF(*keys, *more)
 
 
-def _newest_landings(rows: DataFrame) -> DataFrame:
+def _newest_landings(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     """Landings that no object needs any more are skipped by the scan, without being read."""
+    landings = rows.select(receipts.columns).union(receipts)
     newest, found = measured(
-        rows.groupBy("source_object").agg(F.expr("max(landing) AS newest")), oldest=F.min("newest")
+        landings.groupBy("source_object").agg(F.expr("max(landing) AS newest")),
+        oldest=F.min("newest"),
     )
     recent = rows.where(F.col("landing") >= found["oldest"])
     return lookup(recent, newest, "source_object", ["row_no"], "inner").where("landing = newest")

@@ -68,7 +68,13 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = ALL_F
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One input table as a stream that picks up each of its files once."""
+    """One input table as a stream that picks up each of its files once.
+
+    A warehouse cannot stand for the data folder here: its tables are defined by their commits,
+    which a file stream does not see.
+    """
+    if not Location(spark, f"{data_dir}/{name}.parquet").exists():
+        raise FileNotFoundError(f"Streams read a data folder; {data_dir} has no {name}.parquet.")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,9 +1,14 @@
 """The few file operations that jobs need, on whichever file system Spark is set up for."""
 
 import re
+from datetime import datetime, timezone
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+_URI = re.compile(r"([^:/]+):(//[^/]*)?(.*)", re.DOTALL)
 
 
 class Location:
@@ -31,10 +36,18 @@ class Location:
         listing = _as_sequence(self._spark, paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def modified_at(self) -> datetime:
+        millis = self._file_system.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
     def touch(self) -> None:
         """Create an empty file, which must not exist yet."""
         self._file_system.create(self._path, False).close()
 
+    def take_back(self) -> None:
+        """Remove a file or folder that the caller has made, under a new name, in this run."""
+        self._file_system.delete(self._path, True)
+
     def make_temporary_folder(self) -> None:
         """Create a folder, which must not exist yet, and remove it when the application ends."""
         if self.exists():
@@ -43,12 +56,12 @@ class Location:
         self._file_system.deleteOnExit(self._path)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that a scan has listed, as `DataFrame.inputFiles` would give them."""
-    spark = scan.sparkSession
-    uris = _as_sequence(spark, scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING())
-    return DataFrame(listing, spark).toDF("uri")
+def arrow_file_system(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and plain path under which Python tasks reach a location."""
+    scheme, host, plain = _URI.fullmatch(Location(spark, path).qualified().rstrip("/")).groups("")
+    if scheme == "file":
+        return fs.LocalFileSystem(), plain
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{host}{quote(plain)}")
 
 
 def literal_path(path: str) -> str:

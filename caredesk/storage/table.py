@@ -4,16 +4,19 @@ Overwriting a folder in place loses the old rows when a job fails midway. Here e
 to a new folder, and an empty marker file then makes it visible:
 
     <table>/<folder>/part-*.parquet
-    <table>/_commits/<number>.<replace or append>.<folder>.<label>
+    <table>/<folder>-split/partition=<name>/part-*.parquet
+    <table>/_commits/<number>.<replace, append or patch>.<folder>.<label>
 
-Readers see a write whole or not at all. A label names the work behind a write, so a restarted
-job can tell what it has already done. A table has one writer at a time, and nothing is deleted.
+Readers see a write whole or not at all. A patch replaces just the partitions that it holds. A label
+names the work behind a write, so a restarted job can tell what it has already done. Of two
+overlapping writers at most one succeeds. Nothing that an earlier run wrote is ever deleted.
 """
 
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import takewhile
 from typing import Any, Literal
 from urllib.parse import quote, unquote
@@ -26,7 +29,14 @@ from caredesk.operators.versions import greatest_per_key
 from caredesk.session import local_frame
 from caredesk.storage.files import Location, literal_path
 
-Mode = Literal["replace", "append"]
+Mode = Literal["replace", "append", "patch"]
+
+_PARTITION = "partition"
+_SPLIT = "-split"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has published to the table since this write began."""
 
 
 @dataclass(frozen=True)
@@ -51,10 +61,14 @@ class Commit:
 
 @dataclass(frozen=True)
 class Draft:
-    """A finished write, with its `row_count` and whatever else was measured on the way."""
+    """A finished write, with its `row_count` and whatever else was measured on the way.
+
+    `based_on` is the version of the table that the write started from.
+    """
 
     folder: str
     measures: dict[str, Any]
+    based_on: int
 
     @property
     def row_count(self) -> int:
@@ -72,6 +86,8 @@ class Table:
         self.path = path
         self._schema = schema
         self._written_schemas: dict[str, StructType] = {}
+        self._partitions: dict[str, list[str]] = {}
+        self._snapshots: deque[Draft] = deque()
 
     def commits(self) -> list[Commit]:
         """Every published write, oldest first."""
@@ -84,64 +100,129 @@ class Table:
         start = max((at for at, c in enumerate(commits) if c.mode == "replace"), default=0)
         return commits[start:]
 
+    def version(self) -> int:
+        """How many writes have been published."""
+        return len(self.commits())
+
     def exists(self) -> bool:
         return bool(self.commits())
 
     def has_label(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
-    def unused_folders(self) -> list[str]:
-        """Replaced and unpublished writes, which a retention job may remove between runs."""
-        in_use = {"_commits", *(commit.folder for commit in self.live_commits())}
-        names = Location(self.spark, self.path).child_names()
-        return [f"{self.path}/{name}" for name in names if name not in in_use]
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
-        return self.read_writes(self.live_commits())
+    def live_folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders below the table's path that hold its rows, or those of some partitions."""
+        folders = defaultdict(list)
+        for commit in self.live_commits():
+            for partition, folder in self._folders_of(commit).items():
+                if commit.mode == "patch":
+                    folders[partition].clear()
+                folders[partition].append(folder)
+        wanted = (name for name in folders if None in (name, partitions) or name in partitions)
+        return [folder for name in wanted for folder in folders[name]]
+
+    def unused_folders(self) -> dict[str, datetime]:
+        """Replaced writes and partitions, and unpublished writes, with when they became unused."""
+        stored = set(Location(self.spark, self.path).child_names()) - {"_commits"}
+        commits = self.commits()
+        dated_by = {folder: folder for folder in stored - {commit.folder for commit in commits}}
+        live: list[Commit] = []
+        for commit in commits:
+            marker = f"_commits/{commit.marker}"
+            if commit.mode == "replace":
+                dated_by |= {earlier.folder: marker for earlier in live}
+                live.clear()
+            if commit.folder in stored:
+                patched = self._folders_of(commit) if commit.mode == "patch" else {}
+                for folders in map(self._folders_of, live if patched else []):
+                    for name in folders.keys() & patched.keys():
+                        dated_by.setdefault(folders[name], marker)
+                live.append(commit)
+        return {
+            f"{self.path}/{folder}": Location(self.spark, f"{self.path}/{witness}").modified_at()
+            for folder, witness in dated_by.items()
+        }
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, or those of some partitions. Later writes do not change them."""
+        return self._read(self.live_folders(partitions), self.live_commits())
 
     def read_writes(self, writes: Sequence[Commit | Draft]) -> DataFrame:
         """The rows of particular writes, published or not."""
-        if not writes:
-            if self._schema is None:
-                raise FileNotFoundError(f"Nothing has been published at {self.path}")
-            return local_frame(self.spark, [], self._schema)
-        schema = self._written_schemas.get(writes[-1].folder, self._schema)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(literal_path(f"{self.path}/{write.folder}") for write in writes))
+        return self._read([f for write in writes for f in self._folders_of(write).values()], writes)
 
-    def draft(self, rows: DataFrame, hidden: Sequence[str] = (), **measures: Column) -> Draft:
+    def draft(
+        self,
+        rows: DataFrame,
+        hidden: Sequence[str] = (),
+        partition: Column | None = None,
+        based_on: int | None = None,
+        **measures: Column,
+    ) -> Draft:
         """Write rows without publishing them, computing the aggregates in the same pass.
 
-        The `hidden` columns serve only the measures and are not stored.
+        Args:
+            hidden: Columns that serve only the measures and are not stored.
+            partition: Names each row's partition, in letters, digits, `_` and `-`.
+            based_on: The version from which the rows were worked out, if that was before now.
         """
+        based_on = self.version() if based_on is None else based_on
         observation = Observation()
         named = (measure.alias(name) for name, measure in measures.items())
         stored = rows.observe(observation, F.expr("count(1) AS row_count"), *named).drop(*hidden)
         if self._schema:
             stored = stored.to(StructType.fromDDL(self._schema))
-        folder = uuid.uuid4().hex
-        stored.write.parquet(f"{self.path}/{folder}")
+        folder, writer = uuid.uuid4().hex, stored.write
+        if partition is not None:
+            folder += _SPLIT
+            writer = stored.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
+        writer.parquet(f"{self.path}/{folder}")
+        if partition is not None and observation.get["row_count"] == 0:
+            # Without rows there is no partition, and so no file that would tell the columns.
+            nothing = local_frame(self.spark, [], stored.schema.toDDL())
+            nothing.write.parquet(f"{self.path}/{folder}/{_PARTITION}=empty")
         self._written_schemas[folder] = stored.schema
-        return Draft(folder, observation.get)
+        return Draft(folder, observation.get, based_on)
 
     def publish(self, draft: Draft, mode: Mode = "replace", label: str = "") -> Draft:
-        """Make a draft visible to readers."""
-        commit = Commit(len(self.commits()) + 1, mode, draft.folder, label)
-        Location(self.spark, f"{self.path}/_commits/{commit.marker}").touch()
-        return draft
+        """Make a draft visible to readers, or raise `ConcurrentWriteError`.
+
+        Two writers can both find the table unchanged and set a marker with the same number. So
+        each looks again, and withdraws its own marker if it sees another.
+        """
+        commit = Commit(draft.based_on + 1, mode, draft.folder, label)
+        if self.version() == draft.based_on:
+            marker = Location(self.spark, f"{self.path}/_commits/{commit.marker}")
+            marker.touch()
+            if [other for other in self.commits() if other.number == commit.number] == [commit]:
+                return draft
+            marker.take_back()
+        raise ConcurrentWriteError(f"{self.path} was changed by another writer; run again.")
 
     def replace(self, rows: DataFrame, label: str = "") -> Draft:
         """Publish rows in place of all earlier ones."""
         return self.publish(self.draft(rows), "replace", label)
 
-    def append(self, rows: DataFrame, label: str = "") -> Draft | None:
+    def replace_snapshot(self, rows: DataFrame, label: str = "", keep: int = 10) -> None:
+        """Replace the rows of a table that a stream writes whole on every batch.
+
+        Of the snapshots made through this object, the last few stay for readers that are under
+        way, and older ones are removed.
+        """
+        self._snapshots.append(self.replace(rows, label))
+        while len(self._snapshots) > max(keep, 1):
+            Location(self.spark, f"{self.path}/{self._snapshots.popleft().folder}").take_back()
+
+    def append(self, rows: DataFrame, label: str = "", based_on: int | None = None) -> Draft | None:
         """Publish additional rows, unless a write with this label has been published before.
 
         The rows are computed either way: a stream that repeats a batch has to rebuild its state.
         """
-        draft = self.draft(rows)
-        return None if label and self.has_label(label) else self.publish(draft, "append", label)
+        draft = self.draft(rows, based_on=based_on)
+        earlier = self.commits()[: draft.based_on] if label else []
+        if any(commit.label == label for commit in earlier):
+            return None
+        return self.publish(draft, "append", label)
 
     def catch_up(
         self,
@@ -153,22 +234,46 @@ class Table:
 
         Returns the `row_count` of the appended rows, and any other counts over them.
         """
-        covered = {commit.label for commit in self.commits()}
+        earlier = self.commits()
+        covered, version = {commit.label for commit in earlier}, len(earlier)
         totals = Counter()
         for source in sources:
             newest_first = reversed(source.live_commits())
             pending = list(takewhile(lambda commit: commit.folder not in covered, newest_first))
             if pending:
-                draft = self.draft(summarize(source.read_writes(pending)), **counts)
+                summary = summarize(source.read_writes(pending))
+                draft = self.draft(summary, based_on=version, **counts)
                 totals.update(self.publish(draft, "append", label=pending[0].folder).measures)
+                version += 1
         return totals
 
+    def _folders_of(self, write: Commit | Draft) -> dict[str | None, str]:
+        """A write's folders by partition. A write never changes, so it is listed only once."""
+        if not write.folder.endswith(_SPLIT):
+            return {None: write.folder}
+        if write.folder not in self._partitions:
+            names = Location(self.spark, f"{self.path}/{write.folder}").child_names()
+            self._partitions[write.folder] = [n.partition("=")[2] for n in names if "=" in n]
+        return {n: f"{write.folder}/{_PARTITION}={n}" for n in self._partitions[write.folder]}
+
+    def _read(self, folders: Sequence[str], writes: Sequence[Commit | Draft]) -> DataFrame:
+        if folders:
+            schema = self._written_schemas.get(writes[-1].folder, self._schema)
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(*(literal_path(f"{self.path}/{folder}") for folder in folders))
+        if self._schema:
+            return local_frame(self.spark, [], self._schema)
+        if writes:
+            return self.read_writes(writes[-1:]).limit(0)
+        raise FileNotFoundError(f"Nothing has been published at {self.path}")
+
 
 class KeyedTable:
     """A table with one row per key, where an update costs only the rows that it changes.
 
-    Changes are appended, and a read takes the last one per key. Once `max_changes` writes have
-    piled up, they are folded into one.
+    Changes are appended to a base. A read takes the last change per key, and those rows of the base
+    whose key has none, so the base is not shuffled while the changed keys fit in a broadcast. Once
+    `max_changes` writes have piled up, they are folded into a new base.
     """
 
     def __init__(
@@ -186,32 +291,46 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.log.exists()
 
-    def read(self) -> DataFrame:
-        return self._entries().drop("_change_no", "_removed")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those whose key occurs in a stored table."""
+        return self._entries(among).drop("_change_no", "_removed")
 
-    def upsert(self, rows: DataFrame, label: str = "", remove: Column | None = None) -> int:
+    def upsert(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        remove: Column | None = None,
+        based_on: int | None = None,
+    ) -> int:
         """Insert or replace each row's key, or drop it where `remove` holds.
 
         The rows must have distinct keys. Returns how many changes were written.
         """
-        changes = rows.withColumns(
-            {
-                "_change_no": F.lit(len(self.log.commits())),
-                "_removed": F.lit(False) if remove is None else remove,
-            }
-        )
-        written = self.log.append(changes, label)
+        version = self.log.version() if based_on is None else based_on
+        removed = F.lit(False) if remove is None else remove
+        changes = rows.withColumns({"_change_no": F.lit(version), "_removed": removed})
+        written = self.log.append(changes, label, version)
         if len(self.log.live_commits()) >= self._max_changes:
-            self.log.replace(self._entries())
+            version = self.log.version()
+            self.log.publish(self.log.draft(self._entries(), based_on=version))
         return written.row_count if written else 0
 
-    def _entries(self) -> DataFrame:
+    def _entries(self, among: DataFrame | None = None) -> DataFrame:
+        def wanted(writes: Sequence[Commit]) -> DataFrame:
+            rows = self.log.read_writes(writes)
+            return rows if among is None else self._matched(rows, among, "left_semi")
+
         commits = self.log.live_commits()
-        entries = self.log.read_writes(commits)
+        entries = wanted(commits[:1])
         if len(commits) > 1:
-            columns = entries.columns
-            values = [name for name in columns if name not in (*self.keys, "_change_no")]
+            changes = wanted(commits[1:])
+            values = [name for name in changes.columns if name not in (*self.keys, "_change_no")]
             # A key has at most one row per write, so combining before the shuffle would not pay.
-            by_key = entries.repartition(*self.keys)
-            entries = greatest_per_key(by_key, self.keys, ["_change_no", *values]).select(columns)
+            by_key = changes.repartition(*self.keys)
+            latest = greatest_per_key(by_key, self.keys, ["_change_no", *values])
+            entries = self._matched(entries, changes, "left_anti").unionByName(latest)
         return entries.where("NOT _removed")
+
+    def _matched(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = others.selectExpr(*(f"{key} AS _other_{key}" for key in self.keys))
+        return rows.join(keys, [F.expr(f"{key} <=> _other_{key}") for key in self.keys], how)

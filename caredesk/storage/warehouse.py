@@ -1,13 +1,14 @@
 """The warehouse: tables in layers under one root, and their names in Spark's catalog."""
 
 import threading
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from caredesk.storage.files import Location
 from caredesk.storage.scratch import scratch_folder
-from caredesk.storage.table import Draft, KeyedTable, Table
+from caredesk.storage.table import Draft, KeyedTable, Mode, Table
 
 _CATALOG_LOCK = threading.Lock()
 
@@ -15,7 +16,8 @@ _CATALOG_LOCK = threading.Lock()
 class Warehouse:
     """Tables at `<root>/<layer>/<name>`, known to Spark SQL as `<layer>.<name>`.
 
-    A `namespace_prefix` keeps the names of several warehouses apart in one catalog.
+    A name that leads to another warehouse's data is never moved. A `namespace_prefix` keeps the
+    names of several warehouses apart in one catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = ""):
@@ -24,10 +26,10 @@ class Warehouse:
         self._namespace_prefix = namespace_prefix
         self._tables: dict[str, Table] = {}
 
-    @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
-        """The warehouse at a root or, without one, an empty warehouse in the shared folder."""
-        return cls(spark, root or scratch_folder(spark, "warehouse"))
+    @staticmethod
+    def at(spark: SparkSession, root: str | None) -> "Warehouse":
+        """The warehouse at a root or, without one, a new `ScratchWarehouse`."""
+        return Warehouse(spark, root) if root else ScratchWarehouse(spark)
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -46,43 +48,54 @@ class Warehouse:
     def catalog_name(self, layer: str, name: str) -> str:
         return f"`{self._namespace_prefix}{layer}`.`{name}`"
 
-    def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    def replace(
+        self, layer: str, name: str, rows: DataFrame, partition: Column | None = None
+    ) -> DataFrame:
         """Replace a named table and return its stored rows."""
-        return self.publish(layer, name, self.table(layer, name).draft(rows))
+        return self.publish(layer, name, self.table(layer, name).draft(rows, partition=partition))
 
-    def publish(self, layer: str, name: str, draft: Draft) -> DataFrame:
-        """Replace a named table by one of its drafts and return the stored rows."""
+    def publish(
+        self, layer: str, name: str, draft: Draft, mode: Mode = "replace", label: str = ""
+    ) -> DataFrame:
+        """Publish a draft of a named table and return all its stored rows."""
         table = self.table(layer, name)
-        stored = table.read_writes([table.publish(draft)])
-        self._point_catalog_at(layer, name, f"{table.path}/{draft.folder}", stored)
+        table.publish(draft, mode, label)
+        stored = table.read_writes([draft]) if mode == "replace" else table.read()
+        self._name(layer, name, stored)
         return stored
 
+    def define_view(self, layer: str, name: str, query: str) -> str:
+        """Define a view over the warehouse's named tables, and return its catalog name."""
+        view = self.catalog_name(layer, name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        return view
+
     def attach(self, layer: str) -> list[str]:
-        """Enter the replaced tables of a layer in a catalog that does not know them yet."""
+        """Enter the named tables of a layer in a catalog that does not know them yet."""
         attached = []
         for name in Location(self.spark, f"{self.root}/{layer}").child_names():
             table = self.table(layer, name)
-            match table.live_commits():
-                case [commit] if commit.mode == "replace":
-                    folder = f"{table.path}/{commit.folder}"
-                    self._point_catalog_at(layer, name, folder, table.read_writes([commit]))
-                    attached.append(name)
+            if any(commit.mode == "replace" for commit in table.commits()):
+                self._name(layer, name, table.read())
+                attached.append(name)
         return attached
 
     def preview(self, layer: str, name: str, limit: int = 10) -> DataFrame:
         """Any few rows of a table in any layer."""
         return self.table(layer, name).read().limit(limit)
 
-    def _point_catalog_at(self, layer: str, name: str, folder: str, stored: DataFrame) -> None:
+    def _name(self, layer: str, name: str, stored: DataFrame) -> None:
+        """Point the catalog at a table's live folders; several of them make a glob pattern."""
         spark, catalog_name = self.spark, self.catalog_name(layer, name)
+        first, *more = self.table(layer, name).live_folders()
+        folders = f"{{{','.join([first, *more])}}}" if more else first
+        location = sql_text(f"{self.path(layer, name)}/{folders}")
         with _CATALOG_LOCK:
             if spark.catalog.tableExists(catalog_name):
-                # Dropping an external table forgets its name and leaves its files alone.
-                if spark.catalog.getTable(catalog_name).tableType != "EXTERNAL":
-                    raise ValueError(f"{catalog_name} is taken; choose a namespace prefix.")
-                if self._catalog_columns(catalog_name) == stored.dtypes:
-                    spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION {sql_text(folder)}")
+                if self._own_columns(layer, name) == stored.dtypes:
+                    spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION {location}")
                     return
+                # Dropping an external table forgets its name and leaves its files alone.
                 spark.sql(f"DROP TABLE {catalog_name}")
             spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self._namespace_prefix}{layer}` "
@@ -90,12 +103,47 @@ class Warehouse:
             )
             spark.sql(
                 f"CREATE TABLE {catalog_name} ({stored.schema.toDDL()}) "
-                f"USING parquet LOCATION {sql_text(folder)}"
+                f"USING parquet LOCATION {location}"
             )
 
-    def _catalog_columns(self, catalog_name: str) -> list[tuple[str, str]]:
-        described = self.spark.sql(f"DESCRIBE TABLE {catalog_name}").collect()
-        return [(column.col_name, column.data_type) for column in described]
+    def _own_columns(self, layer: str, name: str) -> list[tuple[str, str]]:
+        """The columns under a catalog name. Raises if the name is not this warehouse's to move."""
+        catalog_name = self.catalog_name(layer, name)
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {catalog_name}").collect()
+        lines = [(line.col_name, line.data_type) for line in described]
+        columns_end = lines.index(("", ""))
+        details = dict(lines[columns_end:])
+        owner = details.get("Location", "").rpartition(f"/{layer}/{name}/")[0]
+        if details["Type"] == "EXTERNAL" and owner:
+            root = Location(self.spark, owner)
+            if root.qualified() == self.root or not root.exists():
+                return lines[:columns_end]
+        raise ValueError(f"{catalog_name} is taken; choose a namespace prefix.")
+
+
+class ScratchWarehouse(Warehouse):
+    """A warehouse in the shared folder that goes when the application ends.
+
+    Its tables are known only as temporary views under names of its own, so it leaves the catalog
+    alone. Given the `root` of another one, it opens that one again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        if root is None:
+            root = scratch_folder(spark, "warehouse")
+            Location(spark, root).make_temporary_folder()
+        super().__init__(spark, root, f"scratch_{uuid.uuid4().hex[:12]}_")
+
+    def catalog_name(self, layer: str, name: str) -> str:
+        return f"`{self._namespace_prefix}{layer}_{name}`"
+
+    def define_view(self, layer: str, name: str, query: str) -> str:
+        view = self.catalog_name(layer, name)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
+        return view
+
+    def _name(self, layer: str, name: str, stored: DataFrame) -> None:
+        stored.createOrReplaceTempView(self.catalog_name(layer, name))
 
 
 def sql_text(value: str) -> str:

@@ -116,7 +116,7 @@ def start_surge_alerts(
     table = surge_alerts_table(warehouse)
 
     def write(batch: DataFrame, label: str) -> None:
-        table.replace(_surges(batch), label)
+        table.replace_snapshot(_surges(batch), label)
 
     return start_stream(warehouse, "call_surges", counts, write, "complete", every)
 

@@ -1,11 +1,12 @@
 """Live views over the complaint feeds: the daily report, open cases and escalations."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caredesk.feeds import CALLS, COMPLAINT_FEEDS, SOCIAL, WRITTEN_FEEDS
-from caredesk.functions.times import time_literal
 from caredesk.models import gold
 from caredesk.models.current import COMPLAINT_KEY, current_complaints, deliveries
 from caredesk.operators.timeline import FirstAfter, Timeline
@@ -39,8 +40,8 @@ def start_daily_report(
 ) -> StreamingQuery:
     """Keep the daily report over all deliveries. Its state is one row per day and channel."""
     report = gold.daily_report(gold.with_resolution_measures(delivered))
-    table = daily_report_table(warehouse)
-    return start_stream(warehouse, "daily_complaints", report, table.replace, "complete", every)
+    write = daily_report_table(warehouse).replace_snapshot
+    return start_stream(warehouse, "daily_complaints", report, write, "complete", every)
 
 
 def start_open_cases(
@@ -70,8 +71,8 @@ def start_escalations(
     """Keep the social complaints whose customer called within a day, with the first such call.
 
     Either side may come first and however late, so all contacts are kept in a table rather than
-    in a stream-stream join, which would pair every post of a large account with every call. A
-    batch looks again only at its own customers' contacts on the same and neighbouring days.
+    in a stream-stream join, which would pair every post of a large account with every call. The
+    table is partitioned by day, and a batch opens only its own days and their neighbours.
     """
     is_call = f"channel = '{CALLS.channel}'"
     arriving = (
@@ -87,10 +88,12 @@ def start_escalations(
     def write(batch: DataFrame, label: str) -> None:
         if contacts.has_label(label):
             return
-        draft = contacts.draft(batch.distinct(), first=F.min("at"), last=F.max("at"))
+        dated = batch.distinct().withColumn("day", F.expr("DATE(at)")).hint("rebalance", "day")
+        partition = F.expr("STRING(DATE(at))")
+        draft = contacts.draft(dated, ["day"], partition, days=F.collect_set("day"))
         if draft.row_count:
             arrived = contacts.read_writes([draft])
-            earlier = _around(contacts.read(), arrived, draft.measures)
+            earlier = _around(contacts, arrived, draft.measures["days"])
             escalations.upsert(_first_calls(arrived.unionByName(earlier)))
             contacts.publish(draft, "append", label)
 
@@ -127,16 +130,14 @@ def stream_call_after_post(
     return escalations_table(target).read()
 
 
-def _around(stored: DataFrame, arrived: DataFrame, span: dict) -> DataFrame:
+def _around(contacts: Table, arrived: DataFrame, arrival_days: list[date]) -> DataFrame:
     """The stored contacts of the arrived customers within a calendar day of their new contacts."""
     days = arrived.selectExpr(
         "customer_id", "explode(sequence(DATE(at) - 1, DATE(at) + 1)) AS day"
     ).distinct()
-    margin = F.expr("INTERVAL 2 DAYS")
-    in_span = F.col("at").between(
-        time_literal(span["first"]) - margin, time_literal(span["last"]) + margin
-    )
-    dated = stored.where(in_span).withColumn("day", F.expr("DATE(at)"))
+    ordinals = {day.toordinal() + step for day in arrival_days for step in (-1, 0, 1)}
+    touched = {str(date.fromordinal(n)) for n in ordinals if 0 < n <= date.max.toordinal()}
+    dated = contacts.read(touched).withColumn("day", F.expr("DATE(at)"))
     return dated.join(days, days.columns, "left_semi").drop("day")
 
 

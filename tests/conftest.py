@@ -25,6 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -49,7 +51,18 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
+def own_catalog(spark):
+    """Forget the names that a test's warehouse has entered, so that the next one may use them."""
+    yield
+    for (layer,) in spark.sql("SHOW DATABASES").collect():
+        views = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {layer}").collect()}
+        for _, name, is_temporary in spark.sql(f"SHOW TABLES IN {layer}").collect():
+            if not is_temporary:
+                spark.sql(f"DROP {'VIEW' if name in views else 'TABLE'} {layer}.{name}")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path, own_catalog) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 

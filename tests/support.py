@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from caredesk.definitions import sql_definition
 from caredesk.sources.tables import SCHEMAS
@@ -85,9 +86,17 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert actual.columns == expected.column_names
+    for found, wanted in zip(to_arrow_schema(actual.schema), expected.schema):
+        assert _kind(found.type) == _kind(wanted.type), f"{found} is stated as {wanted.type}"
     assert_rows(actual, (tuple(row.values()) for row in expected.to_pylist()))
 
 
+def _kind(column_type: pa.DataType) -> str:
+    """The name of a type. DuckDB widens sums and ranks, so all whole numbers are of one kind."""
+    is_wide = pa.types.is_decimal(column_type) and column_type.scale == 0
+    return "whole number" if is_wide or pa.types.is_integer(column_type) else str(column_type)
+
+
 def _sort_key(row: tuple) -> tuple:
     floats = [value for value in row if isinstance(value, float)]
     return repr([value for value in row if not isinstance(value, float)]), floats

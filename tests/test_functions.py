@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from caredesk.functions import documents, parsing, text, times
 from caredesk.functions.segments import segment_columns
@@ -118,10 +119,20 @@ def test_segment_boundaries(check):
     check(segments["customer_segment"], {None: "Senior_Loyal"}, "date")
 
 
+CONTINUED_DOCUMENTS = ['{"a":"BAD"},"x":{"y":1}', '{"a":1},{"a":2}', '{"a":1}],"x":[{}', '{"a":1}}']
+
+
+def test_a_variant_is_made_of_exactly_one_object(check):
+    parsed = F.to_json(documents.parse_variant_object("x"))
+    check(parsed, {' {"a": [1]} ': '{"a":[1]}', **dict.fromkeys([*CONTINUED_DOCUMENTS, "[1]", ""])})
+
+
 def test_documents_keep_numbers_as_written(check):
     cases = {
         '{"a": 1.50, "b": 1e3, "c": "x: 1.5,"}': {"a": "1.50", "b": "1e3", "c": "x: 1.5,"},
         '{"a": true, "b": null, "c": [1, 2]}': {"a": "true", "b": None, "c": "[1,2]"},
+        '{"a": {"score": 0.5, "b": "0.5"}}': {"a": '{"score":0.5,"b":"0.5"}'},
+        **dict.fromkeys(CONTINUED_DOCUMENTS),
         **dict.fromkeys(['{"a": 1} {"a": 2}', '{"a": 1', "[1]", "{'a': 1}", '{"a": 01.5}', ""]),
     }
     check(documents.parse_document("x"), cases)

@@ -8,6 +8,7 @@ from caredesk.defaults import AS_OF
 from caredesk.feeds import CUSTOMERS
 from caredesk.models import gold
 from caredesk.models.curated import curate_all
+from caredesk.operators.lookup import fits_broadcast
 from caredesk.queries import QUERIES
 from caredesk.sources.tables import read_feeds
 
@@ -36,6 +37,18 @@ def test_salted_joins_still_read_only_the_columns_in_use(spark, sample_dir, no_b
     assert not re.search("ReadSchema: .*(complaint_category|resolution_status|address)", plan)
 
 
+def test_weighted_reports_shuffle_no_complaints_for_a_few_repeated_ids(
+    spark, large_dir, configure, plan_of
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    curated = curate_all(read_feeds(spark, large_dir))
+    assert not fits_broadcast(curated[CUSTOMERS].select("customer_id"))
+    weighted = gold.with_fact_rows(gold.all_channels(curated), curated)
+    plan = plan_of(weighted.where("customer_id IS NULL"))
+    assert "hashpartitioning" not in plan
+    assert "PushedFilters: [IsNull(customer_id)]" in plan
+
+
 def test_versions_are_reduced_before_their_shuffle_and_unused_columns_are_not_read(
     spark, sample_dir, plan_of
 ):

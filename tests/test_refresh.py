@@ -6,7 +6,12 @@ import pytest
 
 from caredesk.cli import main
 from caredesk.defaults import RUN_TIME
-from caredesk.plans.refresh import refresh
+from caredesk.feeds import WEB_FORMS
+from caredesk.plans.ingest import ingest_tables
+from caredesk.plans.load import load_landings
+from caredesk.plans.refresh import due_run_time, refresh
+from caredesk.sources.database import ExportedDatabase
+from caredesk.sources.raw import read_raw
 from caredesk.storage.warehouse import Warehouse
 from tests.small_desk import AGENT_REPORT, DAILY_REPORT, small_desk
 from tests.support import assert_rows, write_tables
@@ -68,6 +73,32 @@ def test_unchanged_sources_pass_on_later_days_only_with_latest_only(spark, tmp_p
     assert_rows(spark.table("gold.agg_daily_complaints"), DAILY_REPORT)
 
 
+def test_a_table_that_lands_empty_takes_back_its_earlier_rows(spark, tmp_path, warehouse):
+    database = small_desk(spark, tmp_path).database
+    emptied = ExportedDatabase(database.catalog(), database.rows.limit(0))
+    for days, (source, rows) in enumerate([(database, 3), (emptied, 0), (database, 3)]):
+        ingest_tables(warehouse, source, RUN_TIME + timedelta(days))
+        load_landings(warehouse, WEB_FORMS)
+        assert read_raw(warehouse, WEB_FORMS, latest_only=True).count() == rows
+
+
+def test_a_retry_without_a_run_time_resumes_the_stopped_run(spark, tmp_path, warehouse):
+    def stop(step: str) -> None:
+        if step == "rebuild":
+            raise InterruptedError(step)
+
+    with pytest.raises(InterruptedError):
+        refresh(small_desk(spark, tmp_path), warehouse, RUN_TIME, before_step=stop)
+    places = {"warehouse": warehouse.root, "bucket": tmp_path / "bucket"}
+    places["database-dump"] = tmp_path / "dump"
+    assert main(["refresh", *(f"--{name}={path}" for name, path in places.items())]) == 0
+    assert read_raw(warehouse, WEB_FORMS).count() == 3
+    evening, next_day = RUN_TIME + timedelta(hours=20), RUN_TIME + timedelta(days=1)
+    assert [due_run_time(warehouse, now) for now in (evening, next_day)] == [RUN_TIME, next_day]
+    with pytest.raises(FileNotFoundError, match="Streams read a data folder"):
+        main(["query", "stream_daily_complaints", f"--data={warehouse.root}"])
+
+
 def test_without_a_roster_nothing_is_loaded(spark, tmp_path, warehouse):
     report = refresh(small_desk(spark, tmp_path, {"agents/agents.csv": None}), warehouse, RUN_TIME)
     assert not report.succeeded
@@ -75,6 +106,7 @@ def test_without_a_roster_nothing_is_loaded(spark, tmp_path, warehouse):
     assert not warehouse.table("raw", "customers_raw").exists()
 
 
+@pytest.mark.usefixtures("own_catalog")
 def test_the_command_line_runs_the_flow_and_queries_its_warehouse(spark, tmp_path, capsys):
     small_desk(spark, tmp_path)
     root, output = str(tmp_path / "warehouse"), str(tmp_path / "output")

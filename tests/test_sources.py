@@ -1,6 +1,7 @@
 """Reading files and databases. All contents, broken ones included, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 import random
@@ -8,6 +9,7 @@ import uuid
 
 import pytest
 
+from caredesk.sources import bucket as bucket_module
 from caredesk.sources.bucket import FolderBucket
 from caredesk.sources.csv_files import MISSING_VALUE_TOKENS, SPLIT_ABOVE_BYTES, WORKSHEET, read_csv
 from caredesk.sources.database import JdbcDatabase
@@ -32,6 +34,11 @@ CSV_CASES = {
     "unclosed.csv": ('a,b\n1,2\n3,"four\n5,6\n', "rejected"),
     "repeated header.csv": ("a,a\n1,2\n", "rejected"),
     "not text.csv": (b"a,b\n\xff\xfe,2\n", "rejected"),
+    "packed.csv.gz": (gzip.compress(b"a,b\n1,2\n", mtime=0), "rejected"),
+    **dict.fromkeys(
+        ["_late.csv", ".b.csv", "_2025/c.csv", "2025-11-20T10:00.csv", "plain.gz", "é\\{x}*.csv"],
+        ("a,b\n1,2\n3,4\n5,6\n", [{"a": a, "b": b} for a, b in ("12", "34", "56")]),
+    ),
 }
 
 TWO_RECORDS = [{"a": "x", "n": "1.0"}, {"a": "", "n": None}]
@@ -54,6 +61,10 @@ JSON_CASES = {
     "repeated key.json": ('[{"a": 1, "a": 2}]', "rejected"),
     "repeated column.json": ('{"a": {"0": 1}, "a": {"0": 2}}', "rejected"),
     "scalar.json": ("7", "rejected"),
+    "goes on.json": ('[{"complaint_id":"S1"}], "next": null', "rejected"),
+    "closes and goes on.json": ('[{"a": 1}]], "next": [[]', "rejected"),
+    "nested.json": ('[{"a": {"score": 0.5, "n": 1.50}}]', [{"a": '{"score":0.5,"n":1.50}'}]),
+    "cell.json": ('{"a": {"0": {"n": 0.5}, "1": 0.50}}', [{"a": '{"n":0.5}'}, {"a": "0.50"}]),
 }
 
 
@@ -132,6 +143,23 @@ def test_json_files_land_or_are_rejected_whole(objects_of):
     assert contents(read_json(objects)) == expected
 
 
+@pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "blocks"])
+def test_a_file_that_cannot_be_read_is_rejected_alone(spark, tmp_path, configure, split_above):
+    def open_file(files, path):
+        return files.open_input_file(path.replace("locked", "missing"))
+
+    configure("spark.sql.files.maxPartitionBytes", 3)
+    root = write_objects(tmp_path, {"in/locked.csv": "a\n1\n2\n", "in/open.csv": "a\n1\n"})
+    entries = read_csv(FolderBucket(spark, root, open_file).under("in/"), split_above=split_above)
+    assert contents(entries) == {"locked.csv": "rejected", "open.csv": [{"a": "1"}]}
+
+
+def test_a_document_too_large_to_parse_is_rejected_alone(objects_of, monkeypatch):
+    monkeypatch.setattr(bucket_module, "MAX_BODY_BYTES", 20)
+    objects = objects_of({"large.json": json.dumps([{"a": 1}] * 9), "small.json": '[{"a": 1}]'})
+    assert contents(read_json(objects)) == {"large.json": "rejected", "small.json": [{"a": "1"}]}
+
+
 @pytest.mark.parametrize("read", [read_csv, read_json])
 def test_missing_and_empty_folders_have_no_entries(spark, tmp_path, read):
     (tmp_path / "empty" / "marker").mkdir(parents=True)

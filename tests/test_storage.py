@@ -1,6 +1,7 @@
 """Tables show whole writes only, and the catalog follows them."""
 
 import tempfile
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from caredesk.models.gold import dim_agents
 from caredesk.session import concurrently, local_frame
+from caredesk.storage.retention import expired_folders
 from caredesk.storage.scratch import SHARED_FOLDER_SETTING, materialized, shared_folder
-from caredesk.storage.table import KeyedTable
+from caredesk.storage.table import ConcurrentWriteError, KeyedTable
 from caredesk.storage.warehouse import Warehouse
 from tests.support import assert_rows
 
@@ -78,6 +81,64 @@ def test_a_name_that_is_not_an_external_table_is_left_alone(spark, warehouse):
         warehouse.replace("gold", "taken", spark.range(1))
 
 
+def test_no_other_warehouse_takes_over_a_live_name(spark, warehouse, tmp_path, empty_dir):
+    warehouse.replace("gold", "dim_agents", spark.range(3))
+    dim_agents(spark, empty_dir)
+    with pytest.raises(ValueError, match="is taken"):
+        dim_agents(spark, empty_dir, str(tmp_path / "other"))
+    assert spark.table("gold.dim_agents").count() == 3
+
+
+def test_the_second_of_two_overlapping_writers_fails(spark, warehouse, monkeypatch):
+    one, other = (warehouse.table("raw", "numbers", "id bigint") for _ in range(2))
+    first, second = one.draft(spark.range(2)), other.draft(spark.range(2))
+    one.publish(first, "append")
+    with pytest.raises(ConcurrentWriteError):
+        other.publish(second, "append")
+    # Here the second writer has looked just before the first one set its marker.
+    monkeypatch.setattr(other, "version", lambda: 0)
+    with pytest.raises(ConcurrentWriteError):
+        other.publish(second, "append")
+    assert one.read().count() == 2
+
+
+def test_a_patch_replaces_its_partitions_and_only_replaced_folders_expire(spark, warehouse):
+    table, parity = warehouse.table("gold", "numbers"), F.expr("STRING(id % 2)")
+    warehouse.replace("gold", "numbers", spark.range(0), parity)
+    assert Warehouse(spark, warehouse.root).table("gold", "numbers").read().columns == ["id"]
+    warehouse.replace("gold", "numbers", spark.range(4), parity)
+    warehouse.publish("gold", "numbers", table.draft(spark.range(9, 10), partition=parity), "patch")
+    assert_rows(spark.table("gold.numbers"), [(0,), (2,), (9,)])
+    assert_rows(table.read(["1"]), [(9,)])
+    assert table.read(["7"]).isEmpty()
+
+    now, (empty, whole, _) = datetime.now(timezone.utc), table.commits()
+    assert not list(expired_folders(warehouse, now - timedelta(hours=1)))
+    assert set(expired_folders(warehouse, now + timedelta(hours=1))) == {
+        f"{table.path}/{empty.folder}",
+        f"{table.path}/{whole.folder}/partition=1",
+    }
+
+
+def test_a_stream_keeps_only_the_last_of_its_own_snapshots(spark, warehouse):
+    table = warehouse.table("live", "numbers")
+    earlier = table.replace(spark.range(1))
+    for count in range(2, 7):
+        table.replace_snapshot(spark.range(count), keep=2)
+    assert table.read().count() == 6
+    assert len(table.unused_folders()) == 2 and table.read_writes([earlier]).count() == 1
+
+
+def test_a_keyed_table_is_read_without_shuffling_its_base(spark, warehouse):
+    table = warehouse.keyed_table("current", "numbers", ["id"])
+    table.upsert(spark.range(1000).selectExpr("id", "0 AS n"))
+    table.upsert(spark.range(2).selectExpr("id", "1 AS n"))
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    base_branch = plan[: plan.index("FileScan")]
+    assert "LeftAnti" in base_branch and "Exchange" not in base_branch
+    assert_rows(table.read(among=spark.range(1, 3)), [(1, 1), (2, 0)])
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     assert all(str(folder) in file for file in materialized(spark.range(1)).inputFiles())
