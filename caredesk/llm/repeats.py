@@ -10,6 +10,8 @@ documents costs no more than any other:
    each name is found.
 3. The others are repeats, and the words that they cover are cut.
 
+A later copy of a whole text has nothing but repeats, and skips the first two rounds.
+
 Words are what stands between ASCII white space, compared unchanged; a null text has none and
 comes back empty. Rows that share a `doc_id` are one document, the greatest text; rows without an id
 are left out. Other columns are ignored, and no documents give no rows.
@@ -49,8 +51,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 2:
         raise ValueError("A window has at least two words.")
     texts = one_per_id(docs.selectExpr("bigint(doc_id)", "text"))
-    screened = texts.join(_cleared_windows(texts, window), "doc_id", "left")
-    judged = screened.join(_earliest_windows(screened, window), "doc_id", "left")
+    firsts = texts.groupBy(F.unhex(F.sha2("text", 256))).agg(F.min("doc_id").alias("doc_id"))
+    originals = texts.join(firsts, "doc_id", "left_semi")
+    cleared = _cleared_windows(originals, window)
+    earliest = _earliest_windows(originals.join(cleared, "doc_id", "left"), window)
+    judged = texts.join(cleared, "doc_id", "left").join(earliest, "doc_id", "left")
     return map_texts(judged, lambda batch: _cut(batch, window), RESULT_SCHEMA)
 
 
