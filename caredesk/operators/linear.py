@@ -5,98 +5,67 @@ A system is two tables. `equations` holds `(unknown, diagonal, target)` and `cou
 
     diagonal * x[unknown] + sum(weight * x[other]) = target
 
-Few unknowns are solved directly, as MLlib does with small normal equations. Beyond that limit
-the vectors stay distributed and each step is a join.
+Systems of every size are solved the same way, by Jacobi steps with reduced-rank extrapolation. A
+cycle chains several steps, each a join and a sum, into one job. The mix of its iterates that leaves
+the least residual starts the next cycle, which cancels the slow parts of the error. The vectors
+stay distributed; only the inner products of a cycle's steps are collected.
 """
 
-from collections.abc import Callable
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caredesk.session import local_frame
-from caredesk.storage.scratch import checkpointed
+from caredesk.storage.scratch import materialized, measured
 
-# A dense matrix of this many unknowns takes 8 MB.
-MAX_DIRECT_UNKNOWNS = 1000
+STEPS_PER_CYCLE = 8
+MAX_CYCLES = 200
 TOLERANCE = 1e-12
-MAX_STEPS = 1000
 
-Iteration = Callable[[DataFrame, DataFrame], DataFrame]
 
-
-def solve(
-    equations: DataFrame,
-    couplings: DataFrame,
-    iteration: Iteration,
-    max_direct_unknowns: int = MAX_DIRECT_UNKNOWNS,
-) -> DataFrame:
-    """Return `(unknown, x)`. There may be only one coupling per pair of unknowns."""
-    equations = equations.select("unknown", "diagonal", "target")
-    couplings = couplings.select("unknown", "other", "weight")
-    first = equations.take(max_direct_unknowns + 1)
-    if len(first) > max_direct_unknowns:
-        return iteration(equations, checkpointed(couplings)).select("unknown", "x")
-
-    position = {equation.unknown: at for at, equation in enumerate(first)}
-    matrix = np.diag([float(equation.diagonal) for equation in first])
-    entries = couplings.toArrow().to_pydict()
-    rows, columns = ([position[name] for name in entries[end]] for end in ("unknown", "other"))
-    matrix[rows, columns] += entries["weight"]
-    solution = np.linalg.solve(matrix, [float(equation.target) for equation in first])
-    schema = f"unknown {dict(equations.dtypes)['unknown']}, x double"
-    return local_frame(equations.sparkSession, zip(position, solution.tolist()), schema)
-
-
-def jacobi(equations: DataFrame, couplings: DataFrame) -> DataFrame:
-    """Iterate a system in which the diagonal clearly outweighs the couplings."""
-    state = checkpointed(equations.withColumn("x", F.expr("target / diagonal")))
-    for _ in range(MAX_STEPS):
-        state = checkpointed(
-            _with_coupled(state, couplings, "x").selectExpr(
-                *equations.columns, "x AS previous", "(target - coupled) / diagonal AS x"
-            )
-        )
-        change, size = state.selectExpr("sum(abs(x - previous))", "sum(abs(x))").first()
-        if change <= TOLERANCE * size:
-            return state
-    raise ArithmeticError(f"No solution after {MAX_STEPS} steps")
-
-
-def conjugate_gradient(equations: DataFrame, couplings: DataFrame) -> DataFrame:
-    """Iterate a symmetric, positive definite system, with its diagonal as the preconditioner."""
-    state = equations.selectExpr(
-        "unknown", "diagonal", "0D AS x", "target AS residual", "target / diagonal AS direction"
-    )
-    remaining = "sum(residual * residual / diagonal)"
-    error = initial_error = state.selectExpr(remaining).first()[0]
-    for _ in range(MAX_STEPS):
-        if error <= TOLERANCE**2 * initial_error:
-            return state
-        state = checkpointed(
-            _with_coupled(state, couplings, "direction").withColumn(
-                "image", F.expr("diagonal * direction + coupled")
-            )
-        )
-        stride = error / state.selectExpr("sum(direction * image)").first()[0]
-        state = state.withColumns(
-            {
-                "x": F.col("x") + stride * F.col("direction"),
-                "residual": F.col("residual") - stride * F.col("image"),
-            }
-        ).drop("coupled", "image")
-        previous_error, error = error, state.selectExpr(remaining).first()[0]
-        turn = F.expr("residual / diagonal") + error / previous_error * F.col("direction")
-        state = state.withColumn("direction", turn)
-    raise ArithmeticError(f"No solution after {MAX_STEPS} steps")
-
-
-def _with_coupled(state: DataFrame, couplings: DataFrame, vector: str) -> DataFrame:
-    """Add `coupled`, the product of the couplings and one of the state's columns."""
-    products = (
-        couplings.join(state.selectExpr("unknown AS other", f"{vector} AS value"), "other")
-        .groupBy("unknown")
-        .agg(F.expr("sum(weight * value) AS coupled"))
+def solve(equations: DataFrame, couplings: DataFrame) -> DataFrame:
+    """Return `(unknown, x)`. The diagonal has to outweigh the couplings of its row or column."""
+    # An unknown's own link carries its constant term and its earlier iterates through each step.
+    own = equations.selectExpr(
+        "unknown", "unknown AS other", "0D AS factor", "target / diagonal AS constant"
     )
-    return state.join(products, "unknown", "left").fillna(0.0, ["coupled"])
+    coupled = couplings.select("unknown", "other", "weight").join(equations, "unknown")
+    others = coupled.selectExpr("unknown", "other", "-weight / diagonal", "DOUBLE(NULL)")
+    links = materialized(own.union(others))
+
+    moves = [f"(x{step + 1} - x{step})" for step in range(STEPS_PER_CYCLE)]
+    pairs = list(combinations_with_replacement(range(STEPS_PER_CYCLE), 2))
+    products = {f"product_{i}_{j}": F.expr(f"sum({moves[i]} * {moves[j]})") for i, j in pairs}
+    last = f"x{STEPS_PER_CYCLE}"
+    is_settled = F.expr(f"coalesce(max(abs({moves[-1]})) <= {TOLERANCE} * max(abs({last})), true)")
+
+    state = links.where("constant IS NOT NULL").selectExpr("unknown", "constant AS x0")
+    for _ in range(MAX_CYCLES):
+        for step in range(STEPS_PER_CYCLE):
+            state = _step(links, state, step)
+        iterates, found = measured(state, is_settled=is_settled, **products)
+        if found["is_settled"]:
+            return iterates.selectExpr("unknown", f"{last} AS x")
+        gram = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
+        for (i, j), name in zip(pairs, products):
+            gram[i, j] = gram[j, i] = found[name]
+        changes = (float(w) * F.expr(f"x{at + 1} - {last}") for at, w in enumerate(_best_mix(gram)))
+        state = iterates.select("unknown", (F.col(last) + sum(changes)).alias("x0"))
+    raise ArithmeticError(f"No solution after {MAX_CYCLES} cycles; is the diagonal dominant?")
+
+
+def _step(links: DataFrame, state: DataFrame, step: int) -> DataFrame:
+    """Add the next iterate to the columns `x0` to `x<step>`."""
+    earlier = (f"max(IF(constant IS NULL, NULL, x{at})) AS x{at}" for at in range(step + 1))
+    following = f"max(constant) + sum(factor * x{step}) AS x{step + 1}"
+    joined = links.join(state.withColumnRenamed("unknown", "other"), "other")
+    return joined.groupBy("unknown").agg(*map(F.expr, (*earlier, following)))
+
+
+def _best_mix(gram: np.ndarray) -> np.ndarray:
+    """The weights, summing to 1, under which moves with these inner products are shortest."""
+    scale = 1 / np.sqrt(np.maximum(gram.diagonal(), np.finfo(float).tiny))
+    steadied = gram * np.outer(scale, scale) + 1e-13 * np.eye(len(gram))
+    weights = scale * np.linalg.solve(steadied, scale)
+    return weights / weights.sum()

@@ -125,7 +125,7 @@ def handoff_rank(complaints: DataFrame, damping: float = 0.85) -> DataFrame:
         f"-{damping}D * handoffs / handoffs_out AS weight",
     )
     equations = agents.selectExpr("unknown", "1D AS diagonal", "1D AS target")
-    visits = linear.solve(equations, couplings, linear.jacobi)
+    visits = linear.solve(equations, couplings)
     score = F.col("x") / visits.agg(F.sum("x")).scalar()
     return agents.join(visits, "unknown").select(
         F.expr("unknown AS agent_id"), "handoffs_in", "handoffs_out", score.alias("score")
@@ -159,9 +159,7 @@ def adjusted_speed(complaints: DataFrame, penalty: float = 10.0) -> DataFrame:
         (F.sum("n") + penalty).alias("diagonal"),
         (F.sum("total") - F.sum("n") * mean).alias("target"),
     )
-    solution = linear.solve(
-        effects, sides.withColumnRenamed("n", "weight"), linear.conjugate_gradient
-    )
+    solution = linear.solve(effects, sides.withColumnRenamed("n", "weight"))
     return (
         effects.where("agent_id IS NOT NULL")
         .join(solution, "unknown")
