@@ -58,7 +58,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     Seeds of different kinds may overlap. A learned span never overlaps a seed.
     """
-    texts = docs.selectExpr("doc_id", "text", "xxhash64(doc_id, text) AS row_key")
+    texts = docs.selectExpr("doc_id", "text", "concat_ws(':', doc_id, xxhash64(text)) AS row_key")
     mentions = materialized(_mentions(texts))
     trusted = _trusted_values(mentions, bootstrap)
     candidates = mentions.where(F.col("kind") == LEARNED)
