@@ -23,7 +23,7 @@ from caredesk.storage.scratch import materialized
 
 RECORD_OVERHEAD = 16
 RANGES_PER_SHARD = 32
-SAMPLES_PER_RANGE = 16
+SAMPLES_PER_RANGE = 8
 
 # A key holds, from its high bits down, hashes of the group and of the id, and a number that is
 # set only to part copies of one record when they would overfill a range.
@@ -32,12 +32,17 @@ _COPY_BITS = 16
 
 
 def assign_shards(
-    records: DataFrame, shards: int, size: Column | None = None, group: Column | None = None
+    records: DataFrame,
+    shards: int,
+    size: Column | None = None,
+    group: Column | None = None,
+    ranges_per_shard: int = RANGES_PER_SHARD,
 ) -> DataFrame:
     """Add each record's `size`, its `shard` from 0 and its gapless `slot` in that shard.
 
     Records need a `doc_id`. Without `size` and `group` they need a `text`: the size is then its
-    UTF-8 bytes, none for null, plus `RECORD_OVERHEAD`. A size counts as at least 1.
+    UTF-8 bytes, none for null, plus `RECORD_OVERHEAD`. A size counts as at least 1. More
+    `ranges_per_shard` give evener shards and smaller sorts, but about 24 sampled keys each.
     """
     if shards < 1:
         raise ValueError("There has to be at least one shard.")
@@ -53,7 +58,7 @@ def assign_shards(
             F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(2**_COPY_BITS)).alias("copy"),
         )
     )
-    ranged, ranges = _even_ranges(keyed, shards)
+    ranged, ranges = _even_ranges(keyed, shards * ranges_per_shard)
     shard_of, first_slot = _fill_shards(ranges, shards)
     in_range = Window.partitionBy("range").orderBy("key", "record.doc_id")
     shard = F.get(constant_longs(shard_of), "range").cast("int")
@@ -71,15 +76,15 @@ def record_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + RECORD_OVERHEAD
 
 
-def _even_ranges(keyed: DataFrame, shards: int) -> tuple[DataFrame, list[Row]]:
-    """Subdivide until no range is overfull. Returns the rows with their `range`, and the ranges."""
+def _even_ranges(keyed: DataFrame, parts: int) -> tuple[DataFrame, list[Row]]:
+    """The rows with their `range`, and the ranges, none above one of so many equal parts."""
     splitters: list[int] = []
     parted: set[int] = set()
     while True:
         ranged = with_range_index(keyed, "key", splitters, "range")
         measures = ("sum(size) AS bytes", "count(1) AS rows", "min(key) AS low", "max(key) AS high")
         ranges = sorted(ranged.groupBy("range").agg(*map(F.expr, measures)).collect())
-        limit = sum(one.bytes for one in ranges) / (shards * RANGES_PER_SHARD)
+        limit = sum(one.bytes for one in ranges) / parts
         overfull = [one for one in ranges if one.bytes > limit and one.rows > 1]
         piles = {one.low >> _COPY_BITS for one in overfull if one.low == one.high} - parted
         spread = [one for one in overfull if one.low < one.high]
