@@ -1,56 +1,69 @@
 """A forecast of daily complaints per channel: a weekday profile times a linear trend.
 
-Both are learned from the ordinary days of recent weeks. Stray early dates lie before those weeks,
-and a day far above its weekday's median is taken for an outage and left out.
+Both are learned from all ordinary days of the history, weighted by how recent they are. A day far
+above the median of its weekday in the weeks around it is taken for an outage. Dates from before a
+channel first came near its present volume are taken for strays.
 """
 
 from datetime import date, timedelta
-from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caredesk.feeds import CHANNELS
 from caredesk.models.current import read_complaints
+from caredesk.operators.calendar import fill_calendar
 from caredesk.reports.volume import daily_counts
 from caredesk.session import local_frame
 
 FORECAST_FROM = date(2025, 11, 16)
 HORIZON_DAYS = 14
-HISTORY_DAYS = 84
+HALF_LIFE_DAYS = 42
 MIN_DAYS_FOR_TREND = 21
 OUTAGE_RATIO = 1.3
+WEEKS_AROUND = 6
+STRAY_RATIO = 0.25
 
 
 def forecast(counts: DataFrame, first_day: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast each channel's `complaints` from the days before `first_day`, beside the actuals."""
-    offsets = range(-HISTORY_DAYS, horizon_days)
-    calendar = local_frame(
-        counts.sparkSession,
-        ((channel, first_day + timedelta(day), day) for channel, day in product(CHANNELS, offsets)),
-        "channel string, request_day date, day int",
+    ends = [(CHANNELS[0], first_day + timedelta(days), 0) for days in (0, horizon_days)]
+    schema = "channel string, request_day date, complaints bigint"
+    spanning = (
+        counts.select("channel", "request_day", "complaints")
+        .where(F.col("request_day") < ends[-1][1])
+        .union(local_frame(counts.sparkSession, ends, schema))
+        .groupBy("channel", "request_day")
+        .agg(F.sum("complaints").alias("actual"))
     )
+    calendar = fill_calendar(spanning, "request_day", "channel", CHANNELS)
+
     channel = Window.partitionBy("channel")
     weekday = Window.partitionBy("channel", F.weekday("request_day"))
-    has_begun = F.count("complaints").over(channel.orderBy("day")) > 0
-    median = F.median("known").over(weekday)
+    has_begun = F.max("past").over(channel.orderBy("day")) > STRAY_RATIO * F.col("volume")
+    around = weekday.orderBy("day").rowsBetween(-WEEKS_AROUND, WEEKS_AROUND)
+    median = F.expr("get(neighbours, INT((size(neighbours) - 1) / 2))")
     # The root term allows for the chance variation of small counts.
     is_ordinary = F.col("known") <= OUTAGE_RATIO * median + 2 * F.sqrt(median + 1)
-    mean = F.avg("ordinary")
+    ordinary, ratio = F.col("ordinary"), F.col("ratio")
     profiled = (
-        calendar.join(counts, ["channel", "request_day"], "left")
-        .withColumn("actual", F.expr("coalesce(complaints, 0)"))
-        .withColumn("known", F.when(has_begun & F.expr("day < 0"), F.col("actual")))
+        calendar.withColumn("day", F.datediff("request_day", F.lit(first_day)))
+        .withColumn("past", F.expr("IF(day < 0, actual, NULL)"))
+        .withColumn("volume", _mean(F.col("past"), channel))
+        .withColumn("known", F.when(has_begun, F.col("past")))
+        .withColumn("neighbours", F.sort_array(F.collect_list("known").over(around)))
         .withColumn("ordinary", F.when(is_ordinary, F.col("known")))
-        .withColumn("usual", F.coalesce(mean.over(weekday), mean.over(channel)))
+        .withColumn("usual", F.coalesce(_mean(ordinary, weekday), _mean(ordinary, channel)))
         .withColumn("ratio", F.try_divide("ordinary", "usual"))
+        .withColumn("lead", F.col("day") - _mean(F.when(ratio.isNotNull(), F.col("day")), channel))
     )
-    level, slope = (fit("ratio", "day").over(channel) for fit in (F.regr_intercept, F.regr_slope))
+    spread = _mean(F.when(ratio.isNotNull(), F.col("lead") ** 2), channel)
+    slope = F.try_divide(_mean(ratio * F.col("lead"), channel), spread)
     has_trend = F.count("ratio").over(channel) >= MIN_DAYS_FOR_TREND
-    trend = F.when(has_trend, level + slope * F.col("day")).otherwise(1.0)
+    trend = F.when(has_trend, _mean(ratio, channel) + slope * F.col("lead")).otherwise(1.0)
     return (
         profiled.withColumn("trend", trend)
-        .where("day >= 0")
+        .where(F.col("day").between(0, horizon_days - 1))
         .selectExpr(
             "channel",
             "request_day AS forecast_day",
@@ -66,3 +79,9 @@ def complaint_volume_forecast(
     """Forecast two weeks of daily complaints per channel, and set that beside what happened."""
     complaints = read_complaints(spark, data_dir, through="request_date")
     return forecast(daily_counts(complaints, "channel"), first_day)
+
+
+def _mean(value: Column, window: WindowSpec) -> Column:
+    """The mean of the non-null values, in which a day counts half as much every half-life."""
+    weight = F.when(value.isNotNull(), F.pow(2.0, F.col("day") / HALF_LIFE_DAYS))
+    return F.try_divide(F.sum(weight * value).over(window), F.sum(weight).over(window))

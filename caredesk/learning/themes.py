@@ -47,8 +47,8 @@ def phrase_usage(posts: DataFrame) -> DataFrame:
     )
 
 
-def find_themes(usage: DataFrame, themes: int = 30, min_posts: int = 5) -> DataFrame:
-    """The most widespread themes as `(theme, theme_posts, categories)`."""
+def find_themes(usage: DataFrame, min_posts: int = 5) -> DataFrame:
+    """Every theme, as `(theme, theme_posts, categories)`."""
     by_category = usage.groupBy("phrase", F.expr("coalesce(category, '') AS category")).agg(
         F.expr("sum(posts) AS in_category")
     )
@@ -79,8 +79,7 @@ def find_themes(usage: DataFrame, themes: int = 30, min_posts: int = 5) -> DataF
         F.expr("theme_posts AS whole_posts"),
     )
     is_fragment = F.expr(f"theme = fragment AND whole_posts >= {FRAGMENT_SHARE} * theme_posts")
-    whole = candidates.join(fragments, is_fragment, "left_anti")
-    return whole.orderBy(F.desc("theme_posts"), "theme").limit(themes)
+    return candidates.join(fragments, is_fragment, "left_anti")
 
 
 def weekly_volume(usage: DataFrame, themes: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def weekly_volume(usage: DataFrame, themes: DataFrame) -> DataFrame:
     )
 
 
-def post_theme_discovery(spark: SparkSession, data_dir: str, themes: int = 30) -> DataFrame:
+def post_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the themes that recur in social posts, and follow their volume by week."""
     usage = materialized(phrase_usage(current_posts(read_feed(spark, data_dir, SOCIAL))))
-    return weekly_volume(usage, find_themes(usage, themes))
+    return weekly_volume(usage, find_themes(usage))

@@ -33,8 +33,8 @@ def reported(spark, model: str) -> dict:
     return dict(spark.table(f"quality.{model}").collect())
 
 
-def test_churn_scores_rank_and_match_the_held_out_customers(spark, large_dir):
-    scores = churn.churn_propensity(spark, large_dir).toPandas()
+def test_churn_scores_rank_and_match_the_held_out_customers(spark, large_dir, warehouse):
+    scores = churn.churn_propensity(spark, large_dir, warehouse.root).toPandas()
     tested = scores.merge(held_out(large_dir, "churn_labels"))
     area = area_under_curve(tested.churn_probability, tested.churned == 1)
     assert len(scores) == len(defined_rows(large_dir, "current_customers"))
@@ -81,8 +81,8 @@ def test_every_recent_written_complaint_gets_a_risk(spark, odd_dir):
     assert_rows(in_range, expected)
 
 
-def test_sentiment_is_right_on_most_held_out_posts(spark, large_dir):
-    labelled = sentiment.post_sentiment(spark, large_dir).toPandas()
+def test_sentiment_is_right_on_most_held_out_posts(spark, large_dir, warehouse):
+    labelled = sentiment.post_sentiment(spark, large_dir, warehouse.root).toPandas()
     tested = labelled.merge(held_out(large_dir, "sentiment_labels"))
     accuracy = (tested.predicted_sentiment == tested.sentiment).mean()
     assert accuracy >= 0.75
@@ -121,8 +121,15 @@ def test_forecast_ignores_outages_strays_and_the_future(spark):
     assert_rows(forecast.forecast(counts, first, 1), [("website", first, 10.0, 77), *quiet])
 
 
-def test_behavior_clusters_are_tight_and_settled(spark, sample_dir):
-    customers = behavior.customer_behavior_clusters(spark, sample_dir).toPandas()
+def test_forecast_learns_from_old_days_too(spark):
+    first = forecast.FORECAST_FROM
+    rows = [("website", first - timedelta(ago), 100 if ago < 140 else 90) for ago in range(1, 200)]
+    counts = local_frame(spark, rows, "channel string, request_day date, complaints bigint")
+    assert 100 < forecast.forecast(counts, first, 1).agg(F.max("forecast")).first()[0] < 103
+
+
+def test_behavior_clusters_are_tight_and_settled(spark, sample_dir, warehouse):
+    customers = behavior.customer_behavior_clusters(spark, sample_dir, warehouse.root).toPandas()
     points, clusters = customers[list(behavior.SHARES)], customers.cluster_no
     means = points.groupby(clusters).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
@@ -149,6 +156,16 @@ def test_an_idle_center_moves_to_the_worst_served_point(spark):
     assert centers == [shares[0], shares[2]]
 
 
+def test_every_theme_that_qualifies_is_returned(spark, tmp_path):
+    texts = [f"{a}{b}first {a}{b}second" for a in "klmnopq" for b in "klmnopq"] * 5
+    posts = [
+        {"complaint_id": str(n), "request_date": "2025-11-04", "post_text": text}
+        for n, text in enumerate(texts)
+    ]
+    found = themes.post_theme_discovery(spark, write_tables(tmp_path, social_media_raw=posts))
+    assert found.count() == 49
+
+
 def test_themes_are_whole_phrases_that_cross_categories(spark, tmp_path):
     subjects = {"billing": "card charge", "network": "phone mast", "tv": "sports channel"}
     remarks = {"2025-11-04": "keeps cutting out badly", "2025-11-13": "was listed twice"}
