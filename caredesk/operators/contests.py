@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caredesk.operators.lookup import hot_keys, salt_count
+from caredesk.storage.scratch import in_stable_order
 
 
 class Contest(NamedTuple):
@@ -22,9 +23,10 @@ def label_losers(rows: DataFrame, column: str, contests: Sequence[Contest]) -> D
 
     Every row is kept, so a plain window would send a whole key to one task. Where a key is hot,
     rows first compete in small heats and only the winners meet. Heats go by a row's position,
-    which parts even equal rows, so `rows` must come straight from stored tables: a scan that is
-    repeated after a lost executor gives the same positions.
+    which parts even equal rows. Only a scan gives the same positions when it is repeated after a
+    lost executor, so rows that have been through a join or shuffle are stored first.
     """
+    rows = in_stable_order(rows)
     heat = F.expr(f"pmod(monotonically_increasing_id(), {salt_count(rows.sparkSession)})")
     judged = rows.withColumn("_heat", heat)
     for key, order, label in contests:

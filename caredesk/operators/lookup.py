@@ -60,14 +60,14 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     They come from a sketch of fixed size over a bounded sample. That only steers how work is
     spread: a key that is wrongly listed or missed changes no result.
     """
-    share = min(MAX_SAMPLE_SHARE, MAX_SAMPLE_BYTES / (_source_bytes(rows) + 1))
+    share = min(MAX_SAMPLE_SHARE, MAX_SAMPLE_BYTES / (source_bytes(rows) + 1))
     sample = rows.select(key).sample(share, seed=0)
     top, total = sample.selectExpr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS})", "count(1)").first()
     least = max(MIN_SAMPLED_ROWS, total / salt_count(rows.sparkSession))
     return [item for item, count in top if item is not None and count >= least]
 
 
-def _source_bytes(rows: DataFrame) -> int:
+def source_bytes(rows: DataFrame) -> int:
     """The size of the tables that the rows come from. Estimates above a join run far too high."""
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))

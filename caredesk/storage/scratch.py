@@ -7,10 +7,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from caredesk.operators.lookup import source_bytes
 from caredesk.storage.files import Location
 from caredesk.storage.table import Table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MIN_SOURCE_BYTES_PER_FILE = 2 * 1024 * 1024
+
+_ORDER_KEEPING_STEPS = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Union"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,10 +54,24 @@ def materialized(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialized`, and also give the `row_count` and other aggregates of the same pass."""
     table = scratch_table(rows.sparkSession, "rows")
-    draft = table.draft(rows, **measures)
+    # What comes from small tables is not worth a file per shuffle partition.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = min(cores + source_bytes(rows) // MIN_SOURCE_BYTES_PER_FILE, 2**31 - 1)
+    draft = table.draft(rows.coalesce(files), based_on=0, **measures)
     return table.read_writes([draft]), draft.measures
 
 
+def in_stable_order(rows: DataFrame) -> DataFrame:
+    """The rows as they are if they come straight from scans, and otherwise a stored copy."""
+    steps = [rows._jdf.queryExecution().optimizedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() not in _ORDER_KEEPING_STEPS:
+            return materialized(rows)
+        steps += map(step.children().apply, range(step.children().size()))
+    return rows
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     spark = rows.sparkSession
