@@ -9,8 +9,8 @@ A bucket is never expanded into all its pairs, and never capped:
 
 1. Documents with equal sets are represented by one of them.
 2. A bucket's members are compared with two of them, its smallest and its most typical one.
-3. Where a bucket still spans several components, the remaining pairs across components are
-   compared too, except those that an exact bound on their overlap rules out.
+3. Where a bucket still spans several components, the remaining links across them are found by
+   prefix filtering, which is exact: only documents that share one of their rarer shingles meet.
 
 Words are what stands between ASCII white space, with A-Z in lower case. A text shorter than a
 shingle is one shingle; a null or wordless text has none and is linked with nothing. Rows that share
@@ -24,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caredesk.llm.corpus import one_per_id
@@ -41,8 +41,6 @@ from caredesk.operators.components import connected_components
 from caredesk.operators.lookup import lookup
 from caredesk.storage.scratch import materialized, measured
 
-TILE_SIDE = 512
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -137,56 +135,66 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """`(node, component)` for the representatives that can reach a smaller one."""
-    members = _bucket_members(sets)
-    wanted = sets.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "text_hash")
-    texts = materialized(_rows_of(docs.selectExpr("bigint(doc_id)", "text"), wanted))
-
-    spokes = members.selectExpr("doc_id AS a", "size", "inline(hubs) AS (b, hub_size)")
-    fits = F.col("hub_size") <= similarity.largest_partner("size", F.least("size", "hub_size"))
-    tried = materialized(spokes.where(fits).where("a <> b").select("a", "b").distinct())
+    spokes = materialized(_spokes(sets, similarity))
+    wanted = sets.join(spokes.selectExpr("a AS doc_id"), "doc_id", "left_semi")
+    plain = docs.selectExpr("bigint(doc_id)", "text")
+    texts = materialized(_rows_of(plain, wanted.select("doc_id", "text_hash")))
+    tried = spokes.where("fits AND a <> b").select("a", "b")
     components = connected_components(_confirmed(tried, texts, similarity))
 
-    divided, found = measured(_divided_buckets(members, components))
+    unsettled, found = measured(_unsettled(spokes, components))
     if not found["row_count"]:
         return components
-    crossing = _crossing_pairs(divided, texts, similarity).join(tried, ["a", "b"], "left_anti")
-    links, found = measured(_confirmed(materialized(crossing), texts, similarity))
+    crossing = materialized(_crossing_pairs(texts.join(unsettled, "doc_id"), similarity))
+    links, found = measured(_confirmed(crossing, texts, similarity))
     if not found["row_count"]:
         return components
     return connected_components(links.union(components))
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The members of every bucket with more than one, and its two `hubs`.
+def _table_keys(sets: DataFrame) -> DataFrame:
+    """Each document's `bucket` in every table where it could have company.
 
-    A half key that only one document has can be in no shared bucket and forms no table keys.
-    Buckets of different tables that hold the same documents count once.
+    A half key that only one document has forms no table keys. `typicality` counts how often the
+    others are shared, with a fraction that breaks ties.
     """
     halves = sets.selectExpr("doc_id", "size", "explode(halves) AS half")
     shared = materialized(halves.groupBy("half").count().where("count > 1"))
+    typicality = F.expr("sum(count) + pmod(xxhash64(doc_id), 65536) / 65536 AS typicality")
     sharing = materialized(
         lookup(halves, shared, "half", spread_by=["doc_id"], how="inner")
         .groupBy("doc_id", "size")
-        .agg(F.collect_list("half").alias("halves"), F.sum("count").alias("typicality"))
+        .agg(F.collect_list("half").alias("halves"), typicality)
         .where("size(halves) > 1")
     )
-    keys = (
+    return (
         sharing.selectExpr("*", "posexplode(halves) AS (at, one)")
         .selectExpr("doc_id", "size", "typicality", "one", "explode(slice(halves, 1, at)) AS other")
         .selectExpr("doc_id", "size", "typicality", "one ^ other AS bucket")
     )
+
+
+def _spokes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member `a` of a bucket with each of its hubs `b`, itself included.
+
+    A spoke `fits` if the two sizes allow a link, and is `crowded` if it comes from a bucket with
+    more than two members.
+    """
+    keys = _table_keys(sets)
     contents = keys.groupBy("bucket").agg(
-        F.count("*").alias("crowd"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
+        F.expr("count(1) AS crowd"),
+        F.expr("(min_by(doc_id, size + 1 / typicality) AS b, min(size) AS hub_size) AS smallest"),
+        F.expr("(max_by(doc_id, typicality) AS b, max_by(size, typicality) AS hub_size) AS usual"),
     )
-    distinct = contents.where("crowd > 1").groupBy("roll", "crowd").agg(F.min("bucket"))
-    buckets = materialized(distinct.toDF("roll", "crowd", "bucket").drop("roll"))
-    members = materialized(lookup(keys, buckets, "bucket", spread_by=["doc_id"], how="inner"))
-    hubs = members.groupBy("bucket").agg(
-        F.expr("""array(
-            max_by(struct(doc_id, size), struct(typicality, doc_id)),
-            min_by(struct(doc_id, size), struct(size, doc_id))) AS hubs""")
+    buckets = materialized(contents.where("crowd > 1"))
+    hubs = "inline(IF(crowd > 2, array(smallest, usual), array(smallest)))"
+    fits = F.col("hub_size") <= similarity.largest_partner("size", F.least("size", "hub_size"))
+    return (
+        lookup(keys, buckets, "bucket", spread_by=["doc_id"], how="inner")
+        .selectExpr("doc_id AS a", "size", "crowd", hubs)
+        .groupBy("a", "b", fits.alias("fits"))
+        .agg(F.expr("max(crowd) > 2 AS crowded"))
     )
-    return materialized(lookup(members, hubs, "bucket", spread_by=["doc_id"], how="inner"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -205,75 +213,77 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return map_texts(halfway.join(texts.toDF("a", "text"), "a"), confirm, "a bigint, b bigint")
 
 
-def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several components and may hold untried pairs.
+def _unsettled(spokes: DataFrame, components: DataFrame) -> DataFrame:
+    """The documents around hubs whose crowded buckets still span several components.
 
-    An `outsider` is not in the component of its bucket's most typical member.
+    Each comes with its `component` and how many `others` are in that.
     """
     placed = materialized(
-        members.where("crowd > 2")
-        .join(components.toDF("doc_id", "component"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    homes = placed.groupBy("bucket").agg(
-        F.expr("max(IF(doc_id = hubs[0].doc_id, component, NULL)) AS home"),
-        F.expr("min(component) < max(component) AS divided"),
+        spokes.where("crowded")
+        .join(components.toDF("a", "component"), "a", "left")
+        .selectExpr("a AS doc_id", "b", "coalesce(component, a) AS component")
     )
-    housed = lookup(placed, homes.where("divided"), "bucket", spread_by=["doc_id"], how="inner")
-    outsider = "component <> home AS outsider"
-    return housed.selectExpr("bucket", "doc_id", "size", "component", outsider)
+    spans = placed.groupBy("b").agg(F.expr("min(component) < max(component) AS divided"))
+    around = lookup(placed, materialized(spans.where("divided")), "b", ["doc_id"], "left_semi")
+    documents = materialized(around.select("doc_id", "component").distinct())
+    sizes = components.groupBy("component").agg(F.count("*").alias("others"))
+    return lookup(documents, sizes, "component", ["doc_id"]).fillna(0, ["others"])
 
 
-def _crossing_pairs(divided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a bucket that lie in different components and could still be links.
+def _crossing_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs `(a, b)` from different components that could be links.
 
-    Each has an outsider. Documents that only share a common passage fall away here, one by one,
-    because too few of their shingles occur in any other component. What is left is cut into tiles.
+    Take the rarest shingle that two documents share: their overlap is at most the `rest` that
+    either has from there on. Shingles of a single component count for nothing, so documents that
+    only share a common passage fall away one by one. The document of the smaller component does
+    the looking, so the members of a large one never meet each other.
     """
-    reaches = materialized(_reaches(divided, texts, similarity))
-    limit = similarity.largest_partner("size", "reach").alias("limit")
-    able = materialized(divided.join(reaches, "doc_id").select("*", limit).where("reach <= limit"))
-    bounds = able.groupBy("bucket").agg(
-        F.min("size").alias("least_size"),
-        F.expr("max(IF(outsider, limit, NULL)) AS outsider_limit"),
-        F.ceil(F.count_if("outsider") / TILE_SIDE).alias("rows"),
-        F.ceil(F.count("*") / TILE_SIDE).alias("columns"),
-    )
-    bounded = lookup(able, bounds.where("rows > 0"), "bucket", spread_by=["doc_id"], how="inner")
-    member = "struct(doc_id, size, limit, component, outsider)"
-    outsiders = bounded.where("outsider AND least_size <= limit").selectExpr(
-        *("bucket", f"{member} AS x"),
-        *("pmod(xxhash64(doc_id), rows) AS row", "explode(sequence(0, columns - 1)) AS column"),
-    )
-    partners = bounded.where("size <= outsider_limit").selectExpr(
-        *("bucket", f"{member} AS y"),
-        *("explode(sequence(0, rows - 1)) AS row", "pmod(xxhash64(doc_id), columns) AS column"),
+    prefixes = materialized(_prefixes(_held_shingles(unsettled, similarity), similarity))
+    probes = materialized(
+        prefixes.withColumn("limit", similarity.largest_partner("size", "upward"))
+        .where(f"rank < top AND 100 * upward >= {similarity.min_percent:d} * size")
+        .where("least_size <= limit")
+        .selectExpr("shingle", "struct(doc_id, size, rank, limit) AS probe")
     )
     return (
-        outsiders.join(partners, ["bucket", "row", "column"])
-        .where("x.component <> y.component AND y.size <= x.limit AND x.size <= y.limit")
-        .where("NOT y.outsider OR x.doc_id > y.doc_id")
-        .selectExpr("x.doc_id AS a", "y.doc_id AS b")
+        lookup(prefixes, probes, "shingle", spread_by=["doc_id"], how="inner")
+        .where("probe.rank < rank AND size <= probe.limit")
+        .where(F.col("probe.size") <= similarity.largest_partner("size", "rest"))
+        .selectExpr("probe.doc_id AS a", "doc_id AS b")
         .distinct()
     )
 
 
-def _reaches(divided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The most shingles that each of these documents can share with one of another component."""
+def _held_shingles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every `shingle` of each document, with the set's `size` and its component's `rank`."""
 
-    def shingles_by_component(batch):
+    def spell_out(batch):
         shingles, offsets = _shingle_sets(batch["text"], similarity.shingle_words)
-        return np.repeat(batch["component"].to_numpy(), np.diff(offsets)), shingles.view(np.int64)
+        sizes = np.diff(offsets)
+        about = [batch[name].to_numpy() for name in ("doc_id", "others", "component")]
+        return *(np.repeat(column, sizes) for column in (*about, sizes)), shingles.view(np.int64)
 
-    documents = divided.select("doc_id", "size", "component").distinct()
-    owned = texts.join(documents, "doc_id").select("component", "text")
-    held = map_texts(owned, shingles_by_component, "component bigint, shingle bigint").distinct()
-    holders = held.groupBy("shingle").agg(
-        F.min("component").alias("component"), F.count("*").alias("holders")
-    )
-    private = holders.where("holders = 1").selectExpr("component", "-1 AS shingles")
-    exposed = held.selectExpr("component", "1 AS shingles").union(private)
-    shared = exposed.groupBy("component").agg(F.sum("shingles").alias("shared"))
-    return documents.join(materialized(shared), "component").selectExpr(
-        "doc_id", "least(size, shared) AS reach"
+    schema = "doc_id bigint, others bigint, component bigint, size bigint, shingle bigint"
+    held = materialized(map_texts(unsettled, spell_out, schema))
+    return held.selectExpr("doc_id", "size", "shingle", "struct(others, component) AS rank")
+
+
+def _prefixes(held: DataFrame, similarity: Similarity) -> DataFrame:
+    """The held shingles that several components have and that leave enough `rest` for a link.
+
+    `upward` counts those of the rest that a component of higher rank has.
+    """
+    census = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("size").alias("least_size"),
+        F.min("rank").alias("bottom"),
+        F.max("rank").alias("top"),
     )
+    exposed = materialized(census.where("bottom < top").drop("bottom"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    counts = {
+        "rest": F.row_number().over(commonest_first),
+        "upward": F.count_if(F.expr("rank < top")).over(commonest_first),
+    }
+    counted = lookup(held, exposed, "shingle", ["doc_id"], "inner").withColumns(counts)
+    return counted.where(f"100 * rest >= {similarity.min_percent:d} * size")
