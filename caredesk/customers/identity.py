@@ -1,6 +1,6 @@
 """Find the accounts that one person has opened."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredesk.feeds import CUSTOMERS
@@ -10,8 +10,11 @@ from caredesk.models.current import current_rows, read_customer_rows
 from caredesk.operators.components import connected_components
 from caredesk.operators.lookup import lookup
 from caredesk.operators.similarity import near_texts
+from caredesk.session import shuffle_tasks
 from caredesk.storage.scratch import materialized
 
+TILE_SIDE = 128
+
 _SPREAD_BY = ("customer_id",)
 
 
@@ -28,20 +31,32 @@ def identifying_traits(customer_rows: DataFrame) -> DataFrame:
 def similar_pairs(customers: DataFrame) -> DataFrame:
     """All pairs of customers with one birth date and names at most two edits apart.
 
-    Names are matched once per distinct spelling, and only then traced back to their accounts.
+    Names are matched once per distinct spelling, and only then traced back to their accounts. The
+    accounts of a spelling are dealt into groups, and every pair of groups is a tile of its own, so
+    the pairs of a placeholder that thousands share come from many tasks.
     """
-    accounts = materialized(
-        customers.selectExpr("customer_id", "date_of_birth AS block", "name AS text")
-    ).dropna()
-    names = materialized(accounts.groupBy("block", "text").count())
+    spelled = customers.selectExpr("customer_id", "date_of_birth AS block", "name AS text").dropna()
+    accounts = materialized(spelled.withColumn("spelling", _spelling("text")))
+    names = materialized(accounts.groupBy("block", "text", "spelling").count())
     shared = names.where("count > 1").selectExpr(
         "block", "text AS text_a", "text AS text_b", "0 AS distance"
     )
-    matches = near_texts(names.drop("count")).unionByName(shared)
+    crowded = materialized(names.where(F.col("count") > TILE_SIDE).select("spelling", "count"))
+    group_no = F.expr(f"pmod(xxhash64(customer_id), coalesce(ceil(count / {TILE_SIDE}), 1))")
+    groups = materialized(
+        lookup(accounts, crowded, "spelling", _SPREAD_BY)
+        .groupBy("spelling", group_no.alias("group_no"))
+        .agg(F.collect_list("customer_id").alias("ids"))
+    )
+    tiles = near_texts(names.select("block", "text")).unionByName(shared)
     for side in "ab":
-        holders = accounts.toDF(f"id_{side}", "block", f"text_{side}")
-        matches = matches.join(holders, ["block", f"text_{side}"])
-    return matches.where("distance > 0 OR id_a < id_b").selectExpr(
+        holders = groups.toDF(f"spelling_{side}", f"group_{side}", f"ids_{side}")
+        tiles = tiles.join(holders, _spelling(f"text_{side}") == F.col(f"spelling_{side}"))
+    spread = tiles.where("distance > 0 OR group_a <= group_b").repartition(
+        shuffle_tasks(customers.sparkSession), "spelling_a", "group_a", "spelling_b", "group_b"
+    )
+    matches = spread.withColumn("id_a", F.explode("ids_a")).withColumn("id_b", F.explode("ids_b"))
+    return matches.where("distance > 0 OR group_a < group_b OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS customer_id_a",
         "greatest(id_a, id_b) AS customer_id_b",
         "block AS date_of_birth",
@@ -91,3 +106,8 @@ def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts of one person through chains of shared emails or names and birth dates."""
     return identity_clusters(identifying_traits(read_customer_rows(spark, data_dir)))
+
+
+def _spelling(text: str) -> Column:
+    """One key for a birth date and a name."""
+    return F.expr(f"concat(unix_date(block), ' ', {text})")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caredesk.customers.identity import similar_pairs
 from caredesk.operators import linear
 from caredesk.operators.components import connected_components
 from caredesk.operators.contests import Contest, label_losers
@@ -17,6 +18,7 @@ from caredesk.operators.similarity import near_texts
 from caredesk.operators.timeline import CountBefore, FirstAfter, LastBefore, Timeline
 from caredesk.operators.versions import greatest_per_key
 from caredesk.session import local_frame
+from caredesk.storage.scratch import materialized
 from tests.support import assert_rows
 
 
@@ -159,19 +161,48 @@ def test_near_texts_misses_no_pair(spark, tiers):
     assert_rows([(block, *sorted([a, b]), distance) for block, a, b, distance in pairs], expected)
 
 
+def random_walk(size: int) -> np.ndarray:
+    """The system of a damped walk on a sparse graph with a hub, dead ends and a ring."""
+    links = np.random.default_rng(0).random((size, size)) < 3 / size
+    links[0, ::3], links[:, 1:6] = True, False
+    links[[2, 3, 4, 5, 1], [1, 2, 3, 4, 5]] = True
+    np.fill_diagonal(links, False)
+    return np.eye(size) - 0.85 * links / np.maximum(links.sum(axis=0), 1)
+
+
 @pytest.mark.parametrize(
-    ("iteration", "max_direct_unknowns"),
-    [(linear.jacobi, 100), (linear.jacobi, 0), (linear.conjugate_gradient, 0)],
+    "matrix",
+    [np.array([[40.0, 1, 2, 0], [1, 50, -1, 0], [2, -1, 60, 0], [0, 0, 0, 2]]), random_walk(1200)],
+    ids=["symmetric", "large walk"],
 )
-def test_linear_solvers_agree_with_numpy(spark, iteration, max_direct_unknowns):
-    matrix = np.array([[40.0, 1, 2, 0], [1, 50, -1, 0], [2, -1, 60, 0], [0, 0, 0, 2]])
-    target = [1.0, -2.0, 3.0, 4.0]
-    equations = [(str(i), matrix[i, i], target[i]) for i in range(4)]
+def test_linear_solver_agrees_with_numpy(spark, matrix):
+    target = np.resize([1.0, -2.0, 3.0, 4.0], len(matrix))
+    equations = [(str(i), matrix[i, i], value) for i, value in enumerate(target)]
     couplings = [(str(i), str(j), matrix[i, j]) for i, j in np.argwhere(matrix) if i != j]
     solution = linear.solve(
         local_frame(spark, equations, "unknown string, diagonal double, target double"),
         local_frame(spark, couplings, "unknown string, other string, weight double"),
-        iteration,
-        max_direct_unknowns,
     )
-    assert_rows(solution, zip("0123", np.linalg.solve(matrix, target).tolist()))
+    expected = np.linalg.solve(matrix, target).tolist()
+    assert_rows(solution, [(str(i), x) for i, x in enumerate(expected)])
+
+
+def test_contests_store_rows_that_have_been_through_a_join(spark):
+    stored = materialized(spark.range(9).selectExpr("id", "id % 2 AS key", "STRING(NULL) AS lost"))
+    contests = [Contest("key", ["id"], "later")]
+    assert label_losers(stored, "lost", contests).inputFiles() == stored.inputFiles()
+    judged = label_losers(stored.join(stored.select("id"), "id"), "lost", contests)
+    assert not set(judged.inputFiles()) & set(stored.inputFiles())
+    assert judged.where("lost IS NULL").count() == 2
+
+
+def test_the_pairs_of_one_name_and_birth_date_come_from_many_tasks(spark, no_broadcasts):
+    accounts = spark.range(2002).selectExpr(
+        "format_string('%04d', id) AS customer_id",
+        "IF(id < 2000, 'ann lee', 'ann lea') AS name",
+        "DATE'1900-01-01' AS date_of_birth",
+    )
+    pairs = materialized(similar_pairs(accounts).withColumn("task", F.spark_partition_id()))
+    ordered = pairs.where("customer_id_a < customer_id_b").drop("task")
+    assert pairs.count() == ordered.distinct().count() == 2002 * 2001 // 2
+    assert pairs.groupBy("task").count().agg(F.max("count")).first()[0] <= pairs.count() / 4
