@@ -1,5 +1,7 @@
 """The tables of a corpus folder, and what counts as one document."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,3 +22,14 @@ def one_per_id(rows: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name != "doc_id"))
     named = rows.where("doc_id IS NOT NULL")
     return named.groupBy("doc_id").agg(F.max(values).alias("row")).select("doc_id", "row.*")
+
+
+def chosen_rows(docs: DataFrame, choices: DataFrame, hashed: Sequence[str]) -> DataFrame:
+    """Add to each choice the whole `row` of `docs` that it was made for, once.
+
+    A choice names it by `doc_id` and `row_hash`, the `xxhash64` of the `hashed` columns. Repeated
+    rows are reduced before the only shuffle.
+    """
+    key = ["doc_id", "row_hash"]
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(*hashed), F.struct("*"))
+    return rows.toDF(*key, "row").dropDuplicates(key).join(choices, key)

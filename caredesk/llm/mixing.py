@@ -18,12 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caredesk.llm.corpus import one_per_id
+from caredesk.llm.corpus import chosen_rows, one_per_id
 from caredesk.llm.ordering import constant_longs, with_running_totals
 from caredesk.llm.words import map_texts, spaced_words
 from caredesk.operators.lookup import lookup
 from caredesk.storage.scratch import materialized, measured
 
+_HASHED = ("text", "source")
+
 Weights = Callable[[DataFrame], DataFrame]
 """Adds a whole-number `weight` to a table that has one row per `source`."""
 
@@ -50,7 +52,7 @@ def cyclic_weights(cycle: Sequence[int]) -> Weights:
 class Mixture:
     """A planned mix.
 
-    `documents` has `doc_id`, `size`, `text_hash`, `source`, `source_size` and the source's
+    `documents` has `doc_id`, `size`, `row_hash`, `source`, `source_size` and the source's
     `target` in words. `stream` has one row per copy taken: `position` from 0, `doc_id`, `epoch`
     from 0, `size` and `finish_time`.
     """
@@ -66,11 +68,9 @@ class Mixture:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows that the mix was planned on, each as often as it is taken, in no order."""
-        taken = self.usage().where("copies > 0").alias("taken")
-        rows = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
-        planned = rows.where("xxhash64(row.text) = text_hash AND row.source <=> taken.source")
-        single = planned.select("doc_id", "row", "copies").dropDuplicates(["doc_id"])
-        return single.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")
+        taken = materialized(self.usage().where("copies > 0")["doc_id", "row_hash", "copies"])
+        rows = chosen_rows(docs, taken, _HASHED)
+        return rows.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")
 
 
 def plan_mixture(
@@ -100,7 +100,7 @@ def plan_mixture(
     )
     stream = merged.where(F.col("spent") + F.col("size") / 2 <= budget)
     return Mixture(
-        documents.select("doc_id", "size", "text_hash", "source", "source_size", "target"),
+        documents.select("doc_id", "size", "row_hash", "source", "source_size", "target"),
         stream.select("position", "doc_id", "epoch", "size", "finish_time"),
     )
 
@@ -108,10 +108,11 @@ def plan_mixture(
 def _sizes(docs: DataFrame) -> DataFrame:
     def measure(batch):
         size = spaced_words(batch["text"]).counts
-        return batch["doc_id"], size, batch["text_hash"], batch["source"]
+        return batch["doc_id"], size, batch["row_hash"], batch["source"]
 
-    texts = docs.selectExpr("bigint(doc_id)", "text", "xxhash64(text) AS text_hash", "source")
-    return map_texts(texts, measure, "doc_id bigint, size bigint, text_hash bigint, source string")
+    row_hash = F.xxhash64(*_HASHED).alias("row_hash")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", row_hash, "source")
+    return map_texts(texts, measure, "doc_id bigint, size bigint, row_hash bigint, source string")
 
 
 def _targets(

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caredesk.llm.corpus import one_per_id
+from caredesk.llm.corpus import chosen_rows, one_per_id
 from caredesk.llm.words import (
     as_lists,
     map_texts,
@@ -66,10 +66,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """Group `(doc_id, text)` by chains of links.
 
     Returns per document `doc_id`, `n_shingles`, `component_id` (the smallest id that it can
-    reach, its own included), `kept` (whether that is its own) and the `text_hash` that was judged.
+    reach, its own included), `kept` (whether that is its own) and the `row_hash` of its text.
     """
     signed = materialized(one_per_id(_signatures(docs, similarity)))
-    first = F.min(F.struct("doc_id", "size", "text_hash", "halves")).alias("first")
+    first = F.min(F.struct("doc_id", "size", "row_hash", "halves")).alias("first")
     distinct = signed.where("size > 0").groupBy("set_hash").agg(first)
     sets = materialized(distinct.select("set_hash", "first.*"))
 
@@ -82,21 +82,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         "size AS n_shingles",
         "coalesce(component, doc_id) AS component_id",
         "coalesce(component, doc_id) = doc_id AS kept",
-        "text_hash",
+        "row_hash",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group, that of its smallest id, with all its columns."""
-    kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id", "text_hash")
-    return _rows_of(docs, kept)
-
-
-def _rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of `docs` for each wanted `(doc_id, text_hash)`."""
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(wanted, "doc_id")
-    judged = rows.where("xxhash64(row.text) = text_hash").drop("text_hash")
-    return judged.dropDuplicates(["doc_id"]).select("row.*")
+    kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id", "row_hash")
+    return chosen_rows(docs, materialized(kept), ["text"]).select("row.*")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,12 +117,12 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
             minhash = np.minimum.reduceat(shingles * factor, offsets[filled])
             halves[filled, half] += scrambled(minhash, number)
         keys = as_lists(halves.ravel().view(np.int64), np.arange(len(batch) + 1) * halves.shape[1])
-        return batch["doc_id"], sizes, batch["text_hash"], [row.tobytes() for row in sums], keys
+        return batch["doc_id"], sizes, batch["row_hash"], [row.tobytes() for row in sums], keys
 
     return map_texts(
-        docs.selectExpr("bigint(doc_id)", "text", "xxhash64(text) AS text_hash"),
+        docs.selectExpr("bigint(doc_id)", "text", "xxhash64(text) AS row_hash"),
         sign,
-        "doc_id bigint, size bigint, text_hash bigint, set_hash binary, halves array<bigint>",
+        "doc_id bigint, size bigint, row_hash bigint, set_hash binary, halves array<bigint>",
     ).withColumn("set_hash", F.base64("set_hash"))
 
 
@@ -138,7 +131,7 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     spokes = materialized(_spokes(sets, similarity))
     wanted = sets.join(spokes.selectExpr("a AS doc_id"), "doc_id", "left_semi")
     plain = docs.selectExpr("bigint(doc_id)", "text")
-    texts = materialized(_rows_of(plain, wanted.select("doc_id", "text_hash")))
+    texts = materialized(chosen_rows(plain, wanted, ["text"]).select("row.*"))
     tried = spokes.where("fits AND a <> b").select("a", "b")
     components = connected_components(_confirmed(tried, texts, similarity))
 

@@ -27,7 +27,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents")).drop("row_hash")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
