@@ -6,7 +6,8 @@ example of a conversation always holds all of it.
 
 No conversation is gathered whole. Turn numbers are cut into stretches, and an example that
 reaches over several of them comes as several rows, its parts, which are read in order. With turns
-numbered from 0, all but very long conversations have one part.
+numbered from 0, all but very long conversations have one part. Turns with equal or null numbers
+share a stretch. The output grows with the square of a conversation's length, as the method demands.
 
 Turns go by `turn`, null last, then by role and text; repeated rows are repeated turns. A null role
 or text is empty, and rows without a `conv_id` form one conversation. Other columns are ignored,
@@ -119,10 +120,11 @@ def expand_replies(
             loss_end.alias("loss_end"),
         )
     )
-    as_context = stretches.where("NOT is_last").selectExpr(
+    earlier = stretches.where("NOT is_last").withColumn("text", F.array_join("rendered", ""))
+    as_context = earlier.selectExpr(
         "conv_id",
         "explode(sequence(earlier_replies + size(replies), n_examples - 1)) AS example_no",
-        *("part_no", "n_examples", "array_join(rendered, '') AS text"),
+        *("part_no", "n_examples", "text"),
     )
     return own.unionByName(as_context, allowMissingColumns=True)
 
