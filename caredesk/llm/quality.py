@@ -6,9 +6,10 @@ frequencies in good and bad texts, and a linear model with hinge loss is fitted
 by dual coordinate descent (Hsieh et al., 2008). Fitting reads a bounded sample of labelled rows.
 Scoring reads every text whole, uses nothing but the text, and shuffles nothing.
 
-A null text is empty and is scored by the length of its word list alone. Labels other than 0 and 1
-are ignored, an id with both counts as bad, and rows that share an id are one example. Without
-examples of both classes every score is 0.5. Scoring gives one result per row, whatever its id.
+A null text is empty, and gets the score that the model gives to having no words. Labels other than
+0 and 1 are ignored, an id with both counts as bad, and rows that share an id are one example.
+Without examples of both classes, as with empty tables, every score is 0.5. Scoring gives one result
+per row, whatever its id and other columns.
 """
 
 from dataclasses import dataclass

@@ -1,8 +1,8 @@
 """Recompression (Jeż, 2016): parse texts so that equal passages get equal symbols inside.
 
-Steps alternately replace runs of one symbol, and pairs of a left and a right symbol, by new
-symbols. A symbol's name is a hash of what it replaces and its side is a hash of its name, so all
-tasks build the same grammar without exchanging a dictionary.
+Each round replaces runs of one symbol, and then several times pairs of a left and a right symbol,
+by new symbols. A symbol's name is a hash of what it replaces and its side is a hash of its name, so
+all tasks build the same grammar without exchanging a dictionary.
 
 Each symbol also knows its context: the words that were looked at to form it. Wherever these words
 recur, the same symbol forms at the same place. A window of words can therefore choose a landmark

@@ -123,11 +123,11 @@ def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), counts), lists.flatten().to_numpy()
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Stretches of about `SLICE_BYTES`, which keep working arrays small. No text is cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(changes(ends // SLICE_BYTES)).tolist()
-    return [slice(start, end) for start, end in pairwise([*cuts, len(texts)])]
+def text_slices(*columns: pa.Array) -> list[slice]:
+    """Runs of rows with about `SLICE_BYTES`, which keep working arrays small. No text is cut."""
+    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy().astype(int) for texts in columns)
+    cuts = np.flatnonzero(changes(np.cumsum(sizes) // SLICE_BYTES)).tolist()
+    return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
 
 
 def map_texts(
@@ -139,7 +139,7 @@ def map_texts(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(*(c for c in batch.columns if c.type == batch["text"].type)):
                 yield pa.RecordBatch.from_arrays(list(columns_of(batch[part])), schema=arrow)
 
     return rows.mapInArrow(run, struct)

@@ -8,7 +8,7 @@ from caredesk.llm.corpus import read_corpus_table
 from caredesk.llm.license_templates import TEMPLATES, Template
 from caredesk.llm.licenses import best_passage, scan_licenses
 from caredesk.llm.queries import document_licenses
-from tests.llm.support import frame, mutated, odd_rows, plan_of, prose
+from tests.llm.support import frame, mutated, odd_rows, prose
 
 
 def brute_force(grams: list, template: set, min_dice: float) -> float:
