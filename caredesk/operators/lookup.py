@@ -57,8 +57,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that would each fill a quarter of an average shuffle task or more.
 
-    They come from a sketch of fixed size over a bounded sample. That only steers how work is
-    spread: a key that is wrongly listed or missed changes no result.
+    One scan of the key column feeds a sample of it into a sketch of fixed size. That only steers
+    how work is spread: a key that is wrongly listed or missed changes no result.
     """
     share = min(MAX_SAMPLE_SHARE, MAX_SAMPLE_BYTES / (source_bytes(rows) + 1))
     sample = rows.select(key).sample(share, seed=0)

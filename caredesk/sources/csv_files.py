@@ -134,7 +134,7 @@ def _chunks(objects: Objects) -> DataFrame:
     and is left out; that object will be rejected.
     """
 
-    def survey(file: pa.NativeFile, block: dict) -> list[int | None]:
+    def mark_up(file: pa.NativeFile, block: dict) -> list[int | None]:
         data = np.frombuffer(file.read_at(block["end"] - block["start"], block["start"]), np.uint8)
         quotes, feeds = (np.flatnonzero(data == ord(char)) for char in '"\n')
         is_odd = np.searchsorted(quotes, feeds) % 2 == 1
@@ -148,7 +148,7 @@ def _chunks(objects: Objects) -> DataFrame:
     ).withColumn("end", F.expr(f"least(start + {size}, size_bytes)"))
     marks = pa.field("marks", pa.list_(pa.int64()))
     in_object, onward = "OVER (PARTITION BY object_key)", "PARTITION BY object_key ORDER BY start"
-    cuts = objects.folder.visit(objects.spread(blocks), survey, marks).selectExpr(
+    cuts = objects.folder.visit(objects.spread(blocks), mark_up, marks).selectExpr(
         "object_key",
         "size_bytes",
         f"IF(start = 0, 0, marks[INT((sum(marks[2]) OVER ({onward}) - marks[2]) % 2)]) AS start",

@@ -109,7 +109,9 @@ def test_staged_documents_load_whole_and_once(spark, warehouse):
     assert_rows(read_raw(warehouse, AGENTS, latest_only=True).select("id"), [("2",)])
 
 
-def test_parquet_files_load_once_whatever_their_types(spark, tmp_path, warehouse):
+def test_parquet_files_load_once_whatever_their_types(spark, tmp_path, warehouse, configure):
+    # No file may have to fit into a single value.
+    configure("spark.sql.sources.binaryFile.maxLength", 10)
     stamp = datetime(2025, 9, 7, 0, 30)
     instant = stamp.replace(tzinfo=timezone.utc)
     files = {
