@@ -12,7 +12,9 @@ Without examples of both classes, as with empty tables, every score is 0.5. Scor
 per row, whatever its id and other columns.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,14 @@ class Training:
     tolerance: float = 0.05
 
 
+class Example(NamedTuple):
+    """A `sign` of 1 or -1, and the values of a sparse vector with their `places`."""
+
+    sign: int
+    places: np.ndarray
+    vector: np.ndarray
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Sorted n-gram hashes with their log-count `ratios` and fitted `weights`."""
@@ -88,8 +98,9 @@ class QualityModel:
 
     def _margins(self, texts: pa.Array) -> np.ndarray:
         rows, columns = _known(*_indicators(texts), self.features)
-        values = _unit_rows(rows, self.ratios[columns])
-        return np.bincount(rows, values * self.weights[columns], len(texts)) + self.bias
+        values = self.ratios[columns]
+        scaled = values / np.sqrt(np.bincount(rows, values**2))[rows]
+        return np.bincount(rows, scaled * self.weights[columns], len(texts)) + self.bias
 
 
 def fit_quality_model(
@@ -103,33 +114,26 @@ def fit_quality_model(
     if not good or not bad:
         return QualityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), 0.0)
     features, ratios = _log_count_ratios(examples, good, bad, training)
-    signs, rows, columns = _design(examples, features, training.max_entries)
-    values = _unit_rows(rows, ratios[columns])
-    weights, bias = fit_hinge_loss(signs, rows, columns, values, len(features), training)
-    return QualityModel(features, ratios, weights, bias)
+    vectors = [
+        Example(sign, places, _unit_length(ratios[places]))
+        for sign, places in _design(examples, features, training.max_entries)
+    ]
+    return QualityModel(features, ratios, *fit_hinge_loss(vectors, len(features), training))
 
 
 def fit_hinge_loss(
-    signs: np.ndarray,
-    rows: np.ndarray,
-    columns: np.ndarray,
-    values: np.ndarray,
-    width: int,
-    training: Training,
+    examples: Sequence[Example], width: int, training: Training
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear support vector machine, by dual coordinate descent.
 
-    The examples are a sparse matrix, sorted by row, with a sign of 1 or -1 each. The bias is the
-    weight of a constant feature.
+    The bias is the weight of a constant feature.
     """
-    borders = np.searchsorted(rows, np.arange(1, len(signs)))
-    examples = list(zip(signs.tolist(), np.split(columns, borders), np.split(values, borders)))
-    curvatures = np.bincount(rows, values**2, len(signs)) + 1
-    weights, bias, duals = np.zeros(width), 0.0, [0.0] * len(signs)
+    curvatures = [float(one.vector @ one.vector) + 1 for one in examples]
+    weights, bias, duals = np.zeros(width), 0.0, [0.0] * len(examples)
     shuffler = np.random.default_rng(0)
     for _ in range(training.max_epochs):
         largest_step = 0.0
-        for at in shuffler.permutation(len(signs)).tolist():
+        for at in shuffler.permutation(len(examples)).tolist():
             sign, places, vector = examples[at]
             gradient = sign * (weights[places] @ vector + bias) - 1
             dual = min(max(duals[at] - gradient / curvatures[at], 0.0), training.cost)
@@ -179,8 +183,8 @@ def _log_count_ratios(
 
 def _design(
     examples: DataFrame, features: np.ndarray, max_entries: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sign of each example, and the row and column of each of its known n-grams."""
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The sign of each example and the places of its known n-grams, in the order of the ids."""
 
     def encode(batches):
         for batch in batches:
@@ -195,8 +199,9 @@ def _design(
     )
     share = max_entries / max(total["entries"], 1)
     drawn = encoded.where(F.pmod(F.hash("doc_id"), F.lit(2**20)) < share * 2**20)
-    table = drawn.toArrow().sort_by("doc_id")
-    return 2 * table["label"].to_numpy() - 1, *flattened(table["features"].combine_chunks())
+    table = drawn.toArrow()
+    for at in np.argsort(table["doc_id"].to_numpy()).tolist():
+        yield 2 * table["label"][at].as_py() - 1, table["features"][at].values.to_numpy()
 
 
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -236,6 +241,6 @@ def _known(
     return rows[known], places[known]
 
 
-def _unit_rows(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Scale each row of a sparse matrix to length 1, so that long texts weigh no more."""
-    return values / np.sqrt(np.bincount(rows, values**2))[rows]
+def _unit_length(values: np.ndarray) -> np.ndarray:
+    """Scale a vector to length 1, so that long texts weigh no more than short ones."""
+    return (values / np.linalg.norm(values)).astype(np.float32)

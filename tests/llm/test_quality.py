@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caredesk.llm.corpus import read_corpus_table
-from caredesk.llm.quality import Training, fit_hinge_loss, fit_quality_model
+from caredesk.llm.quality import Example, Training, fit_hinge_loss, fit_quality_model
 from caredesk.llm.queries import quality_scores, training_labels
 from caredesk.session import local_frame
 from tests.llm.support import frame, odd_rows, plan_of, prose
@@ -20,9 +20,9 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
     rng = np.random.default_rng(0)
     matrix = rng.normal(size=(80, 3))
     signs = np.where(matrix @ [1, -2, 0] + 0.5 + rng.normal(size=80) > 0, 1, -1)
-    rows, columns = np.indices(matrix.shape).reshape(2, -1)
+    examples = [Example(sign, np.arange(3), row) for sign, row in zip(signs, matrix)]
     training = Training(max_epochs=5000, tolerance=1e-9, cost=1.0)
-    weights, bias = fit_hinge_loss(signs, rows, columns, matrix.ravel(), 3, training)
+    weights, bias = fit_hinge_loss(examples, 3, training)
 
     def objective(point):
         return point @ point / 2 + np.maximum(1 - signs * (matrix @ point[:3] + point[3]), 0).sum()
