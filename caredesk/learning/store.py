@@ -23,7 +23,7 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> Pipelin
     versions = warehouse.table(LAYER, name)
     folder = uuid.uuid4().hex
     model.save(f"{versions.path}/{folder}")
-    versions.publish(Draft(folder, measures={}))
+    versions.publish(Draft(folder, measures={}, based_on=versions.version()))
     return load_model(warehouse, name)
 
 
