@@ -121,6 +121,15 @@ class Table:
         wanted = (name for name in folders if None in (name, partitions) or name in partitions)
         return [folder for name in wanted for folder in folders[name]]
 
+    def location(self) -> str:
+        """One path for a published table's live folders, a glob pattern if there are several."""
+        first, *more = self.live_folders()
+        if not more:
+            return f"{self.path}/{first}"
+        if len(self.live_commits()) == 1:
+            return f"{self.path}/{first.partition('=')[0]}=*"
+        return f"{self.path}/{{{','.join([first, *more])}}}"
+
     def unused_folders(self) -> dict[str, datetime]:
         """Replaced writes and partitions, and unpublished writes, with when they became unused."""
         stored = set(Location(self.spark, self.path).child_names()) - {"_commits"}

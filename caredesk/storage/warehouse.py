@@ -85,11 +85,9 @@ class Warehouse:
         return self.table(layer, name).read().limit(limit)
 
     def _name(self, layer: str, name: str, stored: DataFrame) -> None:
-        """Point the catalog at a table's live folders; several of them make a glob pattern."""
+        """Point the catalog at a table's live folders."""
         spark, catalog_name = self.spark, self.catalog_name(layer, name)
-        first, *more = self.table(layer, name).live_folders()
-        folders = f"{{{','.join([first, *more])}}}" if more else first
-        location = sql_text(f"{self.path(layer, name)}/{folders}")
+        location = sql_text(self.table(layer, name).location())
         with _CATALOG_LOCK:
             if spark.catalog.tableExists(catalog_name):
                 if self._own_columns(layer, name) == stored.dtypes:
