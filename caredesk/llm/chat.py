@@ -149,13 +149,7 @@ def audit_examples(parts: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         F.coalesce(trainable_text(template), F.lit("")).alias("target"),
         F.length("text").alias("chars"),
     )
-    # Parts that are context only have nothing but their length to add, and are summed up early.
-    has_text = F.expr("size(turns) > 0 OR target <> ''")
-    place = F.when(has_text, F.struct("example_no", "part_no")).alias("place")
-    summed = read.groupBy("conv_id", place, "turns", "target").agg(
-        F.sum("chars").alias("chars"), F.max("example_no").alias("example_no")
-    )
-    in_order = summed.repartition("conv_id").sortWithinPartitions("conv_id", "place").drop("place")
+    in_order = read.repartition("conv_id").sortWithinPartitions("conv_id", "example_no", "part_no")
     return in_order.mapInArrow(_audits, from_arrow_schema(_AUDIT))
 
 
