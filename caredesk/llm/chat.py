@@ -16,9 +16,9 @@ and no turns give no rows.
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -39,6 +39,19 @@ _AUDIT = pa.schema(
         "n_examples": pa.int64(),
     }
 )
+# What is shuffled for an audit: a part as it was read back, or a conversation's finished audit.
+_READING = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "example_no": pa.int64(),
+        "part_no": pa.int64(),
+        "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
+        "target": pa.string(),
+        "chars": pa.int64(),
+        "audit": pa.struct(_AUDIT),
+    }
+)
+_ROWS_PER_BATCH = 500
 
 
 @dataclass(frozen=True)
@@ -99,10 +112,10 @@ def expand_replies(
 ) -> DataFrame:
     """Turn rows of `(conv_id, turn, role, text)` into the parts of examples.
 
-    Returns `conv_id`, `example_no` and `part_no` from 0, the conversation's `n_examples`, the
-    formatted `text`, and the loss mask `loss_start` to `loss_end` in code points of that text,
-    the end excluded. The mask is null in all but the last part of an example, and in a closing
-    example.
+    Returns `conv_id`, `example_no` and `part_no` from 0, the conversation's `n_examples` and the
+    `n_parts` of its last one, the formatted `text`, and the loss mask `loss_start` to `loss_end`
+    in code points of that text, the end excluded. The mask is null in all but the last part of an
+    example, and in a closing example.
     """
     stretches = _stretches(turns, template, turns_per_part)
     header = len(template.opening + REPLY_ROLE + template.divider)
@@ -115,7 +128,7 @@ def expand_replies(
         .select(
             "conv_id",
             F.expr("earlier_replies + at AS example_no"),
-            *("part_no", "n_examples", "text"),
+            *("part_no", "n_examples", "n_parts", "text"),
             F.when(F.expr("at < size(replies)"), F.col("turn_start") + header).alias("loss_start"),
             loss_end.alias("loss_end"),
         )
@@ -124,7 +137,7 @@ def expand_replies(
     as_context = earlier.selectExpr(
         "conv_id",
         "explode(sequence(earlier_replies + size(replies), n_examples - 1)) AS example_no",
-        *("part_no", "n_examples", "text"),
+        *("part_no", "n_examples", "n_parts", "text"),
     )
     return own.unionByName(as_context, allowMissingColumns=True)
 
@@ -139,28 +152,60 @@ def audit_examples(parts: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     Returns per `conv_id`: `n_turns` and `turns_sha256` (of role, line feed, text, line feed per
     turn) from its last example; `loss_chars` and `loss_sha256` of all trainable text in order; and
-    the `formatted_chars` of its `n_examples`. A digest is sequential, so a conversation streams
-    through one task, once, without being held in memory.
+    the `formatted_chars` of its `n_examples`.
+
+    The parts may come in any order. In that of `expand_replies`, conversations of one part are
+    digested before the shuffle. A digest is sequential, so each of the others streams through one
+    task, without its repeated contexts and without being held in memory.
     """
     turns = F.when(F.expr("example_no = n_examples - 1"), template.parse(F.col("text")))
     read = parts.select(
-        *(F.col("conv_id").cast("bigint"), "example_no", "part_no"),
+        *(F.col("conv_id").cast("bigint"), "example_no", "part_no", "n_examples", "n_parts"),
         F.coalesce(turns, F.array()).alias("turns"),
         F.coalesce(trainable_text(template), F.lit("")).alias("target"),
         F.length("text").alias("chars"),
     )
-    in_order = read.repartition("conv_id").sortWithinPartitions("conv_id", "example_no", "part_no")
-    return in_order.mapInArrow(_audits, from_arrow_schema(_AUDIT))
-
+    together = _map_rows(read, _reduced, _READING).repartition("conv_id")
+    in_order = together.sortWithinPartitions("conv_id", "example_no", "part_no")
+    return _map_rows(in_order, _audits, _AUDIT)
 
-def _audits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    audits = (_audit(conv_id, parts) for conv_id, parts in groupby(rows, itemgetter("conv_id")))
-    while some := list(islice(audits, 1000)):
-        yield pa.RecordBatch.from_arrays(list(zip(*some)), schema=_AUDIT)
 
-
-def _audit(conv_id: int | None, parts: Iterable[dict]) -> tuple:
+def _map_rows(
+    rows: DataFrame, step: Callable[[Iterable[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = step(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(made, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _reduced(parts: Iterable[dict]) -> Iterator[dict]:
+    """Shrink each run of one conversation's parts, to its audit if the run is all of them."""
+    runs = groupby(parts, itemgetter("conv_id", "n_examples", "n_parts"))
+    for (conv_id, n_examples, n_parts), run in runs:
+        if n_parts == 1:
+            run = list(run)
+            if [part["example_no"] for part in run] == list(range(n_examples)):
+                yield {"conv_id": conv_id, "audit": _audit(conv_id, run)}
+                continue
+        context = {"conv_id": conv_id, "example_no": 0, "turns": [], "target": "", "chars": 0}
+        for part in run:
+            if part["turns"] or part["target"]:
+                yield part
+            else:
+                context["chars"] += part["chars"]
+        yield context
+
+
+def _audits(readings: Iterable[dict]) -> Iterator[dict]:
+    for conv_id, run in groupby(readings, itemgetter("conv_id")):
+        first = next(run)
+        yield first["audit"] or _audit(conv_id, chain([first], run))
+
+
+def _audit(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = chars = last_example = 0
     for part in parts:
@@ -171,7 +216,7 @@ def _audit(conv_id: int | None, parts: Iterable[dict]) -> tuple:
         chars += part["chars"]
         last_example = max(last_example, part["example_no"])
     digests = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest()
-    return conv_id, *digests, chars, last_example + 1
+    return dict(zip(_AUDIT.names, (conv_id, *digests, chars, last_example + 1)))
 
 
 def _stretches(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
@@ -200,6 +245,7 @@ def _stretches(turns: DataFrame, template: ChatTemplate, turns_per_part: int) ->
         (F.row_number().over(onward) - 1).alias("part_no"),
         (F.sum("n_replies").over(onward) - F.col("n_replies")).alias("earlier_replies"),
         (F.sum("n_replies").over(whole) + closing).alias("n_examples"),
+        F.count("*").over(whole).alias("n_parts"),
         is_last.alias("is_last"),
         (is_last & F.col("ends_open")).alias("closes"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caredesk.llm.chat import ChatTemplate, audit_examples, expand_replies
 from caredesk.session import local_frame
+from tests.support import assert_rows
 
 TEMPLATE = ChatTemplate()
 FRAGMENTS = [*TEMPLATE.controls, *"<[\\|>$\n😀", "/s>", "<\\/s>", "<\\\\|turn|>", "INST]", " ok "]
@@ -77,6 +78,16 @@ def test_hostile_long_and_repeated_turns_survive_the_round_trip(spark, turns_per
     assert {row.conv_id: row[1:5] for row in audit.collect()} == expected
 
 
+@pytest.mark.parametrize("turns_per_part", [2, 256])
+def test_audit_counts_every_part_in_any_order(spark, turns_per_part):
+    rows = random_rows(lambda rng: rng.choice(["", None, "é😀", "plain words"]))
+    parts = expand_replies(turns_frame(spark, rows), TEMPLATE, turns_per_part)
+    totals = parts.groupBy("conv_id").agg(F.sum(F.length("text")), F.max("n_examples"))
+    audit = audit_examples(parts)
+    assert_rows(audit["conv_id", "formatted_chars", "n_examples"], totals.collect())
+    assert_rows(audit_examples(parts.repartition(3, "example_no")), audit.collect())
+
+
 def test_escaped_text_holds_no_control_string(spark):
     rng = random.Random(10)
     texts = [("".join(rng.choices(FRAGMENTS, k=6)),) for _ in range(2000)] + [("a < b \\ [c]",)]
