@@ -72,6 +72,17 @@ class Mixture:
         rows = chosen_rows(docs, taken, _HASHED)
         return rows.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")
 
+    def in_order(self, docs: DataFrame) -> DataFrame:
+        """The rows of `apply`, range-sorted by their `position` in the stream.
+
+        A training run that stops anywhere in them has seen the target proportions. An input
+        column named `position` is replaced.
+        """
+        places = self.stream.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
+        taken = materialized(self.documents["doc_id", "row_hash"].join(places, "doc_id"))
+        rows = chosen_rows(docs.drop("position"), taken, _HASHED)
+        return rows.select("row.*", F.explode("positions").alias("position")).sort("position")
+
 
 def plan_mixture(
     docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_epochs: int = 3, seed: int = 0

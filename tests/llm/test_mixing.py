@@ -91,3 +91,12 @@ def test_named_weights_and_a_budget_beyond_the_supply(spark):
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     usage = plan_mixture(frame(spark, rows, ", source string"), cyclic_weights([1])).usage()
     assert [(row.target, row.taken) for row in usage.collect()] == [(0.0, 0)] * len(rows)
+
+
+def test_texts_can_be_read_in_the_order_of_the_stream(spark, mixture, rows):
+    docs = frame(spark, rows, ", source string").withColumnRenamed("slot", "position")
+    ordered, texts = mixture.in_order(docs), texts_by_id(rows)
+    assert ordered.columns == docs.columns
+    assert [(row.position, row.doc_id, row.text) for row in ordered.collect()] == sorted(
+        (row.position, row.doc_id, texts[row.doc_id]) for row in mixture.stream.collect()
+    )
