@@ -93,7 +93,9 @@ def _notices() -> list[Template]:
         for version in ("3.0", "4.0"):
             spelled = [f"CC {short} {version}", f"a Creative Commons {long} {version}"]
             names[f"CC-{short}-{version}", terms] = spelled
-    return [
+    # A tag's template leaves out `SPDX`, or the tag's name alone would pass for a short identifier.
+    tags = [Template(name, terms, f"License-Identifier: {name}") for name, terms in names]
+    return tags + [
         Template(identifier, terms, f"{verb} under {name}")
         for (identifier, terms), spellings in names.items()
         for name in spellings

@@ -82,3 +82,10 @@ def test_sample_corpus_has_its_notices_found(spark, sample_dir):
     expected = {d.doc_id: ",".join(notices[n] for n in notices if n in d.text) for d in docs}
     assert any(expected.values())
     assert dict(document_licenses(spark, sample_dir)["doc_id", "licenses"].collect()) == expected
+
+
+def test_spdx_tags_name_their_licence_and_unknown_ones_none(spark):
+    tags = {"MIT": ["MIT"], "GPL-2.0-or-later": ["GPL-2.0"], "CC-BY-NC-4.0": ["CC-BY-NC-4.0"]}
+    tags |= {"Apache-1.1": [], "Beerware": []}
+    texts = [f"// SPDX-License-Identifier: {tag}\nint main() {{}}" for tag in tags]
+    assert licenses_of(spark, texts) == list(tags.values())
