@@ -8,22 +8,26 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from caredesk.feeds import Feed
 from caredesk.functions.times import from_epoch_micros
-from caredesk.session import local_frame
+from caredesk.session import local_frame, shuffle_tasks
 from caredesk.sources.bucket import FolderBucket
 from caredesk.sources.stage import belongs_to
-from caredesk.storage.files import Location, literal_path
+from caredesk.storage.files import Location, arrow_file_system, literal_path
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_HIDDEN_NAME = r"/[._][^/]*$"
+_ROWS_PER_BATCH = 4096
 
 
 class ParquetStage:
     """Files at `<root>/<feed>/<landing date>/<name>.parquet`, of any size.
 
     Parquet writers keep unfinished files in `_temporary` folders, which are passed over. Spark
-    cannot scan a file whose own name begins with `_` or `.`, so such a file stops the load.
+    does not scan a file whose own name begins with `_` or `.`, so tasks read its row groups.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,8 +47,6 @@ class ParquetStage:
         A column may be a number in one file and text in the next, which no single scan can read.
         So there is one scan for each schema that occurs.
         """
-        if hidden := [path for path in stage_paths if re.search("/[._][^/]*$", path)]:
-            raise ValueError(f"Rename {hidden[0]}: Spark would take it for a hidden file.")
         scans = map(self._read_alike, self._grouped_by_schema(stage_paths))
         return functools.reduce(DataFrame.unionByName, scans)
 
@@ -57,14 +59,23 @@ class ParquetStage:
         files = local_frame(self._spark, zip(stage_paths), "object_key string")
         groups = (
             self._folder.visit(files, schema_of, pa.field("columns", pa.string()))
-            .groupBy(F.expr("IF(failure IS NULL, columns, raise_error(failure))"))
+            .groupBy(
+                F.expr("IF(failure IS NULL, columns, raise_error(failure))"),
+                F.col("object_key").rlike(_HIDDEN_NAME),
+            )
             .agg(F.expr("collect_list(object_key) AS stage_paths"))
         )
         return [group.stage_paths for group in groups.collect()]
 
     def _read_alike(self, stage_paths: Sequence[str]) -> DataFrame:
+        is_hidden = re.search(_HIDDEN_NAME, stage_paths[0])
+        rows = self._read_row_groups(stage_paths) if is_hidden else self._scan(stage_paths)
+        values = [_portable(name, kind).alias(name) for name, kind in rows.select("data.*").dtypes]
+        return rows.withColumn("data", F.to_variant_object(F.struct(*values)))
+
+    def _scan(self, stage_paths: Sequence[str]) -> DataFrame:
+        """`(stage_path, row_no, data)` with the files' columns in the struct `data`."""
         rows = self._spark.read.parquet(*(literal_path(f"{self._root}/{p}") for p in stage_paths))
-        values = [_portable(name, kind).alias(name) for name, kind in rows.dtypes]
         # `url_decode` would read a plus sign as a space.
         encoded = f"regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', '')"
         path = f"url_decode(replace({encoded}, '+', '%2B'))"
@@ -72,17 +83,52 @@ class ParquetStage:
         return rows.select(
             F.expr(f"substr({path}, {root_length + 2}) AS stage_path"),
             F.expr("_metadata.row_index + 1 AS row_no"),
-            F.to_variant_object(F.struct(*values)).alias("data"),
+            F.struct("*").alias("data"),
         )
 
+    def _read_row_groups(self, stage_paths: Sequence[str]) -> DataFrame:
+        """The same as `_scan`, with the row groups dealt out to tasks that read them in batches."""
+        files, root = arrow_file_system(self._spark, self._root)
+
+        def opened(stage_path: str) -> pq.ParquetFile:
+            path = f"{root}/{stage_path}"
+            return pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us")
+
+        with opened(stage_paths[0]) as first:
+            columns = from_arrow_schema(first.schema_arrow, prefer_timestamp_ntz=True)
+        schema = StructType.fromDDL("stage_path string, row_no bigint").add("data", columns)
+        arrow = to_arrow_schema(schema)
+
+        def list_groups(batches):
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                with opened(row["path"]) as file:
+                    start = 1
+                    for number in range(file.num_row_groups):
+                        yield pa.RecordBatch.from_pylist([row | {"number": number, "start": start}])
+                        start += file.metadata.row_group(number).num_rows
+
+        def read_groups(batches):
+            for path, number, start in (r.values() for batch in batches for r in batch.to_pylist()):
+                with opened(path) as file:
+                    for part in file.iter_batches(_ROWS_PER_BATCH, [number]):
+                        data = part.to_struct_array().cast(arrow.field("data").type, safe=False)
+                        numbers = range(start, start + len(part))
+                        yield pa.record_batch([[path] * len(part), numbers, data], schema=arrow)
+                        start += len(part)
+
+        paths = local_frame(self._spark, zip(stage_paths), "path string")
+        groups = paths.mapInArrow(list_groups, "path string, number bigint, start bigint")
+        dealt = groups.repartition(shuffle_tasks(self._spark), "path", "number")
+        return dealt.mapInArrow(read_groups, schema)
+
 
 def _portable(name: str, kind: str) -> Column:
-    """A column in a form whose text is the same in every session and readable as what it is.
+    """A field of `data` in a form whose text is the same in every session and reads as what it is.
 
     Instants become their UTC time. Whole numbers that a writer turned into floats, because their
     column had gaps, become integers again.
     """
-    column = "`" + name.replace("`", "``") + "`"
+    column = "data.`" + name.replace("`", "``") + "`"
     if kind == "timestamp":
         return from_epoch_micros(f"unix_micros({column})")
     if kind == "double":

@@ -128,3 +128,24 @@ def test_parquet_files_load_once_whatever_their_types(spark, tmp_path, warehouse
     assert load_parquet_stage(warehouse, stage)[AGENTS] == Loaded()
     agents = curate(read_raw(warehouse, AGENTS), AGENTS).select("id", "load_timestamp")
     assert_rows(agents, [(number, stamp) for number in (1, 20_000_000, 3, 4)])
+
+
+def test_parquet_files_give_the_same_rows_whatever_their_names(spark, tmp_path):
+    stamp = datetime(2025, 9, 7, 0, 30)
+    columns = {
+        "iD": [1.0, None, 2.5, 4.0, 5.0],
+        "a.b": [[1], [], None, [2, 3], [4]],
+        "data": ["é", None, "", "x", "y"],
+        "local": [stamp] * 5,
+        "instant": [stamp.replace(tzinfo=timezone.utc)] * 5,
+    }
+    paths = [f"agents/_d1/{name}.parquet" for name in ("plain", "_late", ".dotted")]
+    (tmp_path / "agents/_d1").mkdir(parents=True)
+    for path in paths:
+        pq.write_table(pa.table(columns), tmp_path / path, row_group_size=2)
+    stage = ParquetStage(spark, str(tmp_path))
+    assert_rows(stage.files(AGENTS), zip(paths))
+    rows = stage.read(paths).selectExpr("stage_path", "row_no", "to_json(data)").collect()
+    plain = [row[1:] for row in rows if row.stage_path == paths[0]]
+    assert len(plain) == 5
+    assert_rows(rows, [(path, *row) for path in paths for row in plain])
