@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from caredesk.customers import history, identity
-from caredesk.learning import behavior, churn, forecast, lateness, sentiment, themes
+from caredesk.learning import behavior, churn, forecast, lateness, sentiment, themes, topics
 from caredesk.models import curated, gold
 from caredesk.plans import ingest, load, merge, quarantine, rebuild, restate
 from caredesk.quality import checks, freshness, keys, sources, staged, values
@@ -21,7 +21,7 @@ _MODULES = (
     *(history, identity),
     *(volume, resolution, calls, agents, customers, journeys, sketches),
     *(live_complaints, live_calls),
-    *(churn, lateness, sentiment, forecast, behavior, themes),
+    *(churn, lateness, sentiment, forecast, behavior, themes, topics),
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {

@@ -43,6 +43,9 @@ SCHEMAS = {
         resolution_status string, generation_date string""",
     "churn_labels": "customer_id string, churned int, holdout boolean",
     "sentiment_labels": "complaint_id string, sentiment string, holdout boolean",
+    "themed_posts_raw": """
+        post_id bigint, complaint_category string, request_date string, post_text string,
+        load_timestamp timestamp_ntz""",
 }
 
 
