@@ -1,6 +1,7 @@
 """Audits of the ids in the loaded feeds: which repeat, which point nowhere, and what that costs."""
 
 import functools
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,36 +11,57 @@ from caredesk.functions.text import folded
 from caredesk.models.curated import MODEL_OF, curate_all
 from caredesk.models.current import CHANNEL_BIT, current_complaints, deliveries, load_time
 from caredesk.models.gold import with_fact_rows
+from caredesk.operators.lookup import hot_keys
 from caredesk.quality.checks import CURATED_CHECKS
 from caredesk.session import local_frame
 from caredesk.sources.tables import FeedRows, read_feeds
 
+KEYS_PER_TASK = 250_000
+
 
 def repeated_keys(feeds: FeedRows) -> DataFrame:
-    """Each value that breaks a uniqueness check, with the loads that brought it."""
+    """Each value that breaks a uniqueness check, with the loads that brought it.
+
+    Most values occur once, so combining rows before the shuffle saves little, and they take many
+    times their shuffled bytes in a task's memory. They are therefore counted first and dealt out
+    by number, about `KEYS_PER_TASK` to a task. Only hot values, such as placeholders, are combined
+    where they are read. Finding those reads the key columns once more.
+    """
+    checks = [(f, column) for f in feeds for column in CURATED_CHECKS[MODEL_OF[f].table].unique]
 
-    def key_values(feed: Feed) -> DataFrame:
-        rows, model = feeds[feed], MODEL_OF[feed]
-        columns = CURATED_CHECKS[model.table].unique
-        keys = rows.select(
-            F.lit(feed.raw_table).alias("table_name"),
+    def key_values(feed: Feed, column: str) -> DataFrame:
+        rows = feeds[feed]
+        return rows.select(
+            F.lit(checks.index((feed, column))).alias("check_no"),
+            MODEL_OF[feed].field(column).value_in(rows).cast("string").alias("key_value"),
             load_time(rows, feed).alias("loaded_at"),
-            *(model.field(name).value_in(rows).cast("string").alias(name) for name in columns),
         )
-        return keys.unpivot(["table_name", "loaded_at"], columns, "column_name", "key_value")
 
-    return (
-        functools.reduce(DataFrame.unionByName, map(key_values, feeds))
-        .where("key_value IS NOT NULL")
-        .groupBy("table_name", "column_name", "key_value")
-        .agg(
-            F.expr("count(1) AS occurrences"),
-            F.expr("count(DISTINCT loaded_at) AS loads"),
-            F.expr("min(loaded_at) AS first_loaded"),
-            F.expr("max(loaded_at) AS last_loaded"),
+    def repeats(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("check_no", "key_value", "loaded_at")
+            .agg(F.expr("count(1) AS copies"))
+            .groupBy("check_no", "key_value")
+            .agg(
+                F.expr("sum(copies) AS occurrences"),
+                F.expr("count(loaded_at) AS loads"),
+                F.expr("min(loaded_at) AS first_loaded"),
+                F.expr("max(loaded_at) AS last_loaded"),
+            )
+            .where("occurrences > 1")
         )
-        .where("occurrences > 1")
-    )
+
+    values = functools.reduce(DataFrame.unionByName, starmap(key_values, checks))
+    tasks = values.sparkSession.sparkContext.defaultParallelism + values.count() // KEYS_PER_TASK
+    keys = values.where("key_value IS NOT NULL")
+    is_hot = F.col("key_value").isin(hot_keys(keys, "key_value"))
+    dealt = keys.where(~is_hot).repartition(tasks, "check_no", "key_value")
+    found = repeats(dealt).unionByName(repeats(keys.where(is_hot)))
+    return found.select(
+        F.lit([feed.raw_table for feed, _ in checks])[F.col("check_no")].alias("table_name"),
+        F.lit([column for _, column in checks])[F.col("check_no")].alias("column_name"),
+        "*",
+    ).drop("check_no")
 
 
 def reconcile(feeds: FeedRows) -> DataFrame:
